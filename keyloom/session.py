@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
         path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # a single-machine session has no executors to share with
+        path = tempfile.mkdtemp(prefix="keyloom-checkpoints-")
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
