@@ -35,9 +35,9 @@ def norm(v, digits: int = 6):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return norm(v.asDict())
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bool):
         return v
