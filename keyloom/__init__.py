@@ -12,4 +12,16 @@ Subpackages:
 - ``streaming``: Structured Streaming jobs.
 """
 
+import sys
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    # Python code that runs inside tasks (mapInPandas functions, transports)
+    # is pickled by value, so executors need not have this package installed.
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions import geometry as geo
+from keyloom.functions.numbers import finite_double
 from keyloom.operators import relational as rel
 from keyloom.operators import spatial as sp
 from keyloom.plans.common import output_dir, table
@@ -18,9 +19,11 @@ from keyloom.sources.tables import NEIGHBORHOODS, TRIPS, table_path
 
 def trip_points_of(trips: DataFrame) -> DataFrame:
     """Pickup point of every trip row (null when a coordinate is unreadable)."""
-    pt = geo.point_from_text(F.col("pickup_longitude"), F.col("pickup_latitude"))
-    return trips.select("trip_id", pt.alias("point")).select(
-        "trip_id", F.col("point.x").alias("x"), F.col("point.y").alias("y"), "point")
+    x, y = finite_double(F.col("pickup_longitude")), finite_double(F.col("pickup_latitude"))
+    xy = trips.select("trip_id", x.alias("x"), y.alias("y"))
+    point = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(),
+                   F.struct(F.col("x").alias("x"), F.col("y").alias("y")))
+    return xy.select("trip_id", "x", "y", point.alias("point"))
 
 
 def trip_points(spark: SparkSession, base_dir: str) -> DataFrame:
