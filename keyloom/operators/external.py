@@ -245,6 +245,7 @@ def map_concurrent(df: DataFrame, fn: Callable, arg_cols: Sequence[str], key_col
                     chunk = records[start:start + batch_size]
                     futures = [pool.submit(fn, *[_plain(v) for v in rec]) for rec in chunk]
                     deadline = time.monotonic() + timeout
+                    stuck = False
                     for fut in futures:
                         left = deadline - time.monotonic()
                         try:
@@ -252,11 +253,16 @@ def map_concurrent(df: DataFrame, fn: Callable, arg_cols: Sequence[str], key_col
                             results.append(None if value is None else str(value))
                             errors.append(None)
                         except cf.TimeoutError:
+                            stuck = True
                             results.append(None)
                             errors.append(f"timed out after {timeout} s")
                         except Exception as e:  # each row keeps its own error
                             results.append(None)
                             errors.append(f"{type(e).__name__}: {e}" or type(e).__name__)
+                    if stuck:
+                        # leave the busy threads behind so later rows get free workers
+                        pool.shutdown(wait=False, cancel_futures=True)
+                        pool = cf.ThreadPoolExecutor(max_workers=batch_size)
                 out = pdf[keys].copy()
                 out["result"] = results
                 out["error"] = errors
