@@ -64,11 +64,18 @@ def graph_size(vertex_ids: DataFrame, edges: DataFrame, src: str = "src",
                dst: str = "dst") -> DataFrame:
     """One row: distinct vertices (from ``vertex_ids.id`` and both edge ends),
     edge rows, and distinct (src, dst) pairs."""
-    ids = vertex_ids.select("id").unionByName(vertices_from_edges(edges, src, dst))
-    n_v = ids.agg(F.count_distinct("id").alias("n_vertices"))
-    n_e = edges.agg(F.count(F.lit(1)).alias("n_edges"),
-                    F.count_distinct(src, dst).alias("n_distinct_edges"))
-    return n_v.crossJoin(n_e)
+    # one aggregation over a tagged union: each edge row contributes its two
+    # ends, each vertex row its id; position 0 marks one row per edge
+    e = edges.select(F.lit(True).alias("is_edge"), F.col(src).alias("s"), F.col(dst).alias("d"))
+    v = vertex_ids.select(F.lit(False).alias("is_edge"), F.col("id").alias("s"),
+                          F.col("id").alias("d"))
+    both = e.unionByName(v).select("is_edge", "s", "d",
+                                   F.posexplode(F.array("s", "d")).alias("pos", "vid"))
+    first = F.col("is_edge") & (F.col("pos") == 0)
+    return both.agg(
+        F.count_distinct("vid").alias("n_vertices"),
+        F.count_if(first).alias("n_edges"),
+        F.count_distinct(F.when(first, F.struct("s", "d"))).alias("n_distinct_edges"))
 
 
 def with_placeholders(vertices: DataFrame, edges: DataFrame, attributes: Sequence[str],
@@ -218,6 +225,19 @@ def shortest_paths(edges: DataFrame, landmarks: DataFrame, src: str = "src", dst
     raise RuntimeError(f"shortest paths did not finish in {max_rounds} rounds")
 
 
+def distance_map(paths: DataFrame) -> DataFrame:
+    """Per vertex, a ``map<landmark, distance>`` from :func:`shortest_paths` rows."""
+    return paths.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("landmark", "distance"))).alias("distances"))
+
+
+def map_keys_where(df: DataFrame, column: str, predicate, out: str = "keys") -> DataFrame:
+    """Comma-joined, ascending keys of a map column whose value passes
+    ``predicate`` (a function from value column to boolean column)."""
+    keys = F.array_sort(F.map_keys(F.map_filter(column, lambda k, v: predicate(v))))
+    return df.withColumn(out, F.array_join(F.transform(keys, lambda k: k.cast("string")), ","))
+
+
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
                        max_rounds: int = 64) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a directed path of one or more edges.

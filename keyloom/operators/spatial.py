@@ -284,6 +284,14 @@ def points_in_box(points: DataFrame, xmin: float, xmax: float, ymin: float, ymax
                         & (py >= ymin) & (py <= ymax))
 
 
+def points_in_circle(points: DataFrame, cx: float, cy: float, radius: float) -> DataFrame:
+    """Points no farther than ``radius`` from the centre; the bounding-box
+    filter runs first and can reach the scan."""
+    px, py = F.col("point.x"), F.col("point.y")
+    box = points_in_box(points, cx - radius, cx + radius, cy - radius, cy + radius)
+    return box.where(_distance(F.lit(cx), F.lit(cy), px, py) <= F.lit(radius))
+
+
 def _distance(qx, qy, x, y) -> F.Column:
     return F.sqrt((x - qx) * (x - qx) + (y - qy) * (y - qy))
 
@@ -322,14 +330,15 @@ def within_distance(queries: DataFrame, candidates: DataFrame, radius: float,
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, qid: str, cid: str,
-                       start_cell: float, max_rounds: int = 60) -> DataFrame:
+                       start_cell: float, max_rounds: int = 60, growth: float = 4.0
+                       ) -> DataFrame:
     """The ``k`` candidates nearest each query (ties by candidate id, x, y), with
     rank 1..k.
 
     Each round looks in the 3x3 grid cells around every unresolved query; a
     query is resolved once its k-th distance is within the cell side, since
     every closer candidate then lies in those cells. Unresolved queries retry
-    with doubled cells; once a cell spans all the data every candidate is in
+    with cells ``growth`` times larger; once a cell spans all the data every candidate is in
     the block, so the answer is exact, and dense areas resolve in the first
     rounds without pulling in distant candidates.
     """
@@ -347,18 +356,19 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, qid: s
     s = min(float(start_cell), span)
     for _ in range(max_rounds):
         final = s >= span
-        top = (_block_pairs(pending, candidates, s, qid, cid)
-               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+        top = cut_lineage(_block_pairs(pending, candidates, s, qid, cid)
+                          .withColumn("rank", F.row_number().over(order))
+                          .where(F.col("rank") <= k))
         if final:
-            done.append(cut_lineage(top))
+            done.append(top)
             break
         stats = top.groupBy(qid).agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth"))
         ok = stats.where((F.col("n") >= k) & (F.col("kth") <= s)).select(qid)
-        done.append(cut_lineage(top.join(ok, qid, "left_semi")))
+        done.append(top.join(ok, qid, "left_semi"))
         pending = cut_lineage(pending.join(ok, qid, "left_anti"))
         if pending.isEmpty():
             break
-        s = min(s * 2, span)
+        s = min(s * growth, span)
     else:
         raise RuntimeError(f"nearest neighbours did not finish in {max_rounds} rounds")
     out = empty

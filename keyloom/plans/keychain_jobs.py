@@ -41,6 +41,17 @@ def keychain_pivot_expand(spark: SparkSession, base_dir: str) -> DataFrame:
     return pivot_expand_job(spark, table_path(base_dir, "keychains"))
 
 
+def keychain_oversized_keychains(spark: SparkSession, base_dir: str,
+                                 cap: int = 1_000_000) -> DataFrame:
+    """Keychains whose pivot expansion would exceed ``cap`` rows, with the
+    exact size (null when beyond decimal(38,0)): the side table of the
+    expansion, for review before raising a cap."""
+    df = table(spark, base_dir, "keychains")
+    expanded = [t for t in kc.PIVOT_TYPES if t not in kc.PIVOT_LIST_TYPES]
+    sizes = kc.expansion_sizes(df, kc.PIVOT_TYPES, expanded)
+    return kc.split_by_cap(sizes, cap)[1]
+
+
 def keychain_type_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return kc.pivot_lists(table(spark, base_dir, "keychains"), kc.PIVOT_TYPES)
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions import text as tx
+from keyloom.operators import graph as g
 from keyloom.operators import relational as rel
 from keyloom.operators import similarity as sim
 from keyloom.plans.common import output_dir, table
 from keyloom.sources import files
-from keyloom.sources.tables import LISTING_PAIRS
+from keyloom.sources.tables import LISTING_PAIRS, table_path
 
 # Stop words of the description tokens (separator-normalised form).
 DESCRIPTION_STOP_WORDS = ("the", "a", "and", "with", "near", "of", "in", "to", "for", "is")
@@ -69,13 +70,28 @@ def vocabulary_job(spark: SparkSession, listings: DataFrame, min_df: int = 10,
     queries reuse the fitted terms instead of refitting.
     """
     out = output_dir(spark, "listing_vocabulary", out_path)
-    counts = sim.term_counts(filtered_token_table(listings), "listing_id", "filtered")
+    files.write_parquet(record_term_counts(listings), f"{out}/all_terms")
+    counts = spark.read.parquet(f"{out}/all_terms")
     vocab = sim.fit_vocabulary(counts, "listing_id", min_df, vocab_size)
     files.write_parquet(vocab, f"{out}/vocabulary")
     stored = spark.read.parquet(f"{out}/vocabulary")
     return stored, sim.vocabulary_counts(counts, stored).select("listing_id", "term", "count")
 
 
+def record_term_counts(listings: DataFrame, stop_words: Sequence[str] = RECORD_STOP_WORDS
+                       ) -> DataFrame:
+    """Occurrences of every filtered record-text token per listing.
+
+    Tokens are exploded first and stop words dropped with a plain ``isin``
+    filter; order does not matter for counts, so no per-array function runs.
+    """
+    toks = whitespace_token_table(listings).select("listing_id",
+                                                   F.explode("tokens").alias("term"))
+    drop = F.lower(F.col("term")).isin([w.lower() for w in stop_words]) | \
+        F.col("term").isin("0", "")
+    return toks.where(~drop).groupBy("listing_id", "term").agg(F.count(F.lit(1)).alias("count"))
+
+
 def listing_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary_job(spark, table(spark, base_dir, "listings"))[1]
 
@@ -111,6 +127,22 @@ def listing_near_duplicates(spark: SparkSession, base_dir: str, max_distance: fl
                         F.col("listing_id_b").alias("listing_b"), "distance")
 
 
+def listing_duplicate_clusters(spark: SparkSession, base_dir: str, max_distance: float = 0.3
+                               ) -> DataFrame:
+    """Groups of listings joined by near-duplicate pairs (directly or through
+    others): the same property listed on several channels. Every listing
+    with a vocabulary term appears; one without a near duplicate is its own
+    cluster. The cluster id is its smallest listing id."""
+    _, counts = vocabulary_job(spark, table(spark, base_dir, "listings"))
+    terms = counts.select("listing_id", "term")
+    pairs = sim.near_duplicates(terms, "listing_id", max_distance)
+    edges = pairs.select(F.col("listing_id_a").alias("src"), F.col("listing_id_b").alias("dst"))
+    ids = terms.select(F.col("listing_id").alias("id")).distinct()
+    comps = g.connected_components(edges, ids)
+    return comps.select(F.col("id").alias("listing_id"), F.col("component").alias("cluster"),
+                        F.col("component_size").alias("cluster_size"))
+
+
 def description_tokens(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("description").isNotNull()).select(
         "listing_id",
@@ -151,7 +183,6 @@ def title_distance_job(spark: SparkSession, pairs_path: str, out_path: str | Non
 
 
 def listing_title_distance(spark: SparkSession, base_dir: str) -> DataFrame:
-    from keyloom.sources.tables import table_path
     return title_distance_job(spark, table_path(base_dir, "listing_pairs"))
 
 

@@ -156,8 +156,9 @@ def listing_nearest_pickups(spark: SparkSession, base_dir: str, k: int = 5) -> D
     stats = cands.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     n = max(int(stats[0] or 0), 1)
     area = max(((stats[2] or 0) - (stats[1] or 0)) * ((stats[4] or 0) - (stats[3] or 0)), 1e-12)
-    # side of a cell holding about k candidates at a sixteenth of the mean spacing
-    start = math.sqrt(area * k / n) / 4
+    # side of a cell holding about k candidates at mean density; dense areas
+    # resolve in the first round and sparse ones widen their search
+    start = math.sqrt(area * k / n)
     return sp.nearest_neighbours(_listing_queries(spark, base_dir), cands, k, "listing_id",
                                  "trip_id", start)
 

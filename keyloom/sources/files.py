@@ -17,6 +17,16 @@ def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df.select(*columns) if columns else df
 
 
+def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None,
+               where: str | None = None) -> DataFrame:
+    """Select from a catalog table or temporary view; the projection and the
+    filter reach the underlying scan."""
+    df = spark.table(name)
+    if where:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] = ()) -> None:
     """Write Parquet, replacing (``overwrite``) or adding to (``append``) ``path``."""

@@ -153,3 +153,10 @@ def test_gexf_document_is_well_formed(spark, scratch_dir):
     assert labels["3"] == 'a <b> & "c"'
     back = read_gexf_elements(spark, path)
     assert {r.label for r in back.collect() if r.element == "edge"} == {"L", 'x<&"'}
+
+
+def test_distance_map_and_route_keys(spark):
+    lm = spark.createDataFrame([(C,), (A,)], "id bigint")
+    maps = g.distance_map(g.shortest_paths(edges(spark, CYCLE), lm))
+    keys = {r.id: r["keys"] for r in g.map_keys_where(maps, "distances", lambda v: v >= 1).collect()}
+    assert keys[D_] == f"{A},{C}" and keys[C] == "" and keys[A] == str(C)

@@ -192,3 +192,10 @@ def test_wkt_parse(spark):
     assert out[0].kind == "POINT" and (out[0].point.x, out[0].point.y) == (20.5, 40.25)
     assert out[1].kind == "POLYGON" and len(out[1].rings) == 2 and out[1].error is None
     assert all(r.error for r in out[2:])
+
+
+def test_points_in_circle(spark):
+    pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 4.0), (3, 3.0, 4.1)],
+                                "trip_id bigint, x double, y double")
+    pts = pts.select("trip_id", F.struct("x", "y").alias("point"))
+    assert sorted(r.trip_id for r in sp.points_in_circle(pts, 0.0, 0.0, 5.0).collect()) == [1, 2]
