@@ -162,43 +162,80 @@ def zorder_cover(polygons: DataFrame, precision: int = 30,
                  .where(F.col("relation").isNotNull()))
 
 
-def _indexed_candidates(points: DataFrame, cover: DataFrame, polygons: DataFrame,
-                        precision: int, keys: tuple[str, ...]) -> DataFrame:
-    n = zorder_scale(precision)
-    px, py = F.col("point.x"), F.col("point.y")
-    sx, sy = (px + 180.0) / 360.0 * n, (py + 90.0) / 180.0 * n
-    pts = points.where(F.col("point").isNotNull()).select(
-        "*", zorder_index(F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"), precision)
-        .alias("cell"),
-        ((sx > F.floor(sx)) & (sy > F.floor(sy))).alias("_open"))
-    cand = pts.join(cover, "cell")
-    return cand.join(polygons.select(*keys, "rings"), list(keys))
-
-
 def join_within_indexed(points: DataFrame, cover: DataFrame, polygons: DataFrame,
                         precision: int = 30, keys: tuple[str, ...] = ("region_id", "part")
                         ) -> DataFrame:
     """Point and polygon pairs with the point strictly inside, through a stored
-    cell cover: an equi-join on cell, skipping the exact test for points in
-    the open square of an 'inside' cell."""
-    cand = _indexed_candidates(points, cover, polygons, precision, keys)
-    px, py = F.col("point.x"), F.col("point.y")
-    hit = ((F.col("relation") == "inside") & F.col("_open")) | \
-        geo.strictly_inside(F.col("rings"), px, py)
-    return cand.where(hit).drop("rings", "cell", "relation", "_open")
+    cell cover: each point joins its one cell's candidate list, and points in
+    the open square of an 'inside' cell skip the exact test."""
+    m = match_points(points, cell_candidates(cover, polygons, keys), precision)
+    return (m.select(*[c for c in m.columns if c != "matches"], F.explode("matches").alias("_m"))
+             .select("*", *[F.col(f"_m.{k}").alias(k) for k in keys]).drop("_m"))
 
 
 def join_intersects_indexed(points: DataFrame, cover: DataFrame, polygons: DataFrame,
                             precision: int = 30, keys: tuple[str, ...] = ("region_id", "part")
                             ) -> DataFrame:
     """Pairs with the point inside or on the boundary, with ``on_boundary``."""
-    cand = _indexed_candidates(points, cover, polygons, precision, keys)
+    m = match_points(points, cell_candidates(cover, polygons, keys), precision, inclusive=True)
+    return (m.select(*[c for c in m.columns if c != "matches"], F.explode("matches").alias("_m"))
+             .select("*", *[F.col(f"_m.{k}").alias(k) for k in (*keys, "on_boundary")])
+             .drop("_m"))
+
+
+def cell_candidates(cover: DataFrame, polygons: DataFrame,
+                    keys: tuple[str, ...] = ("region_id", "part"), attrs: tuple[str, ...] = ()
+                    ) -> DataFrame:
+    """One row per covered cell with the array of its candidate polygons
+    ``(keys..., relation, rings, attrs...)``."""
+    cand = cover.join(polygons.select(*keys, "rings", *attrs), list(keys))
+    return cand.groupBy("cell").agg(
+        F.collect_list(F.struct(*keys, "relation", "rings", *attrs)).alias("cands"))
+
+
+def _bounded_cells(cells: DataFrame, max_points: int) -> DataFrame:
+    """Broadcast the cell table only when its stored points are provably few."""
+    n = cells.agg(F.sum(F.aggregate("cands", F.lit(0).cast("bigint"), lambda acc, c: acc + F.aggregate(
+        c["rings"], F.lit(0).cast("bigint"), lambda a, r: a + F.size(r))))).first()[0]
+    return F.broadcast(cells) if (n or 0) <= max_points else cells
+
+
+def match_points(points: DataFrame, cells: DataFrame, precision: int, inclusive: bool = False,
+                 max_broadcast_points: int = 5_000_000) -> DataFrame:
+    """Add ``matches``: the candidate polygons of the point's cell that contain
+    it (strictly, or also on the boundary when ``inclusive``), each with
+    ``on_boundary``.
+
+    Every point joins exactly one cell row, so no point is repeated or
+    shuffled for the match itself; points in the open square of an 'inside'
+    cell skip the exact test.
+    """
+    n = zorder_scale(precision)
     px, py = F.col("point.x"), F.col("point.y")
-    fast = (F.col("relation") == "inside") & F.col("_open")
-    on = F.when(fast, F.lit(False)).otherwise(geo.on_boundary(F.col("rings"), px, py))
-    tagged = cand.withColumn("on_boundary", on)
-    hit = fast | F.col("on_boundary") | (geo.crossings(F.col("rings"), px, py) % 2 == 1)
-    return tagged.where(hit).drop("rings", "cell", "relation", "_open")
+    # scaled coordinates once per row; a null point has no cell and joins nothing
+    scaled = points.select("*", ((px + 180.0) / 360.0 * n).alias("_sx"),
+                           ((py + 90.0) / 180.0 * n).alias("_sy"))
+    sx, sy = F.col("_sx"), F.col("_sy")
+    # a non-null key keeps the join from pushing an inferred null check,
+    # with every expression above inlined, down to the scan; -1 is no cell
+    cell = F.coalesce(zorder_index(F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"),
+                                   precision), F.lit(-1).cast("bigint"))
+    pts = scaled.select("*", cell.alias("cell"),
+                        ((sx > F.floor(sx)) & (sy > F.floor(sy))).alias("_open")
+                        ).drop("_sx", "_sy")
+    joined = pts.join(_bounded_cells(cells, max_broadcast_points), "cell")
+
+    def tag(c):
+        fast = (c["relation"] == "inside") & F.col("_open")
+        on = F.when(fast, F.lit(False)).otherwise(geo.on_boundary(c["rings"], px, py))
+        odd = geo.crossings(c["rings"], px, py) % 2 == 1
+        hit = fast | (on if inclusive else F.lit(False)) | (~on & odd)
+        return F.struct(c.alias("c"), on.alias("on_boundary"), hit.alias("hit"))
+
+    tagged = F.filter(F.transform("cands", tag), lambda t: t["hit"])
+    return joined.withColumn("matches", F.transform(
+        tagged, lambda t: t["c"].dropFields("rings").withField("on_boundary", t["on_boundary"])))\
+        .drop("cands", "cell", "_open")
 
 
 def join_within_grid(points: DataFrame, polygons: DataFrame, cell_size: float,
@@ -214,8 +251,9 @@ def join_within_grid(points: DataFrame, polygons: DataFrame, cell_size: float,
                                                         F.floor(F.col("bx1") / s))))
                  .withColumn("gy", F.explode(F.sequence(F.floor(F.col("by0") / s),
                                                         F.floor(F.col("by1") / s)))))
-    pts = points.where(F.col("point").isNotNull()).select(
-        "*", F.floor(F.col("point.x") / s).alias("gx"), F.floor(F.col("point.y") / s).alias("gy"))
+    no_cell = F.lit(-(2 ** 62))
+    pts = points.select("*", F.coalesce(F.floor(F.col("point.x") / s), no_cell).alias("gx"),
+                        F.coalesce(F.floor(F.col("point.y") / s), no_cell).alias("gy"))
     px, py = F.col("point.x"), F.col("point.y")
     cand = pts.join(grid, ["gx", "gy"]).where(
         (px >= F.col("bx0")) & (px <= F.col("bx1")) & (py >= F.col("by0")) & (py <= F.col("by1")))

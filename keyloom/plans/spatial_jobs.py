@@ -93,17 +93,18 @@ def trips_intersect_neighborhoods(spark: SparkSession, base_dir: str, precision:
     return pairs.select("trip_id", "region_id", "part", "on_boundary")
 
 
-def pickups_by_name(trips: DataFrame, polygons: DataFrame, cover: DataFrame, precision: int
-                    ) -> DataFrame:
-    """(row, name) once per trip row and neighbourhood name containing its pickup."""
-    rows = trips.withColumn("_row", F.monotonically_increasing_id())
-    pts = rows.select("_row", "trip_id",
-                      geo.point_from_text(F.col("pickup_longitude"), F.col("pickup_latitude"))
-                      .alias("point"))
-    named = polygons.select("region_id", "part", "neighborhood", "rings")
-    pairs = sp.join_within_indexed(pts, cover, named.drop("neighborhood"), precision)
-    names = named.select("region_id", "part", "neighborhood")
-    return pairs.join(names, ["region_id", "part"]).select("_row", "neighborhood").distinct()
+def names_containing(trips: DataFrame, polygons: DataFrame, cover: DataFrame, precision: int
+                     ) -> DataFrame:
+    """One row per trip row and distinct neighbourhood name whose polygon
+    strictly contains its pickup (``trip_id``, ``pickup_datetime``,
+    ``neighborhood``); a point inside two parts of one name counts once."""
+    pts = trips.select("trip_id", "pickup_datetime",
+                       geo.point_from_text(F.col("pickup_longitude"), F.col("pickup_latitude"))
+                       .alias("point"))
+    cells = sp.cell_candidates(cover, polygons, attrs=("neighborhood",))
+    m = sp.match_points(pts, cells, precision)
+    names = F.array_distinct(F.transform("matches", lambda c: c["neighborhood"]))
+    return m.select("trip_id", "pickup_datetime", F.explode(names).alias("neighborhood"))
 
 
 def trips_by_neighborhood_job(spark: SparkSession, trips_path: str, neighborhoods_path: str,
@@ -116,7 +117,7 @@ def trips_by_neighborhood_job(spark: SparkSession, trips_path: str, neighborhood
     hoods = spark.read.schema(NEIGHBORHOODS).parquet(neighborhoods_path)
     polys = sp.polygons_from_geojson(hoods, "region_id", "geojson")[0]
     cover = stored_cover(spark, polys, precision, f"{out}/cover")
-    hits = pickups_by_name(trips, polys, cover, precision)
+    hits = names_containing(trips, polys, cover, precision)
     ranked = rel.top_groups(hits, "neighborhood", k, "pickups")
     files.write_parquet(ranked, f"{out}/ranked")
     return spark.read.parquet(f"{out}/ranked")

@@ -4,9 +4,10 @@ The stream reads trip files as they land (oldest first). The first row of
 each ``trip_id`` counts; later copies, however late, change nothing, so the
 deduplication state keeps every seen id and no watermark drops late rows.
 Pickups are matched to the static neighbourhood polygons through the stored
-cell cover (a stream-static equi-join), and the counts are kept as streaming
-aggregation state. After each micro-batch the whole result table (names x
-days, small) replaces the stored one. Progress and state live in the
+cell cover (a stream-static equi-join on the pickup's cell, one row per
+trip), each name counted once per trip, and the counts are kept as
+streaming aggregation state. After each micro-batch the whole result table
+(names x days, small) replaces the stored one. Progress and state live in the
 checkpoint folder, so a restart resumes without double counting.
 """
 
@@ -16,23 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.functions import geometry as geo
 from keyloom.operators import spatial as sp
+from keyloom.plans.spatial_jobs import names_containing
 from keyloom.sources.tables import TRIPS
 
 
 def pickup_hits(trips: DataFrame, polygons: DataFrame, cover: DataFrame, precision: int
                 ) -> DataFrame:
-    """(trip_id, neighborhood, pickup_date) per trip and containing name."""
-    pts = trips.select("trip_id", F.to_date("pickup_datetime").alias("pickup_date"),
-                       geo.point_from_text(F.col("pickup_longitude"), F.col("pickup_latitude"))
-                       .alias("point"))
-    pairs = sp.join_within_indexed(pts, F.broadcast(cover),
-                                   F.broadcast(polygons.select("region_id", "part", "rings")),
-                                   precision)
-    names = F.broadcast(polygons.select("region_id", "part", "neighborhood"))
-    return pairs.join(names, ["region_id", "part"]).select("trip_id", "neighborhood",
-                                                           "pickup_date")
+    """(trip_id, neighborhood, pickup_date), once per trip row and containing name."""
+    hits = names_containing(trips, polygons, cover, precision)
+    return hits.select("trip_id", "neighborhood",
+                       F.to_date("pickup_datetime").alias("pickup_date"))
 
 
 def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFrame,
@@ -45,8 +40,7 @@ def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFram
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
     first = stream.dropDuplicates(["trip_id"])
-    hits = pickup_hits(first, polygons, cover, precision).dropDuplicates(["trip_id",
-                                                                          "neighborhood"])
+    hits = pickup_hits(first, polygons, cover, precision)
     counts = hits.groupBy("neighborhood", "pickup_date").agg(F.count(F.lit(1)).alias("pickups"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
