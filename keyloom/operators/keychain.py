@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyloom.session import broadcast_if_small
+
 # The eight identifier types expanded by the pivot jobs, in output order.
 PIVOT_TYPES = (
     "UNIT_UUID", "PARCEL_ID", "CHANNEL_A_PROPERTY_ID", "CHANNEL_B_PROPERTY_ID",
@@ -108,6 +110,14 @@ def explode_lists(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out
 
 
+def without_keys(df: DataFrame, keys: DataFrame, id_col: str = "keychain_id",
+                 max_broadcast: int = 1_000_000) -> DataFrame:
+    """Rows whose id is not in ``keys``. Oversized keychains are usually few,
+    so the key set is broadcast when a bounded count shows it small and the
+    large side is not shuffled for this step."""
+    return df.join(broadcast_if_small(keys.select(id_col), max_broadcast), id_col, "left_anti")
+
+
 def split_by_cap(sizes: DataFrame, cap: int, id_col: str = "keychain_id"
                  ) -> tuple[DataFrame, DataFrame]:
     """Split keychain sizes into those within ``cap`` and those above it.
@@ -130,11 +140,21 @@ def pivot_expand(df: DataFrame, types: Sequence[str] = PIVOT_TYPES,
     """
     expanded_types = [t for t in types if t not in list_types]
     sizes = expansion_sizes(df, types, expanded_types, id_col, type_col, value_col)
-    within, oversized = split_by_cap(sizes, cap, id_col)
-    kept = df.join(within, id_col, "left_semi")
+    _, oversized = split_by_cap(sizes, cap, id_col)
+    return expand_excluding(df, oversized, types, list_types, id_col, type_col,
+                            value_col), oversized
+
+
+def expand_excluding(df: DataFrame, oversized: DataFrame, types: Sequence[str] = PIVOT_TYPES,
+                     list_types: Sequence[str] = PIVOT_LIST_TYPES, id_col: str = "keychain_id",
+                     type_col: str = "key_type", value_col: str = "key_value") -> DataFrame:
+    """The expansion of :func:`pivot_expand` for every keychain not listed in
+    ``oversized`` (for example a stored side table from an earlier step)."""
+    expanded_types = [t for t in types if t not in list_types]
+    kept = without_keys(df, oversized, id_col)
     wide = pivot_lists(kept, types, id_col, type_col, value_col)
     out = explode_lists(wide, [type_column(t) for t in expanded_types])
-    return out.select(id_col, *[type_column(t) for t in types]), oversized
+    return out.select(id_col, *[type_column(t) for t in types])
 
 
 def type_counts(df: DataFrame, id_col: str = "keychain_id", type_col: str = "key_type",
@@ -209,11 +229,10 @@ def key_combinations(df: DataFrame, cap: int = 10_000, id_col: str = "keychain_i
     ``(keychain_id, combinations size)`` instead.
     """
     sizes = product_sizes(df, id_col, type_col, value_col)
-    within = sizes.where(~F.col("overflow") & (F.col("combinations") <= F.lit(cap)))
     oversized = sizes.where(F.col("overflow") | (F.col("combinations") > F.lit(cap))).select(
         id_col, F.col("combinations").alias("size"))
-    rows = (df.where(F.col(type_col).isNotNull() & F.col(value_col).isNotNull())
-              .join(within.select(id_col), id_col, "left_semi"))
+    rows = without_keys(df.where(F.col(type_col).isNotNull() & F.col(value_col).isNotNull()),
+                        oversized, id_col)
     per_type = rows.groupBy(id_col, type_col).agg(F.collect_list(value_col).alias("vals"))
     groups = per_type.groupBy(id_col).agg(
         F.collect_list(F.struct(F.col(type_col).alias("t"), F.col("vals").alias("v"))).alias("g"))

@@ -31,9 +31,11 @@ def pivot_expand_job(spark: SparkSession, keychains_path: str,
     """
     out = output_dir(spark, "keychain_pivot_expand", out_path)
     df = spark.read.schema(KEYCHAINS).parquet(keychains_path)
-    expanded, oversized = kc.pivot_expand(df, types, list_types, cap)
-    files.write_parquet(oversized, f"{out}/oversized")
-    files.write_parquet(expanded, f"{out}/expanded")
+    expanded_types = [t for t in types if t not in list_types]
+    sizes = kc.expansion_sizes(df, types, expanded_types)
+    files.write_parquet(kc.split_by_cap(sizes, cap)[1], f"{out}/oversized")
+    oversized = spark.read.parquet(f"{out}/oversized")
+    files.write_parquet(kc.expand_excluding(df, oversized, types, list_types), f"{out}/expanded")
     return spark.read.parquet(f"{out}/expanded")
 
 
