@@ -180,9 +180,12 @@ KEYCHAIN_FILE_SCHEMA = T.StructType([
 ])
 
 
-def value_bigrams_from_file(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Word bigrams of identifier values read from a delimited keychain file."""
-    df = files.scan_delimited(spark, path, sep=sep, schema=KEYCHAIN_FILE_SCHEMA)
+def value_bigrams_from_file(spark: SparkSession, path: str, sep: str = "\t",
+                            null_value: str = "\\N") -> DataFrame:
+    """Word bigrams of identifier values read from a delimited keychain file
+    whose nulls are written as ``null_value``."""
+    df = files.scan_delimited(spark, path, sep=sep, schema=KEYCHAIN_FILE_SCHEMA,
+                              null_value=null_value)
     return value_tokens(df).withColumn("bigrams", kc.word_bigrams(F.col("tokens")))
 
 

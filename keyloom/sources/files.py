@@ -64,13 +64,19 @@ def scan_snapshot(spark: SparkSession, path: str, schema: T.StructType, column:
 
 def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
                    header: bool = True, schema: T.StructType | None = None,
-                   with_source: bool = False) -> DataFrame:
+                   with_source: bool = False, null_value: str = "") -> DataFrame:
     """Read CSV or TSV files. Without ``schema`` every column is text.
 
+    Values are read as written, white space included. A field equal to
+    ``null_value`` is null; with the default '' every empty field is null,
+    with another marker (such as ``\\N``) empty text stays empty text.
+
     With ``with_source`` the file name each row came from is added as
     ``source_file`` (taken from the scan's hidden file metadata).
     """
-    reader = spark.read.option("header", header).option("sep", sep)
+    reader = (spark.read.option("header", header).option("sep", sep)
+              .option("escape", '"').option("nullValue", null_value).option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -82,15 +88,22 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite",
-                    single_file: bool = False) -> None:
+                    single_file: bool = False, null_value: str = "") -> None:
     """Write delimited text with a header.
 
     ``single_file`` funnels the data through one task and is meant for small
     published extracts only; by default every partition writes its own part.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("header", True).option("sep", sep)
-        .option("escape", '"').csv(path))
+    delimited_writer(out, sep, null_value).mode(mode).csv(path)
+
+
+def delimited_writer(df: DataFrame, sep: str = ",", null_value: str = ""):
+    """CSV writer that keeps values exactly: no trimming, quotes doubled, null
+    as ``null_value`` and empty text as a quoted empty field."""
+    return (df.write.option("header", True).option("sep", sep).option("escape", '"')
+              .option("nullValue", null_value).option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def conform_columns(df: DataFrame, keep: Iterable[str] | None = None,

@@ -160,3 +160,23 @@ def test_distance_map_and_route_keys(spark):
     maps = g.distance_map(g.shortest_paths(edges(spark, CYCLE), lm))
     keys = {r.id: r["keys"] for r in g.map_keys_where(maps, "distances", lambda v: v >= 1).collect()}
     assert keys[D_] == f"{A},{C}" and keys[C] == "" and keys[A] == str(C)
+
+
+def test_gexf_export_matches_links(spark, sf01):
+    from keyloom.plans import graph_jobs
+    from oracle import duck
+    out = graph_jobs.keylink_gexf_export(spark, sf01)
+    rows = out.collect()
+    edges = [r for r in rows if r.element == "edge"]
+    assert len({r.xml_id for r in edges}) == len(edges)
+    got = sorted((r.element, r.source, r.target or "", r.label) for r in rows)
+    con = duck(sf01)
+    want = sorted(tuple(r) for r in con.execute("""
+        WITH l AS (SELECT source_key_type || ':' || source_key_value AS s,
+                          destination_key_type || ':' || destination_key_value AS d,
+                          coalesce(keylink_type, '') AS t FROM keylinks
+                   WHERE source_key_type IS NOT NULL AND source_key_value IS NOT NULL
+                     AND destination_key_type IS NOT NULL AND destination_key_value IS NOT NULL)
+        SELECT 'node', v, '', v FROM (SELECT s AS v FROM l UNION SELECT d FROM l)
+        UNION ALL SELECT 'edge', s, d, t FROM l""").fetchall())
+    assert got == want

@@ -199,3 +199,33 @@ def test_points_in_circle(spark):
                                 "trip_id bigint, x double, y double")
     pts = pts.select("trip_id", F.struct("x", "y").alias("point"))
     assert sorted(r.trip_id for r in sp.points_in_circle(pts, 0.0, 0.0, 5.0).collect()) == [1, 2]
+
+
+def test_pickup_counts_match_numpy(spark, sf01):
+    import numpy as np
+    from keyloom.plans import spatial_jobs
+    got = {r.neighborhood: r.pickups for r in spatial_jobs.trips_by_neighborhood(spark, sf01)
+           .collect()}
+    polys = [(r.neighborhood, [np.array([(p.x, p.y) for p in ring]) for ring in r.rings])
+             for r in spatial_jobs.neighborhood_polygons(spark, sf01).collect()]
+    pts = spatial_jobs.trip_points(spark, sf01).where(F.col("point").isNotNull()) \
+        .select("x", "y").toPandas()
+    px, py = pts["x"].to_numpy()[:, None], pts["y"].to_numpy()[:, None]
+    counts = {}
+    inside_any = {}
+    for name, rings in polys:
+        on = np.zeros(len(pts), bool)
+        odd = np.zeros(len(pts), bool)
+        for ring in rings:
+            a, b = ring[:-1], ring[1:]
+            ax, ay, bx, by = a[:, 0], a[:, 1], b[:, 0], b[:, 1]
+            c = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+            on |= ((c == 0) & (px >= np.minimum(ax, bx)) & (px <= np.maximum(ax, bx))
+                   & (py >= np.minimum(ay, by)) & (py <= np.maximum(ay, by))).any(axis=1)
+            odd ^= (((ay > py) != (by > py)) & (c * (by - ay) > 0)).sum(axis=1) % 2 == 1
+        inside_any[name] = inside_any.get(name, np.zeros(len(pts), bool)) | (~on & odd)
+    for name, mask in inside_any.items():
+        if mask.sum():
+            counts[name] = int(mask.sum())
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:100]
+    assert got == dict(top)
