@@ -100,7 +100,7 @@ def request_key(method: str, url: str, request: Column) -> Column:
 
 
 def _caller(method: str, url: str, headers: dict, transport: Transport, connect_timeout: float,
-            read_timeout: float):
+            read_timeout: float, signer: Callable | None = None):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status, body, error = [], [], []
@@ -116,6 +116,10 @@ def _caller(method: str, url: str, headers: dict, transport: Transport, connect_
                 if payload is not None:
                     h.setdefault("Content-Type", "application/json")
                 try:
+                    if signer is not None:
+                        # per-request signatures (for example OAuth 1) are
+                        # made on the executor and never stored
+                        h = signer(method, target, payload, h)
                     s, text = transport(method, target, payload, h, connect_timeout, read_timeout)
                     status.append(int(s))
                     body.append(text)
@@ -131,11 +135,14 @@ def _caller(method: str, url: str, headers: dict, transport: Transport, connect_
 
 def call_service(requests: DataFrame, method: str, url: str, headers: dict | None = None,
                  transport: Transport | None = None, partitions: int = 2,
-                 connect_timeout: float = 1.0, read_timeout: float = 5.0) -> DataFrame:
+                 connect_timeout: float = 1.0, read_timeout: float = 5.0,
+                 signer: Callable | None = None) -> DataFrame:
     """One call per distinct ``(request_key, request)`` row, spread over
-    ``partitions`` tasks; returns ``(request_key, status, body, error)``."""
+    ``partitions`` tasks; returns ``(request_key, status, body, error)``.
+    ``signer(method, url, body, headers)`` may return headers that
+    authenticate each request."""
     fn = _caller(method.upper(), url, headers or {}, transport or http_transport,
-                 connect_timeout, read_timeout)
+                 connect_timeout, read_timeout, signer)
     todo = requests.select("request_key", "request").dropDuplicates(["request_key"])
     return todo.repartition(partitions, "request_key").mapInPandas(fn, RESPONSE_SCHEMA)
 
@@ -163,7 +170,8 @@ def enrich(inputs: DataFrame, params: Sequence[tuple[str, Column]], url: str,
            method: str = "POST", headers: dict | None = None, transport: Transport | None = None,
            store_path: str | None = None, include_inputs: bool = True, partitions: int = 2,
            schema: T.StructType | None = None, sample_fraction: float = 0.3,
-           connect_timeout: float = 1.0, read_timeout: float = 5.0) -> DataFrame:
+           connect_timeout: float = 1.0, read_timeout: float = 5.0,
+           signer: Callable | None = None) -> DataFrame:
     """Call a service once per input row and attach the parsed response.
 
     With ``store_path`` responses are kept as Parquet keyed by request hash:
@@ -180,14 +188,14 @@ def enrich(inputs: DataFrame, params: Sequence[tuple[str, Column]], url: str,
                                                              request_key(m, url, F.col("request")))
     if store_path is None:
         responses = call_service(keyed, m, url, headers, transport, partitions,
-                                 connect_timeout, read_timeout)
+                                 connect_timeout, read_timeout, signer)
         responses = _materialise(spark, responses)
     else:
         answered = _stored(spark, store_path)
         todo = keyed.join(answered.where(F.col("status").isNotNull()).select("request_key"),
                           "request_key", "left_anti")
         fresh = call_service(todo, m, url, headers, transport, partitions,
-                             connect_timeout, read_timeout)
+                             connect_timeout, read_timeout, signer)
         fresh.write.mode("append").parquet(store_path)
         responses = _latest(spark.read.schema(RESPONSE_SCHEMA).parquet(store_path))
     parsed, _ = parse_responses(responses, schema, sample_fraction)

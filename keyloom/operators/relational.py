@@ -95,6 +95,25 @@ def sample_with_floor(df: DataFrame, fraction: float = 0.3, floor: int = 3,
     return df.limit(floor)
 
 
+def split_by_value(df: DataFrame, column: str, max_values: int = 10_000
+                   ) -> dict[str, DataFrame]:
+    """One lazily filtered DataFrame per distinct value of ``column`` (nulls
+    left out), keyed by the lower-cased value. Values that differ only in
+    case share a key, so their frames are united; matching is on the stored
+    value. Raises when there are more than ``max_values`` distinct values;
+    to store every subset at once, write with ``partitionBy(column)``."""
+    values = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct()
+              .limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        raise ValueError(f"{column} has more than {max_values} distinct values")
+    out: dict[str, DataFrame] = {}
+    for v in values:
+        part = df.where(F.col(column) == F.lit(v))
+        key = v.lower()
+        out[key] = out[key].unionByName(part) if key in out else part
+    return out
+
+
 def class_counts(df: DataFrame, label: str) -> DataFrame:
     """Rows per stored label value, null included as its own group."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))

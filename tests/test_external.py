@@ -171,3 +171,40 @@ def test_warehouse_staging_replaces(spark, scratch_dir):
             "is_strategic_destination": True} in lines
     schema = json.loads(spark.read.text(scratch_dir + "/stage/schema").first().value)
     assert [c["name"] for c in schema] == df.columns and schema[2]["type"] == "BOOLEAN"
+
+
+def test_send_bulk_keeps_pairs_together(spark, scratch_dir):
+    from keyloom.sources.staged import send_bulk
+    received = os.path.join(scratch_dir, "received")
+    os.makedirs(received)
+
+    def receiver(method, url, body, headers, connect_timeout, read_timeout):
+        # made-up index endpoint: stores each bulk body it receives
+        with open(os.path.join(received, f"{os.getpid()}-{time.time_ns()}.ndjson"), "w") as f:
+            f.write(body)
+        return 200, '{"errors": false}'
+
+    df = spark.range(0, 250).selectExpr("id AS listing_id", "concat('t', id) AS title")
+    write_bulk_requests(df.repartition(3), "rental_listings", scratch_dir + "/bulk")
+    send_bulk(spark, scratch_dir + "/bulk", "https://index.invalid", receiver, batch_lines=40)
+    ids = []
+    for name in os.listdir(received):
+        lines = open(os.path.join(received, name)).read().splitlines()
+        assert len(lines) % 2 == 0
+        for action, doc in zip(lines[::2], lines[1::2]):
+            assert json.loads(action) == {"create": {"_index": "rental_listings"}}
+            ids.append(json.loads(doc)["listing_id"])
+    assert sorted(ids) == list(range(250))
+
+
+def test_signer_adds_headers(spark):
+    def signer(method, url, body, headers):
+        return {**headers, "Authorization": f"Signed {len(url)}"}
+
+    def echo(method, url, body, headers, connect_timeout, read_timeout):
+        # made-up service that reports whether the request was signed
+        return 200, json.dumps({"signed": headers.get("Authorization", "").startswith("Signed")})
+
+    out = ext.enrich(inputs(spark), [("id", F.col("id").cast("string"))], "https://svc.invalid/x",
+                     "GET", transport=echo, signer=signer)
+    assert all(r.output.signed for r in out.collect())

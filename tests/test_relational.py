@@ -80,3 +80,11 @@ def test_date_filter_reaches_the_scan(spark, sf001):
     df = stay_jobs.stay_date_filter(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "stay_date" in plan
+
+
+def test_split_by_value(spark):
+    df = spark.createDataFrame([("ADDRESS", 1), ("address", 2), ("PHONE", 3), (None, 4)],
+                               "key_type string, n int")
+    parts = rel.split_by_value(df, "key_type")
+    assert sorted(parts) == ["address", "phone"]
+    assert sorted(r.n for r in parts["address"].collect()) == [1, 2]
