@@ -8,6 +8,7 @@ product; exact tests run only on the candidates that share a cell.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.functions import geometry as geo
-from keyloom.session import cut_lineage
+from keyloom.session import broadcast_if_small, cut_lineage
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RINGS = T.ArrayType(T.ArrayType(POINT))
@@ -338,10 +339,11 @@ def _neighbour_offsets(r: int) -> F.Column:
     return F.sequence(F.lit(-r), F.lit(r))
 
 
-def _block_pairs(queries: DataFrame, candidates: DataFrame, cell: float, qid: str, cid: str
-                 ) -> DataFrame:
+def _block_pairs(queries: DataFrame, candidates: DataFrame, cell: float, qid: str, cid: str,
+                 max_broadcast_queries: int = 2_000_000) -> DataFrame:
     """Query and candidate pairs in the 3x3 grid cells (side ``cell``) around
-    each query, with their distance."""
+    each query, with their distance. When the expanded queries are provably
+    few they are broadcast and the candidates are not shuffled."""
     s = float(cell)
     c = candidates.select(cid, "x", "y", F.floor(F.col("x") / s).alias("gx"),
                           F.floor(F.col("y") / s).alias("gy"))
@@ -352,10 +354,26 @@ def _block_pairs(queries: DataFrame, candidates: DataFrame, cell: float, qid: st
                  "_gy")
     q = q.select(qid, "qx", "qy", "gx",
                  F.explode(F.transform(_neighbour_offsets(1), lambda d: F.col("_gy") + d)).alias("gy"))
+    q = broadcast_if_small(q, max_broadcast_queries)
     d = _distance(F.col("qx"), F.col("qy"), F.col("x"), F.col("y"))
     return q.join(c, ["gx", "gy"]).select(qid, cid, "x", "y", d.alias("distance"))
 
 
+def start_cell(candidates: DataFrame, k: int) -> float:
+    """Cell side that holds about ``k`` candidates at the density of the bulk
+    of the data (the box between the 5th and 95th percentiles), so a few far
+    outliers cannot inflate it; sparser areas widen their search later."""
+    r = candidates.agg(F.count(F.lit(1)).alias("n"),
+                       F.percentile_approx("x", [0.05, 0.95]).alias("px"),
+                       F.percentile_approx("y", [0.05, 0.95]).alias("py")).first()
+    if not r["n"]:
+        return 1.0
+    w = max(r["px"][1] - r["px"][0], 1e-9)
+    h = max(r["py"][1] - r["py"][0], 1e-9)
+    density = 0.81 * r["n"] / (w * h)
+    return math.sqrt(k / density)
+
+
 def within_distance(queries: DataFrame, candidates: DataFrame, radius: float,
                     qid: str, cid: str) -> DataFrame:
     """All (query, candidate) pairs no farther apart than ``radius``.
@@ -368,8 +386,8 @@ def within_distance(queries: DataFrame, candidates: DataFrame, radius: float,
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, qid: str, cid: str,
-                       start_cell: float, max_rounds: int = 60, growth: float = 4.0
-                       ) -> DataFrame:
+                       first_cell: float | None = None, max_rounds: int = 60,
+                       growth: float = 4.0) -> DataFrame:
     """The ``k`` candidates nearest each query (ties by candidate id, x, y), with
     rank 1..k.
 
@@ -391,7 +409,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, qid: s
     order = Window.partitionBy(qid).orderBy("distance", cid, "x", "y")
     pending = queries
     done = []
-    s = min(float(start_cell), span)
+    s = min(float(first_cell or start_cell(candidates, k)), span)
     for _ in range(max_rounds):
         final = s >= span
         top = cut_lineage(_block_pairs(pending, candidates, s, qid, cid)

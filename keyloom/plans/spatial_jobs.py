@@ -3,8 +3,6 @@ point-in-polygon joins, pickup counts, grids, ranges and neighbour searches."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,15 +151,8 @@ def _pickup_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_nearest_pickups(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    cands = _pickup_candidates(spark, base_dir)
-    stats = cands.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    n = max(int(stats[0] or 0), 1)
-    area = max(((stats[2] or 0) - (stats[1] or 0)) * ((stats[4] or 0) - (stats[3] or 0)), 1e-12)
-    # side of a cell holding about k candidates at mean density; dense areas
-    # resolve in the first round and sparse ones widen their search
-    start = math.sqrt(area * k / n)
-    return sp.nearest_neighbours(_listing_queries(spark, base_dir), cands, k, "listing_id",
-                                 "trip_id", start)
+    return sp.nearest_neighbours(_listing_queries(spark, base_dir),
+                                 _pickup_candidates(spark, base_dir), k, "listing_id", "trip_id")
 
 
 def listing_pickups_within_distance(spark: SparkSession, base_dir: str, radius: float = 0.0002
