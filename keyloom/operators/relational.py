@@ -46,6 +46,20 @@ def date_windows(spark: SparkSession, start: dt.date, end: dt.date, months: int
                                  "window_start date, window_end date")
 
 
+def window_start_of(date_col: str, start: dt.date, months: int) -> F.Column:
+    """Start of the ``months``-long window, anchored on ``start``, that holds
+    the date: the greatest ``add_months(start, k * months)`` not after it.
+
+    Computed per row from month arithmetic, so tagging rows with their window
+    needs no join; month ends clamp as in :func:`add_months`.
+    """
+    d = F.col(date_col)
+    diff = (F.year(d) - start.year) * 12 + (F.month(d) - start.month)
+    k = F.floor(diff / months).cast("int")
+    first = F.add_months(F.lit(start), k * months)
+    return F.when(first > d, F.add_months(F.lit(start), (k - 1) * months)).otherwise(first)
+
+
 def filter_date_range(df: DataFrame, column: str, start, end) -> DataFrame:
     """Keep ``start <= column < end``; null dates drop. Typed date literals let
     the filter reach the Parquet scan."""

@@ -48,7 +48,8 @@ def measure_join(booking: DataFrame, supply: DataFrame, visitors: DataFrame, sta
 
 
 def stay_measure_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measure_join(table(spark, base_dir, "stay_booking"), table(spark, base_dir, "stay_supply"),
+    return measure_join(table(spark, base_dir, "stay_booking"),
+                        table(spark, base_dir, "stay_supply"),
                         table(spark, base_dir, "stay_visitors"), "2023-01-01", "2024-07-01")
 
 
@@ -88,8 +89,9 @@ def enrichment_job(spark: SparkSession, booking_path: str, supply_path: str, vis
     recomputes every window and replaces its partition (dynamic partition
     overwrite, never an appended copy). ``windows_per_job`` (0 = all) bounds
     how many windows one Spark job writes, so a stop loses at most one batch.
-    The window list is computed from the parameters and is broadcast to tag
-    rows; its size is ``ceil(span / months)``.
+    Each row's window start is computed from its stay date, so tagging needs
+    no join; only the list of window bounds, ``ceil(span / months)`` long,
+    lives on the driver.
     """
     out = output_dir(spark, "stay_date_enrichment", out_path)
     bounds = rel.window_bounds(start, end, months)
@@ -104,9 +106,9 @@ def enrichment_job(spark: SparkSession, booking_path: str, supply_path: str, vis
         batch = todo[i:i + step]
         lo, hi = batch[0][0], batch[-1][1]
         joined = measure_join(booking, supply, visitors, lo, hi).join(terms, "search_term_uuid")
-        wins = F.broadcast(spark.createDataFrame(batch, "window_start date, window_end date"))
-        tagged = joined.join(wins, (F.col("stay_date") >= F.col("window_start"))
-                             & (F.col("stay_date") < F.col("window_end"))).drop("window_end")
+        tagged = (joined.withColumn("window_start",
+                                    rel.window_start_of("stay_date", start, months))
+                        .where(F.col("window_start").isin([w[0] for w in batch])))
         files.write_partitions(tagged, out, ["window_start"])
     result = spark.read.parquet(out)
     cols = ["window_start", *[c for c in result.columns if c != "window_start"]]

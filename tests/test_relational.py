@@ -88,3 +88,14 @@ def test_split_by_value(spark):
     parts = rel.split_by_value(df, "key_type")
     assert sorted(parts) == ["address", "phone"]
     assert sorted(r.n for r in parts["address"].collect()) == [1, 2]
+
+
+def test_window_start_matches_window_bounds(spark):
+    start, end = D(2023, 12, 31), D(2025, 3, 1)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = {r.d: r.w for r in df.select("d", rel.window_start_of("d", start, 2).alias("w"))
+           .collect()}
+    bounds = rel.window_bounds(start, end, 2)
+    for d in days:
+        assert got[d] == next(ws for ws, we in bounds if ws <= d < we)
