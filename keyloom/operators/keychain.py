@@ -218,19 +218,29 @@ def size_profile(sizes: DataFrame) -> DataFrame:
     return measures[0].unionByName(measures[1])
 
 
+def oversized_combinations(df: DataFrame, cap: int = 10_000, id_col: str = "keychain_id",
+                           type_col: str = "key_type", value_col: str = "key_value"
+                           ) -> DataFrame:
+    """``(keychain_id, size)`` of keychains with more than ``cap`` combinations
+    over the types they have (overflowed sizes included, as null)."""
+    sizes = product_sizes(df, id_col, type_col, value_col)
+    return sizes.where(F.col("overflow") | (F.col("combinations") > F.lit(cap))).select(
+        id_col, F.col("combinations").alias("size"))
+
+
 def key_combinations(df: DataFrame, cap: int = 10_000, id_col: str = "keychain_id",
-                     type_col: str = "key_type", value_col: str = "key_value"
-                     ) -> tuple[DataFrame, DataFrame]:
+                     type_col: str = "key_type", value_col: str = "key_value",
+                     oversized: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per keychain, every combination of one value per type it has, as maps.
 
     Types are the keychain's own (as stored). Values keep every character,
     since each combination is a ``map<type, value>`` rather than packed text.
     Keychains whose product exceeds ``cap`` are returned in the side output
-    ``(keychain_id, combinations size)`` instead.
+    ``(keychain_id, size)`` instead; pass ``oversized`` when that table is
+    already stored.
     """
-    sizes = product_sizes(df, id_col, type_col, value_col)
-    oversized = sizes.where(F.col("overflow") | (F.col("combinations") > F.lit(cap))).select(
-        id_col, F.col("combinations").alias("size"))
+    if oversized is None:
+        oversized = oversized_combinations(df, cap, id_col, type_col, value_col)
     rows = without_keys(df.where(F.col(type_col).isNotNull() & F.col(value_col).isNotNull()),
                         oversized, id_col)
     per_type = rows.groupBy(id_col, type_col).agg(F.collect_list(value_col).alias("vals"))

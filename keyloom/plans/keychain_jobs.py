@@ -75,9 +75,9 @@ def combinations_job(spark: SparkSession, keychains: DataFrame, cap: int = 10_00
                      out_path: str | None = None) -> DataFrame:
     """Per-keychain combination lists; keychains above ``cap`` go to ``<out>/oversized``."""
     out = output_dir(spark, "keychain_combinations", out_path)
-    combos, oversized = kc.key_combinations(keychains, cap)
-    files.write_parquet(oversized, f"{out}/oversized")
-    return combos
+    files.write_parquet(kc.oversized_combinations(keychains, cap), f"{out}/oversized")
+    stored = spark.read.parquet(f"{out}/oversized")
+    return kc.key_combinations(keychains, cap, oversized=stored)[0]
 
 
 def keychain_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +95,9 @@ def combination_json_job(spark: SparkSession, keychains: DataFrame,
     """Write one JSON object per combination (absent types as explicit nulls),
     list keychains above ``cap`` aside, and read the objects back."""
     out = output_dir(spark, "keychain_combination_json", out_path)
-    expanded, oversized = kc.pivot_expand(keychains, types, (), cap)
-    files.write_parquet(oversized, f"{out}/oversized")
+    sizes = kc.expansion_sizes(keychains, types, types)
+    files.write_parquet(kc.split_by_cap(sizes, cap)[1], f"{out}/oversized")
+    expanded = kc.expand_excluding(keychains, spark.read.parquet(f"{out}/oversized"), types, ())
     cols = ["keychain_id", *[kc.type_column(t) for t in types]]
     doc = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     expanded.select(doc.alias("value")).write.mode("overwrite").text(f"{out}/objects")
