@@ -3,6 +3,7 @@ point-in-polygon joins, pickup counts, grids, ranges and neighbour searches."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from keyloom.functions.numbers import finite_double
 from keyloom.operators import relational as rel
 from keyloom.operators import spatial as sp
 from keyloom.plans.common import output_dir, table
+from keyloom.session import shared_dir
 from keyloom.sources import files
 from keyloom.sources.tables import NEIGHBORHOODS, TRIPS, table_path
 
@@ -57,10 +59,28 @@ def neighborhood_zorder_cover(spark: SparkSession, base_dir: str, precision: int
 
 def stored_cover(spark: SparkSession, polygons: DataFrame, precision: int,
                  out_path: str | None = None) -> DataFrame:
-    """Compute the cell cover once and store it for reuse by later joins."""
-    out = output_dir(spark, "neighborhood_cover", out_path)
-    files.write_parquet(sp.zorder_cover(polygons, precision), out)
-    return spark.read.parquet(out)
+    """The cell cover of ``polygons``, computed once and stored for reuse.
+
+    Without ``out_path`` the cover lives in the shared folder under a key made
+    of the precision and a hash of the polygons' content, so every later job
+    over the same shapes reads it instead of rebuilding it, and changed shapes
+    get a new key. A marker written after the cover shows it is complete.
+    """
+    if out_path is not None:
+        files.write_parquet(sp.zorder_cover(polygons, precision), out_path)
+        return spark.read.parquet(out_path)
+    h = F.xxhash64("region_id", "part", "rings")
+    digest = polygons.agg(F.bit_xor(h).alias("x"), F.sum(F.pmod(h, F.lit(2 ** 31))).alias("s"),
+                          F.count(F.lit(1)).alias("n")).first()
+    key = (f"p{precision}-{(digest['x'] or 0) & (2 ** 64 - 1):016x}"
+           f"-{digest['s'] or 0:x}-{digest['n']}")
+    path = f"{shared_dir(spark)}/keyloom/cover-cache/{key}"
+    try:
+        spark.read.parquet(f"{path}/complete").count()
+    except AnalysisException:
+        files.write_parquet(sp.zorder_cover(polygons, precision), f"{path}/cover")
+        files.write_parquet(spark.createDataFrame([(key,)], "key string"), f"{path}/complete")
+    return spark.read.parquet(f"{path}/cover")
 
 
 def trips_within_neighborhoods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +134,7 @@ def trips_by_neighborhood_job(spark: SparkSession, trips_path: str, neighborhood
     trips = spark.read.schema(TRIPS).parquet(trips_path)
     hoods = spark.read.schema(NEIGHBORHOODS).parquet(neighborhoods_path)
     polys = sp.polygons_from_geojson(hoods, "region_id", "geojson")[0]
-    cover = stored_cover(spark, polys, precision, f"{out}/cover")
+    cover = stored_cover(spark, polys, precision)
     hits = names_containing(trips, polys, cover, precision)
     ranked = rel.top_groups(hits, "neighborhood", k, "pickups")
     files.write_parquet(ranked, f"{out}/ranked")
