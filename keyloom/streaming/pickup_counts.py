@@ -30,12 +30,25 @@ def pickup_hits(trips: DataFrame, polygons: DataFrame, cover: DataFrame, precisi
                        F.to_date("pickup_datetime").alias("pickup_date"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFrame,
                         cover: DataFrame, result_path: str, checkpoint_path: str,
                         precision: int = 30, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = 1, rocksdb_state: bool = True
+                        ) -> StreamingQuery:
     """Start the streaming count; ``result_path`` always holds the current
-    ``(neighborhood, pickup_date, pickups)`` table."""
+    ``(neighborhood, pickup_date, pickups)`` table.
+
+    The set of seen trip ids only grows, so with ``rocksdb_state`` (and no
+    provider chosen for the session) state is kept in RocksDB on local disk
+    with changes checkpointed, instead of in executor memory.
+    """
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if rocksdb_state and spark.conf.get(STATE_PROVIDER_CONF, default) == default:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     stream = (spark.readStream.schema(TRIPS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
