@@ -175,15 +175,14 @@ def connected_components(edges: DataFrame, vertex_ids: DataFrame | None = None,
     round is a few shuffles and the number of rounds grows with log(n).
     """
     e = cut_lineage(_canonical(edges, src, dst))
+    n = e.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        # converged when no edge is in one set and not the other (one job)
-        diff = (nxt.withColumn("_n", F.lit(True))
-                   .join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full_outer")
-                   .where(F.col("_n").isNull() | F.col("_o").isNull()))
-        if diff.isEmpty():
+        # both are sets: equal sizes and no new edge means no change
+        n_next = nxt.count()
+        if n_next == n and nxt.join(e, ["u", "v"], "left_anti").isEmpty():
             break
-        e = nxt
+        e, n = nxt, n_next
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # converged: every component is a star centred on its smallest id
