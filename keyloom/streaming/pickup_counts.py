@@ -37,14 +37,17 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFrame,
                         cover: DataFrame, result_path: str, checkpoint_path: str,
                         precision: int = 30, available_now: bool = True,
-                        max_files_per_trigger: int = 1, rocksdb_state: bool = True
-                        ) -> StreamingQuery:
+                        max_files_per_trigger: int = 1, rocksdb_state: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start the streaming count; ``result_path`` always holds the current
     ``(neighborhood, pickup_date, pickups)`` table.
 
     The set of seen trip ids only grows, so with ``rocksdb_state`` (and no
     provider chosen for the session) state is kept in RocksDB on local disk
-    with changes checkpointed, instead of in executor memory.
+    with changes checkpointed, instead of in executor memory. The state is
+    split into ``state_partitions`` parts (default: the cluster's default
+    parallelism); Spark fixes that number when the query first starts and
+    keeps it in the checkpoint.
     """
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     if rocksdb_state and spark.conf.get(STATE_PROVIDER_CONF, default) == default:
@@ -63,7 +66,13 @@ def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFram
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_pickup_counts(spark: SparkSession, source_dir: str, neighborhoods: DataFrame,
