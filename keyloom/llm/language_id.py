@@ -181,7 +181,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str,
-                    min_score: float = 0.5) -> DataFrame:
+                    min_score: float = 0.4) -> DataFrame:
     """``docs`` whose text is in a known language with at least ``min_score``.
 
     Decisions go back to the rows by ``doc_id``. Rows without an id stay if
