@@ -149,21 +149,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = stored(connected_components(links, src="a", dst="b").select("id", "component"),
                     "near-duplicate-groups")
 
-    more = stored(_confirmed(_open_pairs(buckets, groups, met, sets, percent), sets, percent),
-                  "near-duplicate-late-links")
-    if not more.isEmpty():
-        labels = groups.withColumnRenamed("component", "old")
-        joined = more
-        for end in ("a", "b"):
-            joined = (joined.join(labels.withColumnRenamed("id", end), end, "left")
-                      .withColumn(end, F.coalesce("old", end)).drop("old"))
-        merged = connected_components(joined, src="a", dst="b").select(
-            F.col("id").alias("old"), F.col("component").alias("new"))
-        known = groups.select("id", F.col("component").alias("old")).unionByName(
-            merged.join(groups.select(F.col("id").alias("old")), "old", "left_anti")
-            .select(F.col("old").alias("id"), "old"))
-        groups = stored(known.join(merged, "old", "left").select(
-            "id", F.coalesce("new", "old").alias("component")), "near-duplicate-groups")
+    # first a few more hubs for members outside a bucket's main component, then
+    # every pair that is still undecided
+    for pairs in (_main_hub_pairs, _open_pairs):
+        members = _open_members(buckets, groups, sets, percent)
+        more = pairs(members, percent).join(met, ["a", "b"], "left_anti")
+        more = stored(_confirmed(more, sets, percent), "near-duplicate-late-links")
+        groups = _merged(groups, more)
 
     by_class = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
         *same_set, F.coalesce("component", "class").alias("component"))
@@ -171,36 +163,80 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
-def _open_pairs(buckets: DataFrame, groups: DataFrame, met: DataFrame, sets: DataFrame,
-                percent: int) -> DataFrame:
-    """Bucket pairs in different components that could still be linked.
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining the components at both ends of each link."""
+    if links.isEmpty():
+        return groups
+    labels = groups.withColumnRenamed("component", "old")
+    for end in ("a", "b"):
+        links = (links.join(labels.withColumnRenamed("id", end), end, "left")
+                 .withColumn(end, F.coalesce("old", end)).drop("old"))
+    merged = connected_components(links, src="a", dst="b").select(
+        F.col("id").alias("old"), F.col("component").alias("new"))
+    alone = merged.join(groups.select(F.col("id").alias("old")), "old", "left_anti")
+    known = labels.unionByName(alone.select(F.col("old").alias("id"), "old"))
+    return stored(known.join(merged, "old", "left").select(
+        "id", F.coalesce("new", "old").alias("component")), "near-duplicate-groups")
 
-    A shingle found in no other open document cannot be shared, so a document
-    with ``own`` such shingles of ``n`` shares at most ``n - own``. Those for
-    which that is under ``percent`` hundredths of ``n`` leave before any pair
-    is made; pairs are bounded in the same way.
+
+def _may_link(percent: int, n: str, other: str, most: str) -> str:
+    """Whether sets of ``n`` and ``other`` shingles that share ``most`` would be linked."""
+    return f"100 * {most} >= {percent} * ({n} + {other} - {most})"
+
+
+def _open_members(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets that hold several components, if they could still be linked.
+
+    A shingle that only one component has cannot be shared with another, so a
+    document with ``own`` such shingles of ``n`` shares at most ``n - own``.
+    That bound and the smallest set in its bucket rule most documents out.
     """
-    placed = buckets.join(groups, "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
+    placed = buckets.select("key", "id").join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"),
                                        F.max("component").alias("high"))
              .where("low != high").select("key"))
-    unsettled = stored(placed.join(mixed, "key"), "near-duplicate-open")
-    shingles = sets.join(unsettled.select("id").distinct(), "id", "left_semi").select(
-        "id", F.explode("shingles").alias("shingle"))
-    alone = (shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
-             .where("id = other").groupBy("id").agg(F.count(F.lit(1)).alias("own")))
-    bounds = (sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left")
-              .select("id", "n", F.coalesce("own", F.lit(0)).alias("own"))
-              .where(f"100 * (n - own) >= {percent} * n"))
-    left = stored(unsettled.join(bounds, "id"), "near-duplicate-open-bounded")
-    x, y = left.alias("x"), left.alias("y")
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & F.expr(f"100 * least(x.n - x.own, y.n - y.own) >= "
-                            f"{percent} * greatest(x.n + y.own, y.n + x.own)"))
-    return (pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-            .join(met, ["a", "b"], "left_anti"))
+    unsettled = stored(placed.join(mixed, "key").select("key", "id", "component"),
+                       "near-duplicate-open")
+    shingles = sets.join(unsettled.select("id", "component").distinct(), "id").select(
+        "id", "component", F.explode("shingles").alias("shingle"))
+    single = (shingles.groupBy("shingle").agg(F.min("component").alias("low"),
+                                              F.max("component").alias("high"))
+              .where("low = high").select("shingle"))
+    alone = shingles.join(single, "shingle", "left_semi").groupBy("id").agg(
+        F.count(F.lit(1)).alias("own"))
+    bounds = sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left").select(
+        "id", "n", F.coalesce("own", F.lit(0)).alias("own"))
+    members = unsettled.join(bounds, "id")
+    least = members.groupBy("key").agg(F.min("n").alias("least"))
+    members = members.join(least, "key").where(_may_link(
+        percent, "n", "greatest(least, n - own)", "(n - own)")).drop("least")
+    keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    return stored(members.join(keys, "id"), "near-duplicate-open-members")
+
+
+def _main_hub_pairs(members: DataFrame, percent: int, n_hubs: int = 8) -> DataFrame:
+    """Members outside their bucket's largest component, with several members inside it."""
+    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main")).select(
+        "key", F.col("main.component").alias("main"))
+    members = members.join(main, "key")
+    hubs = members.where("component = main").groupBy("key").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id"))["id"]
+        for i in range(n_hubs)])).alias("hubs"))
+    pairs = members.where("component != main").join(hubs, "key").select(
+        "id", F.explode("hubs").alias("hub"))
+    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components that share a bucket and could be linked, each once."""
+    x, y = members.alias("x"), members.alias("y")
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
+                  & (F.col("x.component") != F.col("y.component"))
+                  & F.expr(_may_link(percent, "x.n", "y.n", "least(x.n - x.own, y.n - y.own)"))
+                  & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
+                  ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
