@@ -14,6 +14,7 @@ import os
 import re
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from keyloom.llm.tables import corpus_table, stored
 _SPACE = "▁"
 # no piece crosses from another character into a space mark, or holds a line end or tab
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}\\n\\t]*|[^{_SPACE}\\n\\t]+|[\\n\\t]")
-_CHUNK_ROWS = 4096
+_CHUNK_ROWS = 2048
 
 
 @dataclass
@@ -63,13 +64,13 @@ def marked(text: str) -> str:
     return _SPACE + text.replace(" ", _SPACE) if text else ""
 
 
-def fold_lattice(word: str, edges: list[dict], letters: dict[str, int], byte_ids: dict[int, int]
-                 ) -> list[int]:
+def fold_lattice(word: str, at: dict[tuple[int, int], tuple[int, int]], letters: dict[str, int],
+                 byte_ids: dict[int, int]) -> list[int]:
     """Join neighbouring pieces by priority, leftmost first, along a word's lattice.
 
+    ``at`` has the priority and id of the piece on each edge ``(begin, end)``.
     Characters that are no piece become their UTF-8 bytes.
     """
-    at = {(e["begin"], e["end"]): (e["priority"], e["piece_id"]) for e in edges}
     n = len(word)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
     chosen: list[int | None] = [None] * n
@@ -116,12 +117,17 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids = [fold_lattice(w, e or [], letters, byte_ids) for w, e in zip(
-                batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+            begin, end, priority, piece = (x.to_pylist() for x in batch.column(1).flatten().flatten())
+            edges = list(zip(zip(begin, end), zip(priority, piece)))
+            ids, k = [], 0
+            for word, n in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                ids.append(fold_lattice(word, dict(edges[k:k + n]), letters, byte_ids))
+                k += n
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
 
-    return words.join(edges, "word", "left").select("word", "edges").mapInArrow(
+    return words.join(edges, "word", "left").select(
+        "word", "edges", F.coalesce(F.size("edges"), F.lit(0)).alias("n")).mapInArrow(
         run, "word string, ids array<int>")
 
 
@@ -161,16 +167,21 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", out_col:
     dictionary = used.join(encoded, "word").select("chunk", "word", "ids")
 
     def look_up(texts, words):
-        ids = dict(zip(words.column("word").to_pylist(), words.column("ids").to_pylist(), strict=True))
-        out = []
+        place = {w: i for i, w in enumerate(words.column("word").to_pylist())}
+        lists = words.column("ids").combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) and lists.num_chunks else lists
+        ids = lists.flatten().to_numpy() if len(place) else np.zeros(0, np.int32)
+        size = np.diff(lists.offsets.to_numpy()) if len(place) else np.zeros(0, np.int64)
+        start = np.cumsum(size) - size
+        found, ends = [np.zeros(0, np.int32)], [0]
         for text in texts.column("text"):
-            text = text.as_py()
-            own = None if text is None else []
-            for word in _WORD.findall(marked(text or "")):
-                own += ids[word]
-            out.append(pa.array([own], pa.list_(pa.int32())))
-        return pa.table({"row": texts.column("row"),
-                         "ids": pa.chunked_array(out, pa.list_(pa.int32()))})
+            own = np.array([place[w] for w in _WORD.findall(marked(text.as_py() or ""))], np.int64)
+            n = size[own]
+            found.append(ids[np.repeat(start[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+            ends.append(ends[-1] + len(found[-1]))
+        missing = pa.array([not t.is_valid for t in texts.column("text")], pa.bool_())
+        return pa.table({"row": texts.column("row"), "ids": pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(np.concatenate(found)), mask=missing)})
 
     row_type = rows.schema["row"].dataType.simpleString()
     return (rows.groupBy("chunk").cogroup(dictionary.groupBy("chunk"))
