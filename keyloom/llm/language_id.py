@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.tables import corpus_table
+from keyloom.llm.tables import corpus_table, stored
 from keyloom.llm.words import slices, text_buffer
 
 UNDETERMINED = "und"
@@ -189,5 +189,6 @@ def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str,
     """
     found = identify(docs, ~held_out_quarter())
     rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-    rejected = rejected.where("doc_id IS NOT NULL").select("doc_id").distinct()
+    rejected = stored(rejected.where("doc_id IS NOT NULL").select("doc_id").distinct(),
+                      "rejected-languages")
     return docs.where(F.col("text").rlike(r"\p{L}")).join(rejected, "doc_id", "left_anti")
