@@ -134,16 +134,17 @@ def _caller(method: str, url: str, headers: dict, transport: Transport, connect_
 
 
 def call_service(requests: DataFrame, method: str, url: str, headers: dict | None = None,
-                 transport: Transport | None = None, partitions: int = 2,
+                 transport: Transport | None = None, partitions: int | None = None,
                  connect_timeout: float = 1.0, read_timeout: float = 5.0,
                  signer: Callable | None = None) -> DataFrame:
     """One call per distinct ``(request_key, request)`` row, spread over
-    ``partitions`` tasks; returns ``(request_key, status, body, error)``.
+    ``partitions`` tasks (by default the cluster's parallelism); returns ``(request_key, status, body, error)``.
     ``signer(method, url, body, headers)`` may return headers that
     authenticate each request."""
     fn = _caller(method.upper(), url, headers or {}, transport or http_transport,
                  connect_timeout, read_timeout, signer)
     todo = requests.select("request_key", "request").dropDuplicates(["request_key"])
+    partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     return todo.repartition(partitions, "request_key").mapInPandas(fn, RESPONSE_SCHEMA)
 
 
@@ -158,7 +159,7 @@ def parse_responses(responses: DataFrame, schema: T.StructType | None = None,
     if schema is None:
         spark = responses.sparkSession
         bodies = responses.where(F.col(body_col).isNotNull()).select(body_col)
-        sample = bodies.sample(False, sample_fraction, seed)
+        sample = bodies if sample_fraction >= 1 else bodies.sample(False, sample_fraction, seed)
         if sample.isEmpty():
             sample = bodies.limit(3)
         schema = spark.read.json(sample.rdd.map(lambda r: r[0])).schema
@@ -168,15 +169,15 @@ def parse_responses(responses: DataFrame, schema: T.StructType | None = None,
 
 def enrich(inputs: DataFrame, params: Sequence[tuple[str, Column]], url: str,
            method: str = "POST", headers: dict | None = None, transport: Transport | None = None,
-           store_path: str | None = None, include_inputs: bool = True, partitions: int = 2,
-           schema: T.StructType | None = None, sample_fraction: float = 0.3,
+           store_path: str | None = None, include_inputs: bool = True, partitions: int | None = None,
+           schema: T.StructType | None = None, sample_fraction: float = 1.0,
            connect_timeout: float = 1.0, read_timeout: float = 5.0,
            signer: Callable | None = None) -> DataFrame:
     """Call a service once per input row and attach the parsed response.
 
     With ``store_path`` responses are kept as Parquet keyed by request hash:
-    requests already answered there are not called again, and schema
-    inference reads the stored bodies. Returns the inputs (unless
+    requests with a final answer there are not called again. Without ``schema``,
+    one is inferred from ``sample_fraction`` of the bodies, by default all. Returns the inputs (unless
     ``include_inputs`` is false) plus ``request_key``, ``output``, ``status``
     and ``error``.
     """
@@ -192,7 +193,7 @@ def enrich(inputs: DataFrame, params: Sequence[tuple[str, Column]], url: str,
         responses = _materialise(spark, responses)
     else:
         answered = _stored(spark, store_path)
-        todo = keyed.join(answered.where(F.col("status").isNotNull()).select("request_key"),
+        todo = keyed.join(answered.where(_final()).select("request_key"),
                           "request_key", "left_anti")
         fresh = call_service(todo, m, url, headers, transport, partitions,
                              connect_timeout, read_timeout, signer)
@@ -218,11 +219,16 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], RESPONSE_SCHEMA)
 
 
+def _final() -> Column:
+    """Whether a response is an answer to keep; those of a busy or absent service are not."""
+    return F.coalesce(~F.col("status").isin(429, 502, 503, 504), F.lit(False))
+
+
 def _latest(responses: DataFrame) -> DataFrame:
-    """One response per key, preferring an answered one."""
+    """One response per key, preferring a final answer, then any answer."""
     ranked = responses.groupBy("request_key").agg(
         F.max_by(F.struct("status", "body", "error"),
-                 F.col("status").isNotNull().cast("int")).alias("r"))
+                 F.col("status").isNotNull().cast("int") + _final().cast("int")).alias("r"))
     return ranked.select("request_key", "r.status", "r.body", "r.error")
 
 

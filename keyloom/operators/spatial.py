@@ -219,8 +219,11 @@ def match_points(points: DataFrame, cells: DataFrame, precision: int, inclusive:
     sx, sy = F.col("_sx"), F.col("_sy")
     # a non-null key keeps the join from pushing an inferred null check,
     # with every expression above inlined, down to the scan; -1 is no cell
-    cell = F.coalesce(zorder_index(F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"),
-                                   precision), F.lit(-1).cast("bigint"))
+    # coordinates outside the grid have no cell either: their index would wrap around
+    inside = (sx >= 0) & (sx < n) & (sy >= 0) & (sy < n)
+    cell = F.coalesce(F.when(inside, zorder_index(
+        F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"), precision)),
+        F.lit(-1).cast("bigint"))
     pts = scaled.select("*", cell.alias("cell"),
                         ((sx > F.floor(sx)) & (sy > F.floor(sy))).alias("_open")
                         ).drop("_sx", "_sy")

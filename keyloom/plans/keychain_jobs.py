@@ -150,7 +150,9 @@ def type_split_job(spark: SparkSession, keychains: DataFrame, out_path: str | No
     each stored type, its lower-cased dataset name and its row count."""
     out = output_dir(spark, "keychain_type_split", out_path)
     rows = keychains.where(F.col("key_type").isNotNull())
-    files.write_parquet(rows, out, partition_by=["key_type"])
+    # the folder name has a prefix, since an empty one would read back as null
+    files.write_parquet(rows.withColumn("dataset", F.concat(F.lit("type-"), "key_type")), out,
+                        partition_by=["dataset"])
     stored = spark.read.schema(KEYCHAINS).parquet(out)
     return (stored.groupBy("key_type").agg(F.count(F.lit(1)).alias("rows"))
                   .select("key_type", F.lower("key_type").alias("dataset_name"), "rows"))

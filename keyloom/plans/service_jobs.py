@@ -24,8 +24,10 @@ SCORE_SCRIPT = os.path.join(os.path.dirname(keyloom.scripts.__file__), "score_pa
 
 
 def shortest_decimal(c: Column) -> Column:
-    """Shortest decimal text of a double that reads back as the same value."""
-    return c.cast("string")
+    """Shortest decimal text of a double that reads back as the same value, without exponent."""
+    text = c.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,19)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def listing_params(listings: DataFrame) -> list[tuple[str, Column]]:

@@ -102,6 +102,8 @@ def enrichment_job(spark: SparkSession, booking_path: str, supply_path: str, vis
     supply = spark.read.schema(STAY_SUPPLY).parquet(supply_path)
     visitors = spark.read.schema(STAY_VISITORS).parquet(visitors_path)
     terms = spark.read.schema(SEARCH_TERMS).parquet(terms_path)
+    schema = (measure_join(booking, supply, visitors, start, end).join(terms, "search_term_uuid")
+              .withColumn("window_start", rel.window_start_of("stay_date", start, months))).schema
     for i in range(0, len(todo), step):
         batch = todo[i:i + step]
         lo, hi = batch[0][0], batch[-1][1]
@@ -110,7 +112,8 @@ def enrichment_job(spark: SparkSession, booking_path: str, supply_path: str, vis
                                     rel.window_start_of("stay_date", start, months))
                         .where(F.col("window_start").isin([w[0] for w in batch])))
         files.write_partitions(tagged, out, ["window_start"])
-    result = spark.read.parquet(out)
+    # the declared schema also reads a store without any row
+    result = spark.read.schema(schema).parquet(out)
     cols = ["window_start", *[c for c in result.columns if c != "window_start"]]
     keep = [w[0] for w in bounds]
     return result.where(F.col("window_start").isin(keep)).select(*cols)

@@ -48,8 +48,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 
 
 def store_snapshots(df: DataFrame, path: str, column: str = "snapshot_date") -> None:
-    """Store a table partitioned by its snapshot column, one folder per snapshot."""
-    write_parquet(df.repartition(column), path, partition_by=[column])
+    """Store a table partitioned by its snapshot column, one folder per snapshot.
+
+    Rows of a snapshot are brought together, but a large one is split over tasks.
+    """
+    write_parquet(df.hint("rebalance", F.col(column)), path, partition_by=[column])
 
 
 def scan_snapshot(spark: SparkSession, path: str, schema: T.StructType, column: str,

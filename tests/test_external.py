@@ -208,3 +208,31 @@ def test_signer_adds_headers(spark):
     out = ext.enrich(inputs(spark), [("id", F.col("id").cast("string"))], "https://svc.invalid/x",
                      "GET", transport=echo, signer=signer)
     assert all(r.output.signed for r in out.collect())
+
+
+def test_rare_fields_and_failed_calls(spark, scratch_dir):
+    calls = spark.createDataFrame([(i,) for i in range(300)], "id bigint")
+    state = {"status": 503}
+
+    def transport(method, url, body, headers, connect_timeout, read_timeout, state=state):
+        # made-up service: one answer has a field of its own, one fails at first
+        ident = int(dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query))["id"])
+        if ident == 7:
+            return state["status"], json.dumps({"id": ident})
+        return 200, json.dumps({"id": ident} | ({"rare": "x"} if ident == 123 else {}))
+
+    def run():
+        return {r.id: r for r in ext.enrich(
+            calls, [("id", F.col("id").cast("string"))], "http://service", "GET", transport=transport,
+            store_path=f"{scratch_dir}/answers").collect()}
+
+    first = run()
+    assert first[123].output.rare == "x" and first[7].status == 503
+    state["status"] = 200
+    assert run()[7].status == 200
+
+
+def test_coordinates_have_no_exponent(spark):
+    df = spark.createDataFrame([(0.0005,), (-1.5e-5,), (12.25,), (2.0e8,)], "x double")
+    texts = [r[0] for r in df.select(service_jobs.shortest_decimal(F.col("x"))).collect()]
+    assert texts == ["0.0005", "-0.000015", "12.25", "200000000.0"]

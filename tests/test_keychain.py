@@ -119,3 +119,11 @@ def test_trigram_sets(spark):
     df = spark.createDataFrame([("k", "ADDRESS", "Ab-c d!"), ("k", "ADDRESS", "x1")], SCHEMA)
     got = {r.address: r.trigrams for r in kc.address_trigrams(df).collect()}
     assert got == {"abcd": ["abc", "bcd"], "x1": []}
+
+
+def test_type_split_keeps_an_empty_type(spark, scratch_dir):
+    from keyloom.plans.keychain_jobs import type_split_job
+    from keyloom.sources.tables import KEYCHAINS
+    rows = [("k", t, "v", None, None) for t in ("", "MLS", "a/b =c", None, "MLS")]
+    out = type_split_job(spark, spark.createDataFrame(rows, KEYCHAINS), f"{scratch_dir}/split")
+    assert {r.key_type: r.rows for r in out.collect()} == {"": 1, "MLS": 2, "a/b =c": 1}

@@ -99,3 +99,13 @@ def test_window_start_matches_window_bounds(spark):
     bounds = rel.window_bounds(start, end, 2)
     for d in days:
         assert got[d] == next(ws for ws, we in bounds if ws <= d < we)
+
+
+def test_enrichment_of_an_empty_range(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    from keyloom.plans.stay_jobs import enrichment_job
+    paths = [f"{sf001}/{t}.parquet" for t in ("stay_booking", "stay_supply", "stay_visitors", "search_terms")]
+    out = enrichment_job(spark, *paths, dt.date(1990, 1, 1), dt.date(1990, 5, 1),
+                         out_path=f"{scratch_dir}/enriched")
+    assert out.count() == 0 and out.columns[0] == "window_start"

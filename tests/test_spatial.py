@@ -229,3 +229,21 @@ def test_pickup_counts_match_numpy(spark, sf01):
             counts[name] = int(mask.sum())
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:100]
     assert got == dict(top)
+
+
+def test_far_points_match_no_cell(spark):
+    from pyspark.sql import functions as F
+
+    from keyloom.operators.spatial import match_points, zorder_index
+    square = [[(20.0, 40.0), (21.0, 40.0), (21.0, 41.0), (20.0, 41.0), (20.0, 40.0)]]
+    n = 1 << 15
+    cells = spark.createDataFrame([(int((x + 180) / 360 * n), int((y + 90) / 180 * n), 1, "inside", square)
+                                   for x, y in [(20.5, 40.5)]],
+                                  "i long, j long, region_id long, relation string, "
+                                  "rings array<array<struct<x double, y double>>>")
+    cells = cells.groupBy(zorder_index(F.col("i"), F.col("j"), 30).alias("cell")).agg(
+        F.collect_list(F.struct("region_id", "relation", "rings")).alias("cands"))
+    points = spark.createDataFrame([(1, (20.5, 40.5)), (2, (380.5, 220.5)), (3, (380.5, 40.5)), (4, None)],
+                                   "id long, point struct<x double, y double>")
+    found = match_points(points, cells, 30).where("size(matches) > 0").collect()
+    assert [r.id for r in found] == [1]
