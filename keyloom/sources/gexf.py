@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GEXF_NS = "http://gexf.net/1.2"
+GEXF_NS = "http://www.gexf.net/1.2draft"
 
 
 def xml_attr(text: Column) -> Column:

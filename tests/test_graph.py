@@ -146,7 +146,7 @@ def test_gexf_document_is_well_formed(spark, scratch_dir):
     write_gexf(nodes, e, path)
     text = "".join(open(p, encoding="utf-8").read() for p in concatenated_parts(path))
     root = ET.fromstring(text)
-    ns = {"g": "http://gexf.net/1.2"}
+    ns = {"g": "http://www.gexf.net/1.2draft"}
     assert root.find("g:graph", ns).get("defaultedgetype") == "directed"
     assert len(root.findall(".//g:node", ns)) == 5 and len(root.findall(".//g:edge", ns)) == 6
     labels = {n.get("id"): n.get("label") for n in root.findall(".//g:node", ns)}
