@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.tables import corpus_table, stored
+from keyloom.llm.tables import corpus_table
 
 _SPACE = "▁"
 # no piece crosses from another character into a space mark, or holds a line end or tab
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}\\n\\t]*|[^{_SPACE}\\n\\t]+|[\\n\\t]")
 _CHUNK_ROWS = 2048
+_SPAN = 256
 
 
 @dataclass
@@ -101,34 +102,58 @@ def fold_lattice(word: str, at: dict[tuple[int, int], tuple[int, int]], letters:
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``(word, ids)`` for a table of distinct words."""
-    table = model.table(words.sparkSession)
+    """``(word, ids)`` for a table of distinct words, none of them empty."""
     longest = max((len(model.pieces[i]) for i in model.plain), default=1)
     letters = {model.pieces[i]: i for i in model.plain if len(model.pieces[i]) == 1}
     byte_ids = model.byte_ids
-    begins = words.where(F.length("word") > 1).select(
-        "word", F.explode(F.sequence(F.lit(0), F.length("word") - 2)).alias("begin"))
-    parts = begins.select("word", "begin", F.explode(F.sequence(
-        F.col("begin") + 2, F.least(F.col("begin") + longest, F.length("word")))).alias("end"))
+    # an empty piece at the start of each word keeps words that hold no other
+    pieces = model.table(words.sparkSession).unionByName(
+        words.sparkSession.createDataFrame([("", -1, -1)], "piece string, piece_id int, priority int"))
+    # long words are cut into spans first, as finding a character by its number takes time
+    spans = words.withColumn("number", F.monotonically_increasing_id()).select("*", F.explode(
+        F.sequence(F.lit(0), F.length("word") - 1, F.lit(_SPAN))).alias("base")).withColumn(
+        "span", F.expr(f"substring(word, base + 1, {_SPAN + longest - 1})"))
+    begins = spans.select("*", F.explode(F.sequence(
+        F.lit(0), F.least(F.length("span"), F.lit(_SPAN)) - 1)).alias("skip"))
+    least = F.expr("IF(base + skip = 0, 0, 2)")
+    parts = begins.select("*", F.explode(F.sequence(least, F.greatest(
+        least, F.least(F.lit(longest), F.length("span") - F.col("skip"))))).alias("size"))
     # the piece table has the model's fixed size, so it can go to every task
-    edges = (parts.withColumn("piece", F.expr("substring(word, begin + 1, end - begin)"))
-             .join(F.broadcast(table), "piece").groupBy("word")
-             .agg(F.collect_list(F.struct("begin", "end", "priority", "piece_id")).alias("edges")))
+    edges = parts.withColumn("piece", F.expr("substring(span, skip + 1, size)")).join(
+        F.broadcast(pieces), "piece").select(
+        "number", F.expr("IF(size = 0, word, NULL)").alias("word"),
+        (F.col("base") + F.col("skip")).alias("begin"),
+        (F.col("base") + F.col("skip") + F.col("size")).alias("end"), "priority", "piece_id")
 
     def run(batches):
+        # nothing moves rows between tasks here, so a word's edges follow one another
+        word, own, last = None, [], None
         for batch in batches:
-            begin, end, priority, piece = (x.to_pylist() for x in batch.column(1).flatten().flatten())
+            number = batch.column(0).to_numpy()
+            heads = np.flatnonzero(batch.column(1).is_valid().to_numpy(zero_copy_only=False))
+            turns = np.flatnonzero(np.diff(number, prepend=-1 if last is None else last))
+            if not np.array_equal(heads, turns):
+                raise RuntimeError("the edges of a word are not in order")
+            last = number[-1] if len(number) else last
+            names = batch.column(1).take(pa.array(heads)).to_pylist()
+            begin, end, priority, piece = (batch.column(i).to_pylist() for i in range(2, 6))
             edges = list(zip(zip(begin, end), zip(priority, piece)))
-            ids, k = [], 0
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                ids.append(fold_lattice(word, dict(edges[k:k + n]), letters, byte_ids))
-                k += n
+            done, ids = [], []
+            for name, i, j in zip([None, *names], [0, *heads], [*heads, len(edges)], strict=True):
+                if name is not None:
+                    if word is not None:
+                        done.append(word)
+                        ids.append(fold_lattice(word, dict(own), letters, byte_ids))
+                    word, own = name, []
+                own += edges[i:j]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+                [pa.array(done, pa.string()), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+        if word is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([word]), pa.array([fold_lattice(word, dict(own), letters, byte_ids)],
+                                            pa.list_(pa.int32()))], ["word", "ids"])
 
-    return words.join(edges, "word", "left").select(
-        "word", "edges", F.coalesce(F.size("edges"), F.lit(0)).alias("n")).mapInArrow(
-        run, "word string, ids array<int>")
+    return edges.mapInArrow(run, "word string, ids array<int>")
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", out_col: str = "pieces"
@@ -163,7 +188,7 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", out_col:
             yield block()
 
     used = rows.select("chunk", "text").mapInArrow(distinct_words, "chunk long, word string")
-    encoded = stored(encode_words(used.select("word").distinct(), model), "encoded-words")
+    encoded = encode_words(used.select("word").distinct(), model)
     dictionary = used.join(encoded, "word").select("chunk", "word", "ids")
 
     def look_up(texts, words):
@@ -198,20 +223,14 @@ def decode(encoded: DataFrame, model: PieceModel, pieces_col: str = "pieces",
     spelled = [p.replace(_SPACE, " ").encode() for p in model.pieces]
     for value, i in model.byte_ids.items():
         spelled[i] = bytes([value])
-    columns = [c for c in encoded.columns if c != out_col]
 
-    def run(batches):
-        for batch in batches:
-            texts = [None if ids is None else b"".join(
-                [spelled[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
-                for ids in (None if not x.is_valid else x.values.to_numpy() for x in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())],
-                                             ["row", "text"])
+    @F.arrow_udf("string")
+    def text_of(lists: pa.Array) -> pa.Array:
+        return pa.array([None if not x.is_valid else b"".join(
+            [spelled[i] for i in x.values.to_pylist()])[1:].decode("utf-8", "replace")
+            for x in lists], pa.string())
 
-    rows = encoded.select(F.struct(*columns).alias("row"), F.col(pieces_col).alias("ids"))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {row_type}, text string").select(
-        "row.*", F.col("text").alias(out_col))
+    return encoded.withColumn(out_col, text_of(pieces_col))
 
 
 def default_model() -> PieceModel:
