@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding of whole tables with a BPE piece model.
 
-The distinct words of the corpus are encoded once. Their substrings, of at most
-the longest piece's length, are joined to the piece table; the edges found
-form each word's lattice, and folding it by piece priority gives the pieces.
-Texts then meet a dictionary of just their own words, in chunks of rows, so
-neither the vocabulary of the corpus nor its tokens are ever in one place.
+Every task puts the words of its texts, each once, ahead of the texts. The words'
+substrings, of at most the longest piece's length, are joined to the piece
+table; the edges found form each word's lattice, and folding it by piece
+priority gives the pieces. The texts that follow look their words up. No row
+leaves its task, so nothing is shuffled and no word or source can be too common.
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom.llm.tables import corpus_table
+from keyloom.llm.words import slices
 
 _SPACE = "▁"
 # no piece crosses from another character into a space mark, or holds a line end or tab
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}\\n\\t]*|[^{_SPACE}\\n\\t]+|[\\n\\t]")
-_CHUNK_ROWS = 2048
+# words that a task remembers before it starts anew
+_KNOWN_WORDS = 1 << 20
 _SPAN = 256
 
 
@@ -101,59 +104,85 @@ def fold_lattice(word: str, at: dict[tuple[int, int], tuple[int, int]], letters:
     return out
 
 
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``(word, ids)`` for a table of distinct words, none of them empty."""
+def _new_words(text_at: int):
+    """A task that puts the words of texts, each once, ahead of the rows that use them."""
+    def run(batches):
+        seen = set()
+        for batch in batches:
+            rows = batch.column(0)
+            texts = pa.RecordBatch.from_arrays([rows, rows.field(text_at)], ["row", "text"])
+            for part in slices([texts], "text"):
+                words = set()
+                for text in part.column(1).to_pylist():
+                    words.update(_WORD.findall(marked(text or "")))
+                words -= seen
+                seen |= words
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.string()), pa.nulls(len(words), rows.type)], ["word", "row"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([""] * part.num_rows, pa.string()), part.column(0)], ["word", "row"])
+                if len(seen) >= _KNOWN_WORDS:
+                    seen = set()
+    return run
+
+
+def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The pieces found in each word of ``(word, row)``, in order, after an empty first one."""
     longest = max((len(model.pieces[i]) for i in model.plain), default=1)
-    letters = {model.pieces[i]: i for i in model.plain if len(model.pieces[i]) == 1}
-    byte_ids = model.byte_ids
-    # an empty piece at the start of each word keeps words that hold no other
     pieces = model.table(words.sparkSession).unionByName(
         words.sparkSession.createDataFrame([("", -1, -1)], "piece string, piece_id int, priority int"))
     # long words are cut into spans first, as finding a character by its number takes time
     spans = words.withColumn("number", F.monotonically_increasing_id()).select("*", F.explode(
-        F.sequence(F.lit(0), F.length("word") - 1, F.lit(_SPAN))).alias("base")).withColumn(
-        "span", F.expr(f"substring(word, base + 1, {_SPAN + longest - 1})"))
-    begins = spans.select("*", F.explode(F.sequence(
-        F.lit(0), F.least(F.length("span"), F.lit(_SPAN)) - 1)).alias("skip"))
-    least = F.expr("IF(base + skip = 0, 0, 2)")
-    parts = begins.select("*", F.explode(F.sequence(least, F.greatest(
-        least, F.least(F.lit(longest), F.length("span") - F.col("skip"))))).alias("size"))
+        F.sequence(F.lit(0), F.expr("greatest(length(word) - 1, 0)"), F.lit(_SPAN))).alias("base")
+    ).withColumn("span", F.expr(f"substring(word, base + 1, {_SPAN + longest - 1})"))
+    begins = spans.select("*", F.explode(F.expr(
+        f"sequence(0, greatest(least(length(span), {_SPAN}) - 1, 0))")).alias("skip"))
+    least = "IF(base + skip = 0, 0, 2)"
+    parts = begins.select("*", F.explode(F.expr(
+        f"sequence({least}, greatest({least}, least({longest}, length(span) - skip)))")).alias("size"))
     # the piece table has the model's fixed size, so it can go to every task
-    edges = parts.withColumn("piece", F.expr("substring(span, skip + 1, size)")).join(
-        F.broadcast(pieces), "piece").select(
-        "number", F.expr("IF(size = 0, word, NULL)").alias("word"),
-        (F.col("base") + F.col("skip")).alias("begin"),
-        (F.col("base") + F.col("skip") + F.col("size")).alias("end"), "priority", "piece_id")
+    return parts.withColumn("piece", F.expr("substring(span, skip + 1, size)")).join(
+        F.broadcast(pieces), "piece").selectExpr(
+        "number", "IF(size = 0, word, NULL) AS word", "IF(size = 0, row, NULL) AS row",
+        "base + skip AS begin", "base + skip + size AS end", "priority", "piece_id")
 
+
+def _folded(text_at: int, letters: dict[str, int], byte_ids: dict[int, int]):
+    """A task that folds each word's edges as they arrive, and looks up the words of each row."""
     def run(batches):
-        # nothing moves rows between tasks here, so a word's edges follow one another
-        word, own, last = None, [], None
+        known: dict[str, bytes] = {}
+        word, own, last, row_before = "", [], -1, False
         for batch in batches:
             number = batch.column(0).to_numpy()
             heads = np.flatnonzero(batch.column(1).is_valid().to_numpy(zero_copy_only=False))
-            turns = np.flatnonzero(np.diff(number, prepend=-1 if last is None else last))
-            if not np.array_equal(heads, turns):
+            # nothing moves rows between tasks on the way, so a word's edges follow one another
+            if not np.array_equal(heads, np.flatnonzero(np.diff(number, prepend=last))):
                 raise RuntimeError("the edges of a word are not in order")
             last = number[-1] if len(number) else last
             names = batch.column(1).take(pa.array(heads)).to_pylist()
-            begin, end, priority, piece = (batch.column(i).to_pylist() for i in range(2, 6))
+            begin, end, priority, piece = (batch.column(i).to_pylist() for i in range(3, 7))
             edges = list(zip(zip(begin, end), zip(priority, piece)))
-            done, ids = [], []
-            for name, i, j in zip([None, *names], [0, *heads], [*heads, len(edges)], strict=True):
-                if name is not None:
-                    if word is not None:
-                        done.append(word)
-                        ids.append(fold_lattice(word, dict(own), letters, byte_ids))
-                    word, own = name, []
-                own += edges[i:j]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(done, pa.string()), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-        if word is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([word]), pa.array([fold_lattice(word, dict(own), letters, byte_ids)],
-                                            pa.list_(pa.int32()))], ["word", "ids"])
-
-    return edges.mapInArrow(run, "word string, ids array<int>")
+            rows = batch.column(2).drop_null()
+            texts = iter(rows.field(text_at).to_pylist())
+            found = []
+            own += edges[:heads[0] if len(heads) else len(edges)]
+            for name, i, j in zip(names, heads, [*heads, len(edges)][1:], strict=True):
+                if word:
+                    ids = fold_lattice(word, dict(own), letters, byte_ids)
+                    known[word] = np.array(ids, np.int32).tobytes()
+                word, own = name, edges[i:j]
+                if name:
+                    if row_before and len(known) >= _KNOWN_WORDS:
+                        known = {}
+                    row_before = False
+                else:
+                    row_before = True
+                    found.append(b"".join(map(known.__getitem__, _WORD.findall(marked(next(texts) or "")))))
+            ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(
+                pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)),
+                mask=rows.field(text_at).is_null())], ["row", "ids"])
+    return run
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", out_col: str = "pieces"
@@ -161,57 +190,19 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", out_col:
     """``docs`` with the piece ids of each text, as the model's own library gives them.
 
     A null text has null pieces and an empty one none. A column named
-    ``out_col`` is replaced. ``docs`` must be a table that reads the same each
-    time: chunks are numbered by its row order, and a text that has changed
-    chunks between the two passes raises KeyError.
+    ``out_col`` is replaced.
     """
     columns = [c for c in docs.columns if c != out_col]
-    rows = docs.select(F.floor(F.monotonically_increasing_id() / _CHUNK_ROWS).alias("chunk"),
-                       F.col(text_col).alias("text"), F.struct(*columns).alias("row"))
-
-    def distinct_words(batches):
-        chunk, words = None, set()
-
-        def block():
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * len(words), pa.int64()), pa.array(list(words), pa.string())],
-                ["chunk", "word"])
-
-        for batch in batches:
-            for own, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if own != chunk:
-                    if words:
-                        yield block()
-                    chunk, words = own, set()
-                words.update(_WORD.findall(marked(text.as_py() or "")))
-        if words:
-            yield block()
-
-    used = rows.select("chunk", "text").mapInArrow(distinct_words, "chunk long, word string")
-    encoded = encode_words(used.select("word").distinct(), model)
-    dictionary = used.join(encoded, "word").select("chunk", "word", "ids")
-
-    def look_up(texts, words):
-        place = {w: i for i, w in enumerate(words.column("word").to_pylist())}
-        lists = words.column("ids").combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) and lists.num_chunks else lists
-        ids = lists.flatten().to_numpy() if len(place) else np.zeros(0, np.int32)
-        size = np.diff(lists.offsets.to_numpy()) if len(place) else np.zeros(0, np.int64)
-        start = np.cumsum(size) - size
-        found, ends = [np.zeros(0, np.int32)], [0]
-        for text in texts.column("text"):
-            own = np.array([place[w] for w in _WORD.findall(marked(text.as_py() or ""))], np.int64)
-            n = size[own]
-            found.append(ids[np.repeat(start[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-            ends.append(ends[-1] + len(found[-1]))
-        missing = pa.array([not t.is_valid for t in texts.column("text")], pa.bool_())
-        return pa.table({"row": texts.column("row"), "ids": pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.concatenate(found)), mask=missing)})
-
-    row_type = rows.schema["row"].dataType.simpleString()
-    return (rows.groupBy("chunk").cogroup(dictionary.groupBy("chunk"))
-            .applyInArrow(look_up, f"row {row_type}, ids array<int>")
-            .select("row.*", F.col("ids").alias(out_col)))
+    text_at = columns.index(text_col)
+    rows = docs.select(F.struct(*columns).alias("row"))
+    row = rows.schema["row"]
+    words = rows.mapInArrow(_new_words(text_at), T.StructType().add("word", "string").add(
+        "row", row.dataType))
+    letters = {model.pieces[i]: i for i in model.plain if len(model.pieces[i]) == 1}
+    return _edges(words, model).mapInArrow(
+        _folded(text_at, letters, model.byte_ids),
+        T.StructType().add("row", row.dataType).add("ids", T.ArrayType(T.IntegerType()))).select(
+        "row.*", F.col("ids").alias(out_col))
 
 
 def decode(encoded: DataFrame, model: PieceModel, pieces_col: str = "pieces",
