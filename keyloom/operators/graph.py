@@ -9,6 +9,9 @@ A loop that hits its round limit raises instead of returning partial output.
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -197,13 +200,15 @@ def connected_components(edges: DataFrame, vertex_ids: DataFrame | None = None,
     return comp.join(sizes, "component").select("id", "component", "component_size")
 
 
-def shortest_paths(edges: DataFrame, landmarks: DataFrame, src: str = "src", dst: str = "dst",
-                   max_rounds: int = 1000) -> DataFrame:
+def shortest_paths(edges: DataFrame, landmarks: DataFrame, src: str = "src", dst: str = "dst"
+                   ) -> DataFrame:
     """Fewest directed hops from each vertex to each landmark it can reach.
 
     Breadth-first search backwards from all landmarks at once: each round
     joins the newest frontier with the reversed edges and drops pairs already
-    reached. Landmarks are at distance 0 from themselves.
+    reached. Landmarks are at distance 0 from themselves. What was reached is
+    kept in a few parts; two parts of equally many rounds become one, so a row
+    is rewritten only about log2(rounds) times.
     """
     e = (edges.where(F.col(src) != F.col(dst))
               .select(F.col(src).alias("prev"), F.col(dst).alias("id")).distinct())
@@ -211,19 +216,21 @@ def shortest_paths(edges: DataFrame, landmarks: DataFrame, src: str = "src", dst
     lm = landmarks.select("id").distinct()
     frontier = lm.select("id", F.col("id").alias("landmark"), F.lit(0).alias("distance"))
     frontier = cut_lineage(frontier)
-    reached = frontier
-    for step in range(1, max_rounds + 1):
+    parts = [(1, frontier)]
+    for step in itertools.count(1):
+        reached = functools.reduce(DataFrame.unionByName, [part for _, part in parts])
         nxt = (frontier.join(e, "id")
                        .select(F.col("prev").alias("id"), "landmark")
                        .distinct()
                        .join(reached.select("id", "landmark"), ["id", "landmark"], "left_anti")
                        .withColumn("distance", F.lit(step)))
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        frontier = cut_lineage(nxt)
+        if frontier.isEmpty():
             return reached
-        reached = cut_lineage(reached.unionByName(nxt))
-        frontier = nxt
-    raise RuntimeError(f"shortest paths did not finish in {max_rounds} rounds")
+        parts.append((1, frontier))
+        while len(parts) > 1 and parts[-1][0] == parts[-2][0]:
+            (rounds, late), (_, early) = parts.pop(), parts.pop()
+            parts.append((2 * rounds, cut_lineage(early.unionByName(late))))
 
 
 def distance_map(paths: DataFrame) -> DataFrame:

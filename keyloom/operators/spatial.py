@@ -458,13 +458,25 @@ def _cross(ax, ay, bx, by, px, py):
     return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
 
 
+def _rounding(ax, ay, bx, by, px, py):
+    """How far :func:`_cross` can be from 0 for a point on the line, as
+    coordinates, and points computed between them, are rounded to doubles."""
+    size = np.maximum.reduce([np.abs(v) + 0 * px * ax for v in (ax, ay, bx, by, px, py)])
+    return 8 * np.finfo(float).eps * size * (
+        np.abs(bx - ax) + np.abs(by - ay) + np.abs(px - ax) + np.abs(py - ay))
+
+
 def _classify_points(px, py, edges):
-    """-1 outside, 0 on boundary, 1 strictly inside (planar, exact tests)."""
+    """-1 outside, 0 on boundary, 1 strictly inside (planar).
+
+    A point closer to an edge than coordinates are exact is on the boundary."""
     ax, ay, bx, by = (edges[:, i][None, :] for i in range(4))
     px_, py_ = px[:, None], py[:, None]
     c = _cross(ax, ay, bx, by, px_, py_)
-    on = ((c == 0) & (px_ >= np.minimum(ax, bx)) & (px_ <= np.maximum(ax, bx))
-          & (py_ >= np.minimum(ay, by)) & (py_ <= np.maximum(ay, by))).any(axis=1)
+    slack = 8 * np.finfo(float).eps * np.maximum(np.abs(px_), np.abs(py_))
+    on = ((np.abs(c) <= _rounding(ax, ay, bx, by, px_, py_))
+          & (px_ >= np.minimum(ax, bx) - slack) & (px_ <= np.maximum(ax, bx) + slack)
+          & (py_ >= np.minimum(ay, by) - slack) & (py_ <= np.maximum(ay, by) + slack)).any(axis=1)
     straddle = (ay > py_) != (by > py_)
     cross = (straddle & (c * (by - ay) > 0)).sum(axis=1) % 2 == 1
     return np.where(on, 0, np.where(cross, 1, -1))
@@ -481,10 +493,11 @@ def _split_params(e, other):
     with np.errstate(divide="ignore", invalid="ignore"):
         t = ((cx - ax) * fy - (cy - ay) * fx) / den
         u = ((cx - ax) * dy - (cy - ay) * dx) / den
-    ok = (den != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1)
-    ts.extend(t[ok].tolist())
     # collinear overlaps: endpoints of the other segment lying on e
-    col = (den == 0) & (_cross(ax, ay, bx, by, cx, cy) == 0)
+    col = ((np.abs(_cross(ax, ay, bx, by, cx, cy)) <= _rounding(ax, ay, bx, by, cx, cy))
+           & (np.abs(_cross(ax, ay, bx, by, ex, ey)) <= _rounding(ax, ay, bx, by, ex, ey)))
+    ok = ~col & (den != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1)
+    ts.extend(t[ok].tolist())
     if col.any():
         ll = dx * dx + dy * dy
         if ll > 0:

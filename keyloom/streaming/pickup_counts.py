@@ -1,21 +1,24 @@
 """Running pickup counts per neighbourhood and day from a stream of trip rows.
 
 The stream reads trip files as they land (oldest first). The first row of
-each ``trip_id`` counts; later copies, however late, change nothing, so the
-deduplication state keeps every seen id and no watermark drops late rows.
-Pickups are matched to the static neighbourhood polygons through the stored
-cell cover (a stream-static equi-join on the pickup's cell, one row per
-trip), each name counted once per trip, and the counts are kept as
-streaming aggregation state. After each micro-batch the whole result table
-(names x days, small) replaces the stored one. Progress and state live in the
-checkpoint folder, so a restart resumes without double counting.
+each ``trip_id`` to arrive counts; later copies, however late, change nothing,
+so the state keeps every seen id and no watermark drops late rows. Each
+micro-batch matches its new trips to the neighbourhood polygons through the
+stored cell cover, counts each name once per trip, and adds the counts to those
+of the batch before. The sum (names x days, small) then replaces the stored
+result. Progress and state live in the checkpoint folder, and a repeated batch
+writes the same sum again, so a restart resumes without double counting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyloom.operators import spatial as sp
 from keyloom.plans.spatial_jobs import names_containing
@@ -30,6 +33,36 @@ def pickup_hits(trips: DataFrame, polygons: DataFrame, cover: DataFrame, precisi
                        F.to_date("pickup_datetime").alias("pickup_date"))
 
 
+_ARRIVAL = "trip_id bigint, arrived string, picked_up string, longitude string, latitude string"
+
+
+def _earliest_if_new(_trip, frames: Iterator[pd.DataFrame], seen: GroupState
+                     ) -> Iterator[pd.DataFrame]:
+    """The row of one trip that arrived first, unless an earlier batch had the trip."""
+    first = None
+    for rows in frames:
+        at = rows["arrived"].argmin() if len(rows) > 1 else 0
+        if first is None or rows["arrived"].iat[at] < first["arrived"].iat[0]:
+            first = rows.iloc[at:at + 1]
+    if first is not None and not seen.exists:
+        seen.update((True,))
+        yield first
+
+
+def first_arrivals(trips: DataFrame) -> DataFrame:
+    """The first row of each ``trip_id`` of a stream, by ``ingested_at`` within a batch.
+
+    Rows without that time count as arriving last."""
+    rows = trips.select(
+        "trip_id", F.coalesce(F.col("ingested_at").cast("string"), F.lit("~")).alias("arrived"),
+        F.col("pickup_datetime").cast("string").alias("picked_up"),
+        F.col("pickup_longitude").alias("longitude"), F.col("pickup_latitude").alias("latitude"))
+    return rows.groupBy("trip_id").applyInPandasWithState(
+        _earliest_if_new, _ARRIVAL, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    ).select("trip_id", F.col("picked_up").cast("timestamp_ntz").alias("pickup_datetime"),
+             F.col("longitude").alias("pickup_longitude"), F.col("latitude").alias("pickup_latitude"))
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -50,29 +83,37 @@ def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFram
     keeps it in the checkpoint.
     """
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    if rocksdb_state and spark.conf.get(STATE_PROVIDER_CONF, default) == default:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    provider = spark.conf.get(STATE_PROVIDER_CONF, default)
     stream = (spark.readStream.schema(TRIPS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    first = stream.dropDuplicates(["trip_id"])
-    hits = pickup_hits(first, polygons, cover, precision)
-    counts = hits.groupBy("neighborhood", "pickup_date").agg(F.count(F.lit(1)).alias("pickups"))
+    sums = f"{checkpoint_path}-sums"
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = pickup_hits(batch, polygons, cover, precision).groupBy(
+            "neighborhood", "pickup_date").agg(F.count(F.lit(1)).alias("pickups"))
+        if batch_id:
+            before = batch.sparkSession.read.schema(counts.schema).parquet(f"{sums}/{batch_id - 1}")
+            counts = counts.unionByName(before).groupBy("neighborhood", "pickup_date").agg(
+                F.sum("pickups").alias("pickups"))
+        counts.write.mode("overwrite").parquet(f"{sums}/{batch_id}")
+        batch.sparkSession.read.schema(counts.schema).parquet(f"{sums}/{batch_id}").write.mode(
+            "overwrite").parquet(result_path)
 
-    writer = (counts.writeStream.outputMode("complete")
+    writer = (first_arrivals(stream).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer
     parts = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    if rocksdb_state and provider == default:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     try:
         return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set(STATE_PROVIDER_CONF, provider)
 
 
 def run_pickup_counts(spark: SparkSession, source_dir: str, neighborhoods: DataFrame,

@@ -112,8 +112,13 @@ def test_components_and_routes_match_python(spark, seed):
 def test_round_limit_raises(spark):
     chain = [(i, i + 1) for i in range(40)]
     with pytest.raises(RuntimeError, match="did not"):
-        g.shortest_paths(edges(spark, chain), spark.createDataFrame([(40,)], "id bigint"),
-                         max_rounds=3)
+        g.transitive_closure(edges(spark, chain), max_rounds=3)
+
+
+def test_shortest_paths_follow_a_long_chain(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    got = g.shortest_paths(edges(spark, chain), spark.createDataFrame([(40,)], "id bigint")).collect()
+    assert sorted((r.id, r.distance) for r in got) == [(i, 40 - i) for i in range(41)]
 
 
 def test_incident_edges_avoid_nested_loops(spark):

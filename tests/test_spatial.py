@@ -133,6 +133,22 @@ def test_polygon_relations(spark):
     assert (3, 4) not in got
 
 
+def test_polygons_on_both_sides_of_a_slanted_edge_touch():
+    rnd = random.Random(5)
+
+    def ring(*points):
+        return [[{"x": x / 1000, "y": y / 1000} for x, y in (*points, points[0])]]
+
+    for _ in range(400):
+        x, y = rnd.randint(-90_000, 90_000), rnd.randint(-90_000, 90_000)
+        dx, dy = rnd.randint(1, 90), rnd.randint(1, 90)
+        end, left, right = (x + 4 * dx, y + 4 * dy), (x - dy, y + dx), (x + dy, y - dx)
+        part = (x + dx, y + dy), (x + 3 * dx, y + 3 * dy)
+        assert sp.polygon_relation(ring((x, y), end, left), ring((x, y), end, right)) == "touches"
+        assert sp.polygon_relation(ring((x, y), end, left), ring(*part, right)) == "touches"
+        assert sp.polygon_relation(ring((x, y), end, left), ring(*part, left)) == "contains"
+
+
 def test_nearest_and_within_distance_match_brute_force(spark):
     rnd = random.Random(11)
     cands = [(i, 20 + rnd.random() * 0.2, 40 + rnd.random() * 0.2) for i in range(400)]
