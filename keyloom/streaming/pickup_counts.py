@@ -2,23 +2,19 @@
 
 The stream reads trip files as they land (oldest first). The first row of
 each ``trip_id`` to arrive counts; later copies, however late, change nothing,
-so the state keeps every seen id and no watermark drops late rows. Each
-micro-batch matches its new trips to the neighbourhood polygons through the
+so a table keeps every trip that has arrived, by micro-batch. Each micro-batch
+matches its new trips to the neighbourhood polygons through the
 stored cell cover, counts each name once per trip, and adds the counts to those
 of the batch before. The sum (names x days, small) then replaces the stored
-result. Progress and state live in the checkpoint folder, and a repeated batch
-writes the same sum again, so a restart resumes without double counting.
+result. Progress lives in the checkpoint folder and the tables beside it, and a repeated batch
+writes the same rows again, so a restart resumes without double counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyloom.operators import spatial as sp
 from keyloom.plans.spatial_jobs import names_containing
@@ -33,64 +29,39 @@ def pickup_hits(trips: DataFrame, polygons: DataFrame, cover: DataFrame, precisi
                        F.to_date("pickup_datetime").alias("pickup_date"))
 
 
-_ARRIVAL = "trip_id bigint, arrived string, picked_up string, longitude string, latitude string"
-
-
-def _earliest_if_new(_trip, frames: Iterator[pd.DataFrame], seen: GroupState
-                     ) -> Iterator[pd.DataFrame]:
-    """The row of one trip that arrived first, unless an earlier batch had the trip."""
-    first = None
-    for rows in frames:
-        at = rows["arrived"].argmin() if len(rows) > 1 else 0
-        if first is None or rows["arrived"].iat[at] < first["arrived"].iat[0]:
-            first = rows.iloc[at:at + 1]
-    if first is not None and not seen.exists:
-        seen.update((True,))
-        yield first
-
-
 def first_arrivals(trips: DataFrame) -> DataFrame:
-    """The first row of each ``trip_id`` of a stream, by ``ingested_at`` within a batch.
-
-    Rows without that time count as arriving last."""
-    rows = trips.select(
-        "trip_id", F.coalesce(F.col("ingested_at").cast("string"), F.lit("~")).alias("arrived"),
-        F.col("pickup_datetime").cast("string").alias("picked_up"),
-        F.col("pickup_longitude").alias("longitude"), F.col("pickup_latitude").alias("latitude"))
-    return rows.groupBy("trip_id").applyInPandasWithState(
-        _earliest_if_new, _ARRIVAL, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    ).select("trip_id", F.col("picked_up").cast("timestamp_ntz").alias("pickup_datetime"),
-             F.col("longitude").alias("pickup_longitude"), F.col("latitude").alias("pickup_latitude"))
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+    """The row of each ``trip_id`` with the earliest ``ingested_at``; a missing time is the latest."""
+    row = F.struct("pickup_datetime", "pickup_longitude", "pickup_latitude")
+    order = F.struct(F.col("ingested_at").isNull(), "ingested_at")
+    return trips.groupBy("trip_id").agg(F.min_by(row, order).alias("row")).select("trip_id", "row.*")
 
 
 def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFrame,
                         cover: DataFrame, result_path: str, checkpoint_path: str,
                         precision: int = 30, available_now: bool = True,
-                        max_files_per_trigger: int = 1, rocksdb_state: bool = True,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int = 1, partitions: int | None = None
+                        ) -> StreamingQuery:
     """Start the streaming count; ``result_path`` always holds the current
     ``(neighborhood, pickup_date, pickups)`` table.
 
-    The set of seen trip ids only grows, so with ``rocksdb_state`` (and no
-    provider chosen for the session) state is kept in RocksDB on local disk
-    with changes checkpointed, instead of in executor memory. The state is
-    split into ``state_partitions`` parts (default: the cluster's default
-    parallelism); Spark fixes that number when the query first starts and
-    keeps it in the checkpoint.
+    A micro-batch shuffles into ``partitions`` parts (default: the cluster's
+    default parallelism).
     """
-    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    provider = spark.conf.get(STATE_PROVIDER_CONF, default)
     stream = (spark.readStream.schema(TRIPS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    sums = f"{checkpoint_path}-sums"
+    arrived, sums = f"{checkpoint_path}-arrived", f"{checkpoint_path}-sums"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = pickup_hits(batch, polygons, cover, precision).groupBy(
+        new = first_arrivals(batch)
+        if batch_id:
+            seen = batch.sparkSession.read.schema("trip_id bigint, batch bigint").parquet(
+                arrived).where(F.col("batch") < batch_id).select(F.col("trip_id").alias("seen"))
+            new = new.join(seen, F.col("trip_id").eqNullSafe(F.col("seen")), "left_anti")
+        part = f"{arrived}/batch={batch_id}"
+        new.write.mode("overwrite").parquet(part)
+        new = batch.sparkSession.read.schema(new.schema).parquet(part)
+        counts = pickup_hits(new, polygons, cover, precision).groupBy(
             "neighborhood", "pickup_date").agg(F.count(F.lit(1)).alias("pickups"))
         if batch_id:
             before = batch.sparkSession.read.schema(counts.schema).parquet(f"{sums}/{batch_id - 1}")
@@ -100,20 +71,17 @@ def start_pickup_counts(spark: SparkSession, source_dir: str, polygons: DataFram
         batch.sparkSession.read.schema(counts.schema).parquet(f"{sums}/{batch_id}").write.mode(
             "overwrite").parquet(result_path)
 
-    writer = (first_arrivals(stream).writeStream.outputMode("append")
+    writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    parts = state_partitions or spark.sparkContext.defaultParallelism
+    parts = partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    if rocksdb_state and provider == default:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     try:
         return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-        spark.conf.set(STATE_PROVIDER_CONF, provider)
 
 
 def run_pickup_counts(spark: SparkSession, source_dir: str, neighborhoods: DataFrame,
