@@ -1,7 +1,9 @@
 """Passages that repeat across documents, exactly or with small changes.
 
-Documents share seeds: sampled runs of six words. Every seed is joined to its
-first occurrence only, so a passage in many documents costs one row for each. Seeds
+Documents share seeds: sampled runs of six words, and all runs as long as the
+shortest passage. Every seed is joined to its first occurrence only, so a passage in
+many documents costs one row for each. A long seed is a passage by itself, also
+where a text repeats one line or joins lines of several earlier ones. Short seeds
 in the same order in two documents are chained, with gap costs, through a
 Fenwick tree, and aligned chains of enough words are repeated passages.
 """
@@ -10,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.decontamination import best_match
 from keyloom.llm.tables import corpus_table, stored
-from keyloom.llm.words import shingle_hashes, slices, text_buffer, word_hashes, word_spans
+from keyloom.llm.words import mix, shingle_hashes, slices, text_buffer, word_hashes, word_spans
 from keyloom.session import broadcast_if_small
 
 _SEED = 6
@@ -24,6 +26,8 @@ _GAP_COST = 0.05
 _MAX_GAP = 40
 _MARGIN = 40
 _BROADCAST_ROWS = 500_000
+_PART_BYTES = 8 << 20
+_PACKED = "part int, n int, rows binary"
 
 
 def _sliding(pick, values: np.ndarray) -> np.ndarray:
@@ -34,26 +38,108 @@ def _sliding(pick, values: np.ndarray) -> np.ndarray:
     return pick(eight[:-4], four[8:])
 
 
-def seeds(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, seed, place)``: the smallest hash in every window of 12 six-word runs.
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Compress integer columns of equal length; sorted ones take little room."""
+    planes = [np.diff(c, prepend=c.dtype.type(0)).view(np.uint8).reshape(-1, c.itemsize).T.tobytes()
+              for c in columns]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int, types: list[type]) -> list[np.ndarray]:
+    """The columns that ``pack`` got, of ``n`` rows each."""
+    sizes = [np.dtype(t).itemsize for t in types]
+    raw = np.frombuffer(pa.decompress(data, n * sum(sizes), codec="zstd"), np.uint8)
+    ends = np.cumsum(sizes) * n
+    return [np.cumsum(np.ascontiguousarray(raw[end - size * n:end].reshape(size, n).T).view(t).ravel(),
+                      dtype=t)
+            for end, size, t in zip(ends, sizes, types, strict=True)]
+
+
+def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One packed row ``(part, n, rows)`` for each part that has rows."""
+    order = np.argsort(part, kind="stable")
+    names, begins = np.unique(part[order], return_index=True)
+    ends = np.append(begins, len(part))[1:]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names.astype(np.int32)), pa.array((ends - begins).astype(np.int32)),
+         pa.array([pack([c[order[i:j]] for c in columns]) for i, j in zip(begins, ends, strict=True)],
+                  pa.binary())], ["part", "n", "rows"])
+
+
+def _gathered(table: pa.Table, types: list[type]) -> list[np.ndarray]:
+    """All rows of one part."""
+    blocks = [unpack(data.as_buffer(), n.as_py(), types)
+              for n, data in zip(table.column("n"), table.column("rows"), strict=True)]
+    return [np.concatenate(c) for c in zip(*blocks, strict=True)]
+
+
+def seed_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds and their places in ``words``: the smallest hash in every window of 12 six-word runs.
 
     Texts that share 17 words in a row share a seed.
     """
+    runs, at = shingle_hashes(words, first, _SEED)
+    edge = np.full(_WINDOW - 1, 2**64 - 1, np.uint64)
+    padded = np.concatenate([edge, runs, edge])
+    chosen = np.flatnonzero(_sliding(np.maximum, _sliding(np.minimum, padded)) == runs)
+    text = np.searchsorted(at, chosen, side="right") - 1
+    return runs[chosen], first[text] + chosen - at[text]
+
+
+def exact_places(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every run of ``width`` words inside one text."""
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
+    places = np.flatnonzero(left >= width)
+    if len(places) == 0:
+        return np.zeros(0, np.uint64), places
+    return shingle_hashes(words, np.array([0, len(words)]), width)[0][places], places
+
+
+def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: int) -> DataFrame:
+    """Packed seeds ``(key, id, place)``; parts from ``parts`` on hold those of ``min_words`` words."""
     def run(batches):
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, 1 << 22):
             raw, offsets = text_buffer(batch.column(1))
             starts, ends, first = word_spans(raw, offsets)
-            runs, at = shingle_hashes(word_hashes(raw, starts, ends), first, _SEED)
-            padded = np.concatenate([np.full(_WINDOW - 1, 2**64 - 1, np.uint64), runs,
-                                     np.full(_WINDOW - 1, 2**64 - 1, np.uint64)])
-            chosen = np.flatnonzero(_sliding(np.maximum, _sliding(np.minimum, padded)) == runs)
-            text = np.searchsorted(at, chosen, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), pa.array(runs[chosen].view(np.int64)),
-                 pa.array((chosen - at[text]).astype(np.int32))], ["id", "seed", "place"])
+            words, ids = word_hashes(raw, starts, ends), batch.column(0).to_numpy()
+            text = np.repeat(np.arange(len(ids)), np.diff(first))
+            for exact, (keys, places) in enumerate(
+                    [seed_places(words, first), exact_places(words, first, min_words)]):
+                own = text[places]
+                part = (keys >> np.uint64(40)) % np.uint64(parts) + np.uint64(exact * parts)
+                # the low 40 bits: a false match is rare, and its words are compared later
+                yield _dealt(part, [(keys & np.uint64(2**32 - 1)).astype(np.uint32),
+                                    (keys >> np.uint64(32)).astype(np.uint8),
+                                    ids[own], (places - first[own]).astype(np.int32)])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).where(
-        "id IS NOT NULL").mapInArrow(run, "id long, seed long, place int")
+        "id IS NOT NULL").mapInArrow(run, _PACKED)
+
+
+def _matches(seeds: DataFrame, parts: int) -> DataFrame:
+    """Packed ``(id, source, place, source_place, exact)``: each seed with its first occurrence.
+
+    The first occurrence is that in the smallest id; its own document has no row.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        exact = table.column("part")[0].as_py() >= parts
+        low, high, ids, places = _gathered(table, [np.uint32, np.uint8, np.int64, np.int32])
+        keys = low | high.astype(np.uint64) << np.uint64(32)
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
+        order = order[np.append(same, False) | np.insert(same, 0, False)]
+        order = order[np.lexsort((places[order], ids[order], keys[order]))]
+        keys, ids, places = keys[order], ids[order], places[order]
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        source = np.repeat(begins, np.diff(np.append(begins, len(keys))))
+        own = np.flatnonzero(ids != ids[source])
+        own = own[np.lexsort((places[own], ids[source[own]], ids[own]))]
+        source = source[own]
+        part = mix(ids[own].view(np.uint64)) % np.uint64(parts)
+        return pa.Table.from_batches([_dealt(part, [
+            ids[own], ids[source], places[own], places[source], np.full(len(own), exact, np.uint8)])])
+
+    return seeds.groupBy("part").applyInArrow(run, _PACKED)
 
 
 def chain_scores(xs: list[int], ys: list[int]) -> tuple[list[float], list[int]]:
@@ -104,28 +190,49 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def _chained(matches: DataFrame, min_words: int) -> DataFrame:
-    """Candidate passages from the anchors of each pair of documents."""
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for i in range(batch.num_rows):
-                anchors = np.array([(a["place"], a["source_place"])
-                                    for a in batch.column(2)[i].as_py()], np.int64)
-                for x0, x1, y0, y1 in chains(anchors[:, 0], anchors[:, 1]):
-                    # a passage reaches up to a window beyond its outer seeds
-                    if min(x1 - x0, y1 - y0) + _SEED + 2 * _WINDOW >= min_words:
-                        rows.append((i, x0, x1 + _SEED, y0, y1 + _SEED))
-            own = np.array(rows, np.int64).reshape(-1, 5)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(own[:, 0])), batch.column(1).take(pa.array(own[:, 0])),
-                 *[pa.array(own[:, k].astype(np.int32)) for k in range(1, 5)]],
-                ["id", "source", "begin", "end", "source_begin", "source_end"])
+def exact_stretches(x: np.ndarray, y: np.ndarray, width: int) -> list[tuple[int, int, int, int]]:
+    """Stretches ``(x begin, x end, y begin, y end)`` that cover all equal runs of ``width`` words.
 
-    anchors = matches.groupBy("id", "source").agg(
-        F.collect_list(F.struct("place", "source_place")).alias("anchors")).where("size(anchors) > 1")
-    return anchors.mapInArrow(run, "id long, source long, begin int, end int, source_begin int, "
-                                   "source_end int")
+    ``x`` rises. Where a text repeats itself, its runs all lie at one place
+    of the other text; then only as many are kept as cover the words.
+    """
+    breaks = np.flatnonzero((np.diff(x) != 1) | (np.diff(y) != 1))
+    begins, lasts = np.append(0, breaks + 1), np.append(breaks, len(x) - 1)
+    out: list[tuple[int, int, int, int]] = []
+    for a, b, c, d in zip(x[begins].tolist(), x[lasts].tolist(), y[begins].tolist(), y[lasts].tolist(),
+                          strict=True):
+        if len(out) > 1 and a <= out[-2][1]:
+            out.pop()
+        out.append((a, b + width, c, d + width))
+    return out
+
+
+def _chained(matches: DataFrame, min_words: int) -> DataFrame:
+    """Candidate passages from the seeds that each pair of documents shares."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, sources, x, y, exact = _gathered(table, [np.int64, np.int64, np.int32, np.int32, np.uint8])
+        order = np.lexsort((y, x, exact, sources, ids))
+        ids, sources, x, y, exact = (c[order] for c in (ids, sources, x, y, exact))
+        turns = np.flatnonzero((np.diff(ids) != 0) | (np.diff(sources) != 0)) + 1
+        rows = []
+        for i, j in zip(np.append(0, turns).tolist(), np.append(turns, len(ids)).tolist(), strict=True):
+            k = i + int(np.searchsorted(exact[i:j], 1))
+            found = exact_stretches(x[k:j], y[k:j], min_words) if k < j else []
+            rows += [(i, *stretch) for stretch in found]
+            begins = np.array([f[0] for f in found])
+            for x0, x1, y0, y1 in chains(x[i:k], y[i:k]) if k > i + 1 else []:
+                at = int(np.searchsorted(begins, x0, side="right")) - 1
+                inside = at >= 0 and x1 + _SEED <= found[at][1]
+                # a passage reaches up to a window beyond its outer seeds
+                if not inside and min(x1 - x0, y1 - y0) + _SEED + 2 * _WINDOW >= min_words:
+                    rows.append((i, x0, x1 + _SEED, y0, y1 + _SEED))
+        own = np.array(rows, np.int64).reshape(-1, 5)
+        return pa.table([pa.array(ids[own[:, 0]]), pa.array(sources[own[:, 0]]),
+                         *[pa.array(own[:, k].astype(np.int32)) for k in range(1, 5)]],
+                        ["id", "source", "begin", "end", "source_begin", "source_end"])
+
+    return matches.groupBy("part").applyInArrow(
+        run, "id long, source long, begin int, end int, source_begin int, source_end int")
 
 
 def _word_slices(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -163,6 +270,8 @@ def align(x: np.ndarray, x0: int, x1: int, y: np.ndarray, y0: int, y1: int
     before = _reach(x[:x0][::-1], y[:y0][::-1])
     after = _reach(x[x1:], y[y1:])
     x0, y0, x1, y1 = x0 - before, y0 - before, x1 + after, y1 + after
+    if np.array_equal(x[x0:x1], y[y0:y1]):
+        return x0, x1, y0, y1, 0
     places: dict[int, int] = {}
     for i, word in enumerate(y[y0:y1].tolist()):
         places[word] = places.get(word, 0) | 1 << i
@@ -181,13 +290,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     empty texts have no passages; rows without an id are left out, and rows
     that repeat an id are one document.
     """
-    found = stored(seeds(docs, id_col, text_col), "passage-seeds")
-    shared = (found.groupBy("seed").agg(
-        F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-        .where("first.id != last")
-        .select("seed", F.col("first.id").alias("source"), F.col("first.place").alias("source_place")))
-    matches = found.join(shared, "seed").where("id != source").select(
-        "id", "source", "place", "source_place")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = 16 + size // _PART_BYTES
+    matches = _matches(_seeds(docs, id_col, text_col, min_words, parts), parts)
     candidates = stored(_chained(matches, min_words), "passage-chains")
     own = _word_slices(docs, candidates.select("id", "begin", "end"), id_col, text_col)
     source = _word_slices(docs, candidates.select(
@@ -216,9 +321,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                  *[pa.array(out[:, k].astype(np.int32)) for k in range(1, 6)]],
                 ["id", "source", "begin", "end", "source_begin", "source_end", "edits"])
 
-    return both.select("id", "source", "begin", "end", "source_begin", "source_end", "words",
-                       "source_words").mapInArrow(
+    passages = both.select("id", "source", "begin", "end", "source_begin", "source_end", "words",
+                           "source_words").mapInArrow(
         run, "id long, source long, begin int, end int, source_begin int, source_end int, edits int")
+    before = Window.partitionBy("id", "source").orderBy(
+        "begin", F.desc("end"), "edits", "source_begin").rowsBetween(Window.unboundedPreceding, -1)
+    return (passages.withColumn("_reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+            .where("end > _reached").drop("_reached"))
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,6 +67,22 @@ def test_passages_are_cut(spark):
     assert left == words[:begin] + words[end:] and (12 not in got or got[12].n_chars == len(got[12].text))
 
 
+def test_exact_passages_of_repeated_or_scattered_lines(spark):
+    rnd = random.Random(8)
+    lines = [[f"v{rnd.randrange(10**6)}" for _ in range(10)] for _ in range(8)]  # made-up lines
+    joined = sum(lines[:6], [])
+    texts = [*lines[:6], joined, ["x", *joined, "y"], lines[6] * 30, ["z", *lines[6] * 20],
+             ["the"] * 400, ["a", *["the"] * 120, "b"], joined[:50], joined[:49]]
+    docs = spark.createDataFrame([(i, " ".join(t), "", "", 0, "") for i, t in enumerate(texts)], SCHEMA)
+    covered = {}
+    for r in repeated_passages(docs).collect():
+        assert r.source < r.id and r.edits == 0
+        assert texts[r.id][r.begin:r.end] == texts[r.source][r.source_begin:r.source_end]
+        covered.setdefault(r.id, set()).update(range(r.begin, r.end))
+    assert covered == {7: set(range(1, 61)), 9: set(range(1, 201)), 11: set(range(1, 121)),
+                       12: set(range(50))}
+
+
 def test_chain_scores_equal_the_quadratic_search():
     rnd = np.random.default_rng(1)
     for _ in range(30):
