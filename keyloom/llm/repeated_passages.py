@@ -1,7 +1,7 @@
 """Passages that repeat across documents, exactly or with small changes.
 
-Documents share seeds: sampled runs of six words, and all runs as long as the
-shortest passage. Every seed is joined to its first occurrence only, so a passage in
+Documents share seeds: at every word one of eight words, one that skips a word, and
+one as long as the shortest passage. Every seed is joined to its first occurrence only, so a passage in
 many documents costs one row for each. A long seed is a passage by itself, also
 where a text repeats one line or joins lines of several earlier ones. Short seeds
 in the same order in two documents are chained, with gap costs, through a
@@ -15,29 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.decontamination import best_match
 from keyloom.llm.tables import corpus_table, stored
 from keyloom.llm.words import mix, shingle_hashes, slices, text_buffer, word_hashes, word_spans
 from keyloom.session import broadcast_if_small
 
-_SEED = 6
-_WINDOW = 12
+_SEED = 8
 _GAP_COST = 0.05
 _MAX_GAP = 40
-_MARGIN = 40
+_MARGIN = 48
 _BROADCAST_ROWS = 500_000
 _PART_BYTES = 8 << 20
 _PACKED = "part int, n int, rows binary"
 
 
-def _sliding(pick, values: np.ndarray) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every 12 neighbours."""
-    two = pick(values[:-1], values[1:])
-    four = pick(two[:-2], two[2:])
-    eight = pick(four[:-4], four[4:])
-    return pick(eight[:-4], four[8:])
-
-
 def pack(columns: list[np.ndarray]) -> bytes:
     """Compress integer columns of equal length; sorted ones take little room."""
     planes = [np.diff(c, prepend=c.dtype.type(0)).view(np.uint8).reshape(-1, c.itemsize).T.tobytes()
@@ -73,19 +63,6 @@ def _gathered(table: pa.Table, types: list[type]) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*blocks, strict=True)]
 
 
-def seed_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds and their places in ``words``: the smallest hash in every window of 12 six-word runs.
-
-    Texts that share 17 words in a row share a seed.
-    """
-    runs, at = shingle_hashes(words, first, _SEED)
-    edge = np.full(_WINDOW - 1, 2**64 - 1, np.uint64)
-    padded = np.concatenate([edge, runs, edge])
-    chosen = np.flatnonzero(_sliding(np.maximum, _sliding(np.minimum, padded)) == runs)
-    text = np.searchsorted(at, chosen, side="right") - 1
-    return runs[chosen], first[text] + chosen - at[text]
-
-
 def exact_places(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and place of every run of ``width`` words inside one text."""
     left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
@@ -95,6 +72,24 @@ def exact_places(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.n
     return shingle_hashes(words, np.array([0, len(words)]), width)[0][places], places
 
 
+def seed_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of two seeds at every word: eight words in a row, and nine without the fifth.
+
+    Both kinds share one hash, so texts that differ by a changed, an added or a
+    missing word between two runs of four equal words still share a seed.
+    """
+    fours, at = exact_places(words, first, _SEED // 2)
+    nth = np.full(len(words), -1)
+    nth[at] = np.arange(len(at))
+    text_end = np.repeat(first[1:], np.diff(first))
+    keys, places = [], []
+    for skipped in (0, 1):
+        own = np.flatnonzero(np.arange(len(words)) + _SEED + skipped <= text_end)
+        keys.append(mix(fours[nth[own]] * np.uint64(3) + fours[nth[own + _SEED // 2 + skipped]]))
+        places.append(own)
+    return np.concatenate(keys), np.concatenate(places)
+
+
 def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: int) -> DataFrame:
     """Packed seeds ``(key, id, place)``; parts from ``parts`` on hold those of ``min_words`` words."""
     def run(batches):
@@ -105,12 +100,14 @@ def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: i
             text = np.repeat(np.arange(len(ids)), np.diff(first))
             for exact, (keys, places) in enumerate(
                     [seed_places(words, first), exact_places(words, first, min_words)]):
+                order = np.argsort(places, kind="stable")
+                keys, places = keys[order], places[order]
                 own = text[places]
                 part = (keys >> np.uint64(40)) % np.uint64(parts) + np.uint64(exact * parts)
-                # the low 40 bits: a false match is rare, and its words are compared later
+                # 40 or 32 bits are kept: false matches are rare, and their words are compared later
+                high = (keys >> np.uint64(32)).astype(np.uint8) * np.uint8(exact)
                 yield _dealt(part, [(keys & np.uint64(2**32 - 1)).astype(np.uint32),
-                                    (keys >> np.uint64(32)).astype(np.uint8),
-                                    ids[own], (places - first[own]).astype(np.int32)])
+                                    high, ids[own], (places - first[own]).astype(np.int32)])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).where(
         "id IS NOT NULL").mapInArrow(run, _PACKED)
@@ -207,6 +204,17 @@ def exact_stretches(x: np.ndarray, y: np.ndarray, width: int) -> list[tuple[int,
     return out
 
 
+def _thinned(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors without most of those inside an unbroken run, whose ends say the same."""
+    order = np.lexsort((x, x - y))
+    x, y = x[order], y[order]
+    new = np.append(True, (np.diff(x) != 0) | (np.diff(y) != 0))
+    x, y = x[new], y[new]
+    breaks = (np.diff(x) != 1) | (np.diff(y) != 1)
+    keep = np.append(True, breaks) | np.append(breaks, True) | (x % _SEED == 0)
+    return x[keep], y[keep]
+
+
 def _chained(matches: DataFrame, min_words: int) -> DataFrame:
     """Candidate passages from the seeds that each pair of documents shares."""
     def run(table: pa.Table) -> pa.Table:
@@ -220,11 +228,10 @@ def _chained(matches: DataFrame, min_words: int) -> DataFrame:
             found = exact_stretches(x[k:j], y[k:j], min_words) if k < j else []
             rows += [(i, *stretch) for stretch in found]
             begins = np.array([f[0] for f in found])
-            for x0, x1, y0, y1 in chains(x[i:k], y[i:k]) if k > i + 1 else []:
+            for x0, x1, y0, y1 in chains(*_thinned(x[i:k], y[i:k])) if k > i else []:
                 at = int(np.searchsorted(begins, x0, side="right")) - 1
                 inside = at >= 0 and x1 + _SEED <= found[at][1]
-                # a passage reaches up to a window beyond its outer seeds
-                if not inside and min(x1 - x0, y1 - y0) + _SEED + 2 * _WINDOW >= min_words:
+                if not inside and min(x1 - x0, y1 - y0) + _SEED + 2 * _MARGIN >= min_words:
                     rows.append((i, x0, x1 + _SEED, y0, y1 + _SEED))
         own = np.array(rows, np.int64).reshape(-1, 5)
         return pa.table([pa.array(ids[own[:, 0]]), pa.array(sources[own[:, 0]]),
@@ -239,44 +246,118 @@ def _word_slices(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str)
     """Word hashes of each span ``(id, begin, end)``, with a margin on both sides."""
     def run(batches):
         for batch in slices(batches, "_text"):
-            raw, offsets = text_buffer(batch.column(3))
+            raw, offsets = text_buffer(batch.column(2))
             starts, ends, first = word_spans(raw, offsets)
             words = word_hashes(raw, starts, ends).view(np.int64)
-            begin, end = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            own = [words[max(first[i], first[i] + begin[i] - _MARGIN):
-                         min(first[i + 1], first[i] + end[i] + _MARGIN)] for i in range(len(begin))]
+            text = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy())
+            spans = batch.column(1).flatten()
+            begin, end = (spans.field(k).to_numpy() for k in (0, 1))
+            lows = np.maximum(first[text], first[text] + begin - _MARGIN).tolist()
+            highs = np.minimum(first[text + 1], first[text] + end + _MARGIN).tolist()
+            own = [words[i:j] for i, j in zip(lows, highs, strict=True)]
             at = np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(own)))],
+                [batch.column(0).take(pa.array(text)), spans.field(0), spans.field(1),
+                 pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(own)))],
                 ["id", "begin", "end", "words"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("_text"))
-    return (texts.join(broadcast_if_small(spans.distinct(), _BROADCAST_ROWS), "id")
-            .select("id", "begin", "end", "_text")
+    spans = spans.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    return (texts.join(broadcast_if_small(spans, _BROADCAST_ROWS), "id")
+            .select("id", "spans", "_text")
             .mapInArrow(run, "id long, begin int, end int, words array<long>")
             .dropDuplicates(["id", "begin", "end"]))
 
 
-def _reach(x: np.ndarray, y: np.ndarray) -> int:
-    """How far two word runs stay alike: a word that differs undoes three equal ones."""
-    n = min(len(x), len(y))
-    gain = np.concatenate([[0], np.cumsum(np.where(x[:n] == y[:n], 1, -3))])
-    return int(gain.argmax())
+def reach(x: np.ndarray, y: np.ndarray, cost: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far the words of each row of ``x`` and ``y`` stay alike from the start on.
+
+    Takes the two prefixes whose alignment scores best: 1 for an equal word,
+    ``-cost`` for one that is changed, added or missing. All rows are aligned at
+    once, one antidiagonal after the other.
+    """
+    n, width = x.shape
+    at = np.arange(width + 1)
+    low = np.int16(-10_000)
+    before, last = np.full((n, width + 1), low), np.full((n, width + 1), low)
+    last[:, 0] = 0
+    best, best_x, best_y = (np.zeros(n, np.int16) for _ in range(3))
+    for total in range(1, 2 * width + 1):
+        now = last - np.int16(cost)
+        now[:, 1:] = np.maximum(now[:, 1:], last[:, :-1] - np.int16(cost))
+        i = at[max(1, total - width):min(width, total - 1) + 1]
+        if len(i):
+            equal = x[:, i - 1] == y[:, total - i - 1]
+            now[:, i] = np.maximum(now[:, i], before[:, i - 1] + np.where(equal, 1, -cost).astype(np.int16))
+        now[:, (at > total) | (total - at > width)] = low
+        top = now.argmax(axis=1)
+        score = now[np.arange(n), top]
+        better = score > best
+        best[better], best_x[better], best_y[better] = score[better], top[better], total - top[better]
+        before, last = last, now
+    return best_x.astype(np.int64), best_y.astype(np.int64)
+
+
+def _edges(words: list[np.ndarray], fill: int) -> np.ndarray:
+    """Runs of at most a margin's words as rows of one array."""
+    out = np.full((len(words), _MARGIN), fill, np.int64)
+    for row, own in zip(out, words, strict=True):
+        row[:len(own)] = own
+    return out
 
 
-def align(x: np.ndarray, x0: int, x1: int, y: np.ndarray, y0: int, y1: int
-          ) -> tuple[int, int, int, int, int]:
-    """Grow a chain at both ends while the words stay alike, and count the edits inside."""
-    before = _reach(x[:x0][::-1], y[:y0][::-1])
-    after = _reach(x[x1:], y[y1:])
-    x0, y0, x1, y1 = x0 - before, y0 - before, x1 + after, y1 + after
-    if np.array_equal(x[x0:x1], y[y0:y1]):
-        return x0, x1, y0, y1, 0
+def edits_between(x: np.ndarray, y: np.ndarray) -> int:
+    """Edit distance in words, by Myers' bit vectors."""
+    if np.array_equal(x, y):
+        return 0
     places: dict[int, int] = {}
-    for i, word in enumerate(y[y0:y1].tolist()):
+    for i, word in enumerate(y.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    distance, _ = best_match(places, y1 - y0, x[x0:x1].tolist())
-    return x0, x1, y0, y1, distance
+    full, last = (1 << len(y)) - 1, 1 << len(y) - 1
+    up, down, distance = full, 0, len(y)
+    for word in x.tolist():
+        equal = places.get(word, 0)
+        level = (((equal & up) + up) ^ up) | equal | down
+        more, less = down | ~(level | up) & full, up & level
+        distance += bool(more & last) - bool(less & last)
+        more, less = more << 1 | 1, less << 1
+        up, down = (less | ~(level | more)) & full, more & level & full
+    return distance
+
+
+def grown(xs: list[np.ndarray], ys: list[np.ndarray], spans: np.ndarray, min_words: int,
+          edit_percent: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Chains grown at both ends: ``(row, x begin, x end, y begin, y end, edits)`` of the passages.
+
+    Where growth ends too early or takes in too many edits, it is tried again with
+    cheaper and then with dearer edits.
+    """
+    # a passage has at least so many equal words
+    equal = min_words * (100 - edit_percent) / 100
+    out, left = [], np.array([r for r, (x, y) in enumerate(zip(xs, ys, strict=True))
+                              if len(x) >= equal and np.isin(x, y).sum() >= equal], np.int64)
+    for cost in (2, 1, max(2, -(-100 // max(1, edit_percent)) - 1)):
+        if len(left) == 0:
+            break
+        x0, x1, y0, y1 = spans[left].T
+        before = reach(_edges([xs[r][:a][::-1][:_MARGIN] for r, a in zip(left, x0, strict=True)], 1),
+                       _edges([ys[r][:a][::-1][:_MARGIN] for r, a in zip(left, y0, strict=True)], 2), cost)
+        after = reach(_edges([xs[r][a:a + _MARGIN] for r, a in zip(left, x1, strict=True)], 1),
+                      _edges([ys[r][a:a + _MARGIN] for r, a in zip(left, y1, strict=True)], 2), cost)
+        ends = np.stack([x0 - before[0], x1 + after[0], y0 - before[1], y1 + after[1]], 1)
+        again = []
+        for r, (a, b, c, d) in zip(left.tolist(), ends.tolist(), strict=True):
+            # the lengths' difference is a lower bound
+            most = edit_percent * (b - a) // 100
+            edits = most + 1
+            if b - a >= min_words and abs(b - a - d + c) <= most:
+                edits = edits_between(xs[r][a:b], ys[r][c:d])
+            if edits <= most and b - a >= min_words:
+                out.append((r, a, b, c, d, edits))
+            else:
+                again.append(r)
+        left = np.array(again, np.int64)
+    return out
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -286,7 +367,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     One row per passage and source: ``id, begin, end`` (word numbers, end
     excluded), ``source, source_begin, source_end, edits``. A passage has at least
     ``min_words`` words, of which at most ``edit_percent`` hundredths differ.
-    Case is ignored. Repeats inside one document are not reported. Null and
+    Exact passages are all found; of those with about every fifth word edited,
+    some are missed. Case is ignored. Repeats inside one document are not reported. Null and
     empty texts have no passages; rows without an id are left out, and rows
     that repeat an id are one document.
     """
@@ -304,22 +386,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ["source", "source_begin", "source_end"])
 
     def run(batches):
-        for batch in batches:
-            rows = []
-            x_words, y_words = batch.column(6), batch.column(7)
-            place = np.stack([batch.column(k).to_numpy() for k in range(2, 6)], 1).tolist()
-            for i, (begin, end, source_begin, source_end) in enumerate(place):
-                x_at, y_at = max(0, begin - _MARGIN), max(0, source_begin - _MARGIN)
-                x0, x1, y0, y1, edits = align(
-                    x_words[i].values.to_numpy(), begin - x_at, end - x_at,
-                    y_words[i].values.to_numpy(), source_begin - y_at, source_end - y_at)
-                if x1 - x0 >= min_words and 100 * edits <= edit_percent * (x1 - x0):
-                    rows.append((i, x0 + x_at, x1 + x_at, y0 + y_at, y1 + y_at, edits))
-            out = np.array(rows, np.int64).reshape(-1, 6)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(out[:, 0])), batch.column(1).take(pa.array(out[:, 0])),
-                 *[pa.array(out[:, k].astype(np.int32)) for k in range(1, 6)]],
-                ["id", "source", "begin", "end", "source_begin", "source_end", "edits"])
+        for whole in batches:
+            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+                place = np.stack([batch.column(k).to_numpy() for k in range(2, 6)], 1).astype(np.int64)
+                # where the words of each side begin in their text
+                shift = np.maximum(0, place[:, [0, 0, 2, 2]] - _MARGIN)
+                xs, ys = ([w.values.to_numpy() for w in batch.column(k)] for k in (6, 7))
+                out = np.array(grown(xs, ys, place - shift, min_words, edit_percent),
+                               np.int64).reshape(-1, 6)
+                out[:, 1:5] += shift[out[:, 0]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(out[:, 0])), batch.column(1).take(pa.array(out[:, 0])),
+                     *[pa.array(out[:, k].astype(np.int32)) for k in range(1, 6)]],
+                    ["id", "source", "begin", "end", "source_begin", "source_end", "edits"])
 
     passages = both.select("id", "source", "begin", "end", "source_begin", "source_end", "words",
                            "source_words").mapInArrow(

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from keyloom.llm.repeated_passages import (
-    _GAP_COST, _SEED, chain_scores, chains, cut_repeated_passages, repeated_passages,
+    _GAP_COST, _SEED, chain_scores, chains, cut_repeated_passages, edits_between, repeated_passages,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string"
@@ -83,6 +83,38 @@ def test_exact_passages_of_repeated_or_scattered_lines(spark):
                        12: set(range(50))}
 
 
+def test_edited_passages_are_found(spark):
+    rnd = random.Random(9)
+    words = [f"u{i}" for i in range(50_000)]
+
+    def edited(passage, places, kinds):
+        out = []
+        for i, word in enumerate(passage):
+            kind = rnd.choice(kinds) if i in places else "keep"
+            out += {"keep": [word], "change": [rnd.choice(words)], "drop": [],
+                    "add": [word, rnd.choice(words)]}[kind]
+        return out
+
+    docs, kind_of = [], {}
+    for i in range(600):  # made-up passages of 60 words with made-up edits
+        passage = rnd.choices(words, k=60)
+        every = (5, 6, 8, 10)[i % 4]
+        regular = i // 4 % 2 == 0
+        places = set(range(every - 1, 60, every)) if regular else set(rnd.sample(range(60), 60 // every))
+        kinds = ["change"] if i // 8 % 2 == 0 else ["change", "drop", "add"]
+        copy = edited(passage, places, kinds)
+        # missing words can raise the share of edits above a fifth
+        if 5 * edits_between(np.array(copy), np.array(passage)) <= len(copy):
+            kind_of[1000 + i] = (every, regular, len(kinds))
+        docs += [(i, passage), (1000 + i, rnd.choices(words, k=30) + copy + rnd.choices(words, k=30))]
+    table = spark.createDataFrame([(i, " ".join(t), "", "", 0, "") for i, t in docs], SCHEMA)
+    found = {r.id for r in repeated_passages(table).collect() if r.source == r.id - 1000}
+    recall = {k: np.mean([i in found for i, own in kind_of.items() if own == k])
+              for k in set(kind_of.values())}
+    low = {k: share for k, share in recall.items() if share < (0.97 if k[0] > 5 else 0.55)}
+    assert not low
+
+
 def test_chain_scores_equal_the_quadratic_search():
     rnd = np.random.default_rng(1)
     for _ in range(30):
@@ -98,6 +130,18 @@ def test_chain_scores_equal_the_quadratic_search():
         assert all(a <= b and c <= d for a, b, c, d in chains(*np.array(anchors).T))
 
 
+def test_edit_distances_equal_the_full_table():
+    rnd = np.random.default_rng(2)
+    for _ in range(100):
+        x, y = (rnd.integers(0, 4, rnd.integers(1, 90)) for _ in range(2))
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            above, row = row, [i]
+            for j, b in enumerate(y, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + int(a != b)))
+        assert edits_between(x, y) == row[-1]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(none).count() == 0 and cut_repeated_passages(spark, none, "").count() == 0
