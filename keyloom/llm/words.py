@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_CHUNK = 1 << 20
+_CHUNK = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[str, np.ndarray] = {}
@@ -25,13 +25,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_POWERS.get("up", ())) < n:
-        m = max(n, _CHUNK * 2)
-        for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            p = np.full(m, base, np.uint64)
-            p[0] = 1
-            _POWERS[name] = np.cumprod(p, dtype=np.uint64)
-    return _POWERS["up"], _POWERS["down"]
+    """The first powers of the base and of its inverse, ``n`` or more.
+
+    Only a small table is kept: every function sent to a task carries a copy.
+    """
+    if "up" in _POWERS and n <= _CHUNK * 2:
+        return _POWERS["up"], _POWERS["down"]
+    found = {}
+    for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
+        p = np.full(max(n, _CHUNK * 2), base, np.uint64)
+        p[0] = 1
+        found[name] = np.cumprod(p, dtype=np.uint64)
+    if n <= _CHUNK * 2:
+        _POWERS.update(found)
+    return found["up"], found["down"]
 
 
 def text_buffer(column) -> tuple[np.ndarray, np.ndarray]:
