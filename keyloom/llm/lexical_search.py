@@ -280,9 +280,9 @@ def search(docs: DataFrame, index: DataFrame, items: DataFrame, k: int = 10,
             _holders(queries), "place long, n long").groupBy("place").sum("n").collect())))
         blocks_read = index.select("ids", "lengths", "contents", "bits")
         highest = Window.partitionBy("item").orderBy(F.desc("bound"), "doc_id")
-        first = blocks_read.mapInArrow(
+        first = stored(blocks_read.mapInArrow(
             _best_bounds(queries, k), "item long, doc_id long, bound long").withColumn(
-            "n", F.row_number().over(highest)).where(F.col("n") <= k)
+            "n", F.row_number().over(highest)).where(F.col("n") <= k), "search-first-documents")
         least, least_id = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for r in _best_scores(docs, first, queries, k).where(F.col("rank") == k).collect():
             least[r.item], least_id[r.item] = r.score, r.doc_id
