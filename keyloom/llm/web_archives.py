@@ -26,6 +26,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}{_CRLF}"
 _FILE_BYTES = 32 << 20
 _BROADCAST_ROWS = 200_000
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _FIELDS = ("record_type", "record_id", "target_uri", "refers_to", "payload_digest")
 
@@ -76,11 +77,15 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
 
 
 class Damaged(Exception):
-    """A record or gzip member that fails a check."""
+    """A record or gzip member that fails a check, with the sound records found in it."""
+
+    def __init__(self, problem: str, records: list[dict] | tuple = ()):
+        super().__init__(problem)
+        self.records = records
 
 
 def _plain_record(data: bytes, at: int) -> tuple[int, dict]:
-    head_end = data.find(b"\r\n\r\n", at, at + (1 << 16))
+    head_end = data.find(b"\r\n\r\n", at)
     if not data.startswith(b"WARC/1.", at) or head_end < 0:
         raise Damaged("no record header")
     lines = data[at:head_end].decode("utf-8", "replace").split(_CRLF)[1:]
@@ -110,30 +115,46 @@ def _plain_record(data: bytes, at: int) -> tuple[int, dict]:
         "refers_to": head.get("warc-refers-to", "").strip("<>") or None, "payload": payload}
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
-    unzip, parts, fed = zlib.decompressobj(31), [], at
+def _inflated(data: bytes, at: int, step: int = 1 << 16) -> tuple[int, bytes, str | None]:
+    """End and contents of the gzip member at ``at``; of a damaged one, what comes before the damage."""
+    unzip, parts, fed, problem = zlib.decompressobj(31), [], at, None
     try:
         while not unzip.eof and fed < len(data):
-            parts.append(unzip.decompress(data[fed:fed + 65536]))
-            fed += 65536
+            parts.append(unzip.decompress(data[fed:fed + step]))
+            fed += step
     except zlib.error as error:
-        raise Damaged(f"gzip member: {error}") from error
-    if not unzip.eof:
-        raise Damaged("gzip member is cut off")
-    plain, records, inner = b"".join(parts), [], 0
+        if step > 256:  # a failed step gives nothing, so take short ones up to the damage
+            return _inflated(data, at, 256)
+        problem = f"gzip member: {error}"
+    if problem is None and not unzip.eof:
+        problem = "gzip member is cut off"
+    return min(fed, len(data)) - len(unzip.unused_data), b"".join(parts), problem
+
+
+def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
+    end, plain, problem = _inflated(data, at)
+    records, inner = [], 0
     while inner < len(plain):
-        inner, record = _plain_record(plain, inner)
-        records.append(record)
-    return min(fed, len(data)) - len(unzip.unused_data), records
+        try:
+            inner, record = _plain_record(plain, inner)
+            records.append(record)
+        except Damaged as error:
+            problem = problem or f"in a gzip member: {error}"
+            following = _VERSION_LINE.search(plain, inner + 1)
+            inner = following.start() if following else len(plain)
+    if problem:
+        raise Damaged(problem, records)
+    return end, records
 
 
 def salvage(data: bytes):
     """Yield ``(offset, length, record, problem)`` over an archive, in order.
 
     ``record`` is None for a gap; ``problem`` then names the first check that
-    failed there. Records and gaps together cover every byte.
+    failed there. Records and gaps together cover every byte. Sound records of a
+    damaged gzip member follow its gap, with the place that the member has in it.
     """
-    at, gap, problem = 0, None, None
+    at, gap, problem, rescued = 0, None, None, []
     while at < len(data):
         try:
             if data.startswith(b"\x1f\x8b", at):
@@ -144,17 +165,20 @@ def salvage(data: bytes):
         except Damaged as error:
             if gap is None:
                 gap, problem = at, str(error)
+            rescued += [(at, record) for record in error.records]
             following = _RECORD_START.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at - gap, None, problem
-            gap = None
+            yield from ((start, at - start, record, None) for start, record in rescued)
+            gap, rescued = None, []
         for record in records:
             yield at, end - at, record, None
         at = end
     if gap is not None:
         yield gap, len(data) - gap, None, problem
+        yield from ((start, len(data) - start, record, None) for start, record in rescued)
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:

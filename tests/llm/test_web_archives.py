@@ -61,6 +61,28 @@ def test_damage_is_quarantined(spark, scratch_dir):
     assert list(salvage(b"")) == []
 
 
+def test_long_addresses_and_repeated_ids_come_back(spark, scratch_dir):
+    rows = [(1, "http://x/" + "a" * 70_000, "long address", ""), (2, "u", "twice", ""), (2, "u", "twice", "")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/pages.parquet")
+    assert sorted(r.page_id for r in archived_pages(spark, scratch_dir).collect()) == [1, 2, 2]
+
+
+def test_sound_records_of_a_damaged_member_come_back(spark, scratch_dir):
+    write_archives(spark.createDataFrame(made_up_pages()[:12], SCHEMA).coalesce(1), f"{scratch_dir}/w")
+    name = next(x for x in os.listdir(f"{scratch_dir}/w") if x.startswith("part-"))
+    with open(f"{scratch_dir}/w/{name}", "rb") as f:
+        plain = f.read()
+    records = [plain[at:at + n] for at, n, record, _ in salvage(plain) if record]
+    hurt = list(records)
+    hurt[4] = hurt[4][:-20] + b"#" * 20  # made-up damage to one record of the member
+    cut = gzip.compress(b"".join(records))[:-4000]
+    for member, least in ((gzip.compress(b"".join(hurt)), len(records) - 1), (cut, 1)):
+        data = member + gzip.compress(records[0])
+        found = list(salvage(data))
+        assert sum(x[2] is not None for x in found) >= least + 1
+        assert [x[:2] for x in found if x[2] is None] == [(0, len(member))]
+
+
 def test_no_pages(spark, scratch_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/pages.parquet")
     assert archived_pages(spark, scratch_dir).count() == 0
