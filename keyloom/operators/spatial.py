@@ -138,7 +138,10 @@ def zorder_cover(polygons: DataFrame, precision: int = 30,
 
     Candidate cells are those of the polygon's bounding box (including the
     neighbour column or row when the box starts exactly on a cell border);
-    each is classified exactly by :func:`geometry.box_relation`.
+    each is classified exactly by :func:`geometry.box_relation`. The grid spans
+    longitudes from -180 and latitudes from -90, up to but without 180 and 90; what
+    lies outside has no cell. ``clear`` cells lie in the polygon with a little room
+    around them, so no point in them needs a look at the outline, rounding included.
     """
     n = zorder_scale(precision)
     xmin, ymin, xmax, ymax = geo.bbox(F.col("rings"))
@@ -149,17 +152,20 @@ def zorder_cover(polygons: DataFrame, precision: int = 30,
     def sy(v):
         return (v + 90.0) / 180.0 * n
 
-    boxed = polygons.select(*keys, "rings",
-                            (F.ceil(sx(xmin)) - 1).alias("i0"), F.floor(sx(xmax)).alias("i1"),
-                            (F.ceil(sy(ymin)) - 1).alias("j0"), F.floor(sy(ymax)).alias("j1"))
+    boxed = polygons.select(
+        *keys, "rings", F.greatest(F.ceil(sx(xmin)) - 1, F.lit(0)).alias("i0"),
+        F.least(F.floor(sx(xmax)), F.lit(n - 1)).alias("i1"),
+        F.greatest(F.ceil(sy(ymin)) - 1, F.lit(0)).alias("j0"),
+        F.least(F.floor(sy(ymax)), F.lit(n - 1)).alias("j1")).where("i0 <= i1 AND j0 <= j1")
     cells = (boxed.withColumn("i", F.explode(F.sequence("i0", "i1")))
                   .withColumn("j", F.explode(F.sequence("j0", "j1"))))
-    w, h = 360.0 / n, 180.0 / n
+    w, h, margin = 360.0 / n, 180.0 / n, 1e-9
     x0, y0 = F.col("i") * w - 180.0, F.col("j") * h - 90.0
-    rel = geo.box_relation(F.col("rings"), x0, y0, (F.col("i") + 1) * w - 180.0,
-                           (F.col("j") + 1) * h - 90.0)
+    x1, y1 = (F.col("i") + 1) * w - 180.0, (F.col("j") + 1) * h - 90.0
+    rel = geo.box_relation(F.col("rings"), x0, y0, x1, y1)
+    wider = geo.box_relation(F.col("rings"), x0 - margin, y0 - margin, x1 + margin, y1 + margin)
     return (cells.select(*keys, zorder_index(F.col("i"), F.col("j"), precision).alias("cell"),
-                         rel.alias("relation"))
+                         rel.alias("relation"), (wider.eqNullSafe("inside")).alias("clear"))
                  .where(F.col("relation").isNotNull()))
 
 
@@ -167,8 +173,8 @@ def join_within_indexed(points: DataFrame, cover: DataFrame, polygons: DataFrame
                         precision: int = 30, keys: tuple[str, ...] = ("region_id", "part")
                         ) -> DataFrame:
     """Point and polygon pairs with the point strictly inside, through a stored
-    cell cover: each point joins its one cell's candidate list, and points in
-    the open square of an 'inside' cell skip the exact test."""
+    cell cover: each point joins its one cell's candidate list, and only points
+    near an outline need the exact test."""
     m = match_points(points, cell_candidates(cover, polygons, keys), precision)
     return (m.select(*[c for c in m.columns if c != "matches"], F.explode("matches").alias("_m"))
              .select("*", *[F.col(f"_m.{k}").alias(k) for k in keys]).drop("_m"))
@@ -184,32 +190,40 @@ def join_intersects_indexed(points: DataFrame, cover: DataFrame, polygons: DataF
              .drop("_m"))
 
 
-def cell_candidates(cover: DataFrame, polygons: DataFrame,
-                    keys: tuple[str, ...] = ("region_id", "part"), attrs: tuple[str, ...] = ()
-                    ) -> DataFrame:
-    """One row per covered cell with the array of its candidate polygons
-    ``(keys..., relation, rings, attrs...)``."""
-    cand = cover.join(polygons.select(*keys, "rings", *attrs), list(keys))
-    return cand.groupBy("cell").agg(
-        F.collect_list(F.struct(*keys, "relation", "rings", *attrs)).alias("cands"))
-
+#: Cells of points outside the grid, and of null points.
+_OUTSIDE, _NOWHERE = -1, -2
 
-def _bounded_cells(cells: DataFrame, max_points: int) -> DataFrame:
-    """Broadcast the cell table only when its stored points are provably few."""
-    n = cells.agg(F.sum(F.aggregate("cands", F.lit(0).cast("bigint"), lambda acc, c: acc + F.aggregate(
-        c["rings"], F.lit(0).cast("bigint"), lambda a, r: a + F.size(r))))).first()[0]
-    return F.broadcast(cells) if (n or 0) <= max_points else cells
 
+def cell_candidates(cover: DataFrame, polygons: DataFrame,
+                    keys: tuple[str, ...] = ("region_id", "part"), attrs: tuple[str, ...] = (),
+                    max_broadcast_points: int = 5_000_000) -> DataFrame:
+    """One row per covered cell with the array of its candidate polygons
+    ``(keys..., clear, rings, attrs...)``.
 
-def match_points(points: DataFrame, cells: DataFrame, precision: int, inclusive: bool = False,
-                 max_broadcast_points: int = 5_000_000) -> DataFrame:
+    Outlines are attached only where a cell needs them. A polygon that
+    reaches beyond the grid is also a candidate for all points out there. The table is
+    broadcast when its outlines have at most ``max_broadcast_points`` points.
+    """
+    xmin, ymin, xmax, ymax = geo.bbox(F.col("rings"))
+    beyond = polygons.where((xmin < -180) | (ymin < -90) | (xmax >= 180) | (ymax >= 90)).select(
+        *keys, F.lit(_OUTSIDE).cast("bigint").alias("cell"), F.lit(False).alias("clear"))
+    cells = cover.select(beyond.columns).unionByName(beyond)
+    sizes = polygons.select(*keys, F.size(F.flatten("rings")).alias("_n"))
+    points = cells.join(sizes, list(keys)).agg(F.sum(F.when(F.col("clear"), 1).otherwise(F.col("_n")))).first()[0]
+    table = cells.join(polygons.select(*keys, "rings", *attrs), list(keys)).groupBy("cell").agg(
+        F.collect_list(F.struct(
+            *keys, "clear", F.when(~F.col("clear"), F.col("rings")).alias("rings"), *attrs)).alias("cands"))
+    return F.broadcast(table) if (points or 0) <= max_broadcast_points else table
+
+
+def match_points(points: DataFrame, cells: DataFrame, precision: int, inclusive: bool = False
+                 ) -> DataFrame:
     """Add ``matches``: the candidate polygons of the point's cell that contain
     it (strictly, or also on the boundary when ``inclusive``), each with
     ``on_boundary``.
 
-    Every point joins exactly one cell row, so no point is repeated or
-    shuffled for the match itself; points in the open square of an 'inside'
-    cell skip the exact test.
+    Every point joins at most one row of ``cells`` (:func:`cell_candidates`), so no point
+    is repeated; in clear cells none takes the exact test.
     """
     n = zorder_scale(precision)
     px, py = F.col("point.x"), F.col("point.y")
@@ -218,28 +232,23 @@ def match_points(points: DataFrame, cells: DataFrame, precision: int, inclusive:
                            ((py + 90.0) / 180.0 * n).alias("_sy"))
     sx, sy = F.col("_sx"), F.col("_sy")
     # a non-null key keeps the join from pushing an inferred null check,
-    # with every expression above inlined, down to the scan; -1 is no cell
-    # coordinates outside the grid have no cell either: their index would wrap around
-    inside = (sx >= 0) & (sx < n) & (sy >= 0) & (sy < n)
-    cell = F.coalesce(F.when(inside, zorder_index(
-        F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"), precision)),
-        F.lit(-1).cast("bigint"))
-    pts = scaled.select("*", cell.alias("cell"),
-                        ((sx > F.floor(sx)) & (sy > F.floor(sy))).alias("_open")
-                        ).drop("_sx", "_sy")
-    joined = pts.join(_bounded_cells(cells, max_broadcast_points), "cell")
+    # with every expression above inlined, down to the scan
+    on_grid = (sx >= 0) & (sx < n) & (sy >= 0) & (sy < n)
+    cell = (F.when(on_grid, zorder_index(F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"), precision))
+             .when(sx.isNotNull() & sy.isNotNull(), F.lit(_OUTSIDE).cast("bigint"))
+             .otherwise(F.lit(_NOWHERE).cast("bigint")))
+    joined = scaled.select("*", cell.alias("cell")).drop("_sx", "_sy").join(cells, "cell")
 
     def tag(c):
-        fast = (c["relation"] == "inside") & F.col("_open")
-        on = F.when(fast, F.lit(False)).otherwise(geo.on_boundary(c["rings"], px, py))
+        on = F.when(c["clear"], F.lit(False)).otherwise(geo.on_boundary(c["rings"], px, py))
         odd = geo.crossings(c["rings"], px, py) % 2 == 1
-        hit = fast | (on if inclusive else F.lit(False)) | (~on & odd)
+        hit = c["clear"] | ((on | odd) if inclusive else (~on & odd))
         return F.struct(c.alias("c"), on.alias("on_boundary"), hit.alias("hit"))
 
     tagged = F.filter(F.transform("cands", tag), lambda t: t["hit"])
     return joined.withColumn("matches", F.transform(
-        tagged, lambda t: t["c"].dropFields("rings").withField("on_boundary", t["on_boundary"])))\
-        .drop("cands", "cell", "_open")
+        tagged, lambda t: t["c"].dropFields("rings", "clear").withField(
+            "on_boundary", t["on_boundary"]))).drop("cands", "cell")
 
 
 def join_within_grid(points: DataFrame, polygons: DataFrame, cell_size: float,
@@ -306,7 +315,8 @@ def grid_assignment(points: DataFrame, polygons: DataFrame, nx: int = 16, ny: in
                          F.col("point.x").alias("x1"), F.col("point.y").alias("y1"))
                  .unionByName(boxes.select("x0", "y0", "x1", "y1"))
                  .agg(F.min("x0"), F.min("y0"), F.max("x1"), F.max("y1")).first())
-    ex0, ey0, ex1, ey1 = (float(v) for v in ext)
+    # without any shape there is no extent, and nothing to place in it
+    ex0, ey0, ex1, ey1 = (float(v or 0) for v in ext)
     cx, cy = _cell_fn(ex0, ex1 - ex0, nx), _cell_fn(ey0, ey1 - ey0, ny)
     pts = points.select(F.lit("point").alias("kind"), F.col(point_id).alias("id"),
                         F.lit(None).cast("int").alias("part"),
@@ -581,7 +591,7 @@ def polygon_pairs(polygons: DataFrame, cells: int = 16) -> DataFrame:
     keys = ("region_id", "part")
     boxes = _boxes(polygons, keys)
     ext = boxes.agg(F.min("x0"), F.min("y0"), F.max("x1"), F.max("y1")).first()
-    ex0, ey0, ex1, ey1 = (float(v) for v in ext)
+    ex0, ey0, ex1, ey1 = (float(v or 0) for v in ext)
     g = _polygon_cells(boxes, keys, _cell_fn(ex0, ex1 - ex0, cells),
                        _cell_fn(ey0, ey1 - ey0, cells))
     a = g.select(F.col("region_id").alias("region_a"), F.col("part").alias("part_a"),

@@ -54,7 +54,8 @@ def neighborhood_polygon_properties(spark: SparkSession, base_dir: str) -> DataF
 
 def neighborhood_zorder_cover(spark: SparkSession, base_dir: str, precision: int = 30
                               ) -> DataFrame:
-    return sp.zorder_cover(_polygons(spark, base_dir), precision)
+    return sp.zorder_cover(_polygons(spark, base_dir), precision).select(
+        "region_id", "part", "cell", "relation")
 
 
 def stored_cover(spark: SparkSession, polygons: DataFrame, precision: int,
@@ -74,7 +75,7 @@ def stored_cover(spark: SparkSession, polygons: DataFrame, precision: int,
                           F.count(F.lit(1)).alias("n")).first()
     key = (f"p{precision}-{(digest['x'] or 0) & (2 ** 64 - 1):016x}"
            f"-{digest['s'] or 0:x}-{digest['n']}")
-    path = f"{shared_dir(spark)}/keyloom/cover-cache/{key}"
+    path = f"{shared_dir(spark)}/keyloom/cell-covers/{key}"
     try:
         spark.read.parquet(f"{path}/complete").count()
     except AnalysisException:

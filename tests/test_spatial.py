@@ -248,18 +248,33 @@ def test_pickup_counts_match_numpy(spark, sf01):
 
 
 def test_far_points_match_no_cell(spark):
-    from pyspark.sql import functions as F
-
-    from keyloom.operators.spatial import match_points, zorder_index
     square = [[(20.0, 40.0), (21.0, 40.0), (21.0, 41.0), (20.0, 41.0), (20.0, 40.0)]]
-    n = 1 << 15
-    cells = spark.createDataFrame([(int((x + 180) / 360 * n), int((y + 90) / 180 * n), 1, "inside", square)
-                                   for x, y in [(20.5, 40.5)]],
-                                  "i long, j long, region_id long, relation string, "
-                                  "rings array<array<struct<x double, y double>>>")
-    cells = cells.groupBy(zorder_index(F.col("i"), F.col("j"), 30).alias("cell")).agg(
-        F.collect_list(F.struct("region_id", "relation", "rings")).alias("cands"))
+    polys = polygons(spark, [(1, 0, square)])
+    cells = sp.cell_candidates(sp.zorder_cover(polys, 30), polys)
     points = spark.createDataFrame([(1, (20.5, 40.5)), (2, (380.5, 220.5)), (3, (380.5, 40.5)), (4, None)],
                                    "id long, point struct<x double, y double>")
-    found = match_points(points, cells, 30).where("size(matches) > 0").collect()
+    found = sp.match_points(points, cells, 30).where("size(matches) > 0").collect()
     assert [r.id for r in found] == [1]
+
+
+def test_polygons_beyond_the_grid_match_as_any_other(spark):
+    wide = [[(170.0, -10.0), (190.0, -10.0), (190.0, 10.0), (170.0, 10.0), (170.0, -10.0)]]
+    off = [[(200.0, 95.0), (210.0, 95.0), (210.0, 99.0), (200.0, 95.0)]]
+    polys = polygons(spark, [(1, 0, wide), (2, 0, off)])
+    points = spark.createDataFrame(
+        [(i, (float(x), float(y))) for i, (x, y) in enumerate(
+            [(175, 0), (185, 0), (-175, 0), (180, 0), (190, 0), (209, 96), (-160, 5), (179.999, 9.999)])] + [(9, None)],
+        "trip_id long, point struct<x double, y double>")
+    cover = sp.zorder_cover(polys, 20)
+    assert {r.region_id for r in cover.collect()} == {1}
+    indexed, plain = (sorted((r.trip_id, r.region_id) for r in df.collect()) for df in (
+        sp.join_within_indexed(points, cover, polys, 20), sp.join_within_grid(points, polys, 7.0)))
+    assert indexed == plain == [(0, 1), (1, 1), (3, 1), (5, 2), (7, 1)]
+
+
+def test_no_shapes_give_no_cells_and_no_pairs(spark):
+    none = polygons(spark).limit(0)
+    points = spark.createDataFrame([], "trip_id long, point struct<x double, y double>")
+    assert sp.grid_assignment(points, none).count() == 0
+    assert sp.polygon_pairs(none).count() == 0
+    assert sp.join_within_indexed(points, sp.zorder_cover(none), none).count() == 0
