@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.session import work_path
+from keyloom.sources.files import scan_table
 
 Transport = Callable[[str, str, "str | None", dict, float, float], tuple[int, str]]
 
@@ -90,6 +91,16 @@ def inputs_from_text(df: DataFrame, column: str, keys: Sequence[str], record_sep
                          for i, k in enumerate(keys)])
 
 
+def inputs_from_table(spark: SparkSession, name: str, columns: dict[str, str]) -> DataFrame:
+    """Parameter rows from a catalog table or session view.
+
+    ``columns`` maps the table's columns to the service's keys, in order. Values become
+    text as they are stored; nulls and repeated rows stay. An unknown name raises.
+    """
+    return scan_table(spark, name, list(columns)).select(
+        *[F.col(c).cast("string").alias(key) for c, key in columns.items()])
+
+
 def _literal_regex(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.session import broadcast_if_small
+from keyloom.operators.similarity import similar_sets
+from keyloom.session import broadcast_if_small, cut_lineage
 
 # The eight identifier types expanded by the pivot jobs, in output order.
 PIVOT_TYPES = (
@@ -320,6 +321,32 @@ def trigram_set(text: Column) -> Column:
             .otherwise(F.array().cast("array<string>"))
 
 
+def plain_address(address: Column) -> Column:
+    """Only ASCII letters and digits are kept, then lower-cased."""
+    return F.lower(F.regexp_replace(address, r"[^A-Za-z0-9]", ""))
+
+
+def address_matches(addresses: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``(keychain_a, keychain_b, similarity)``: keychains ``a < b`` with nearly the same address.
+
+    Addresses are compared by their trigram sets, each different set once however
+    many keychains share it; the best similarity over a pair's addresses counts.
+    Addresses without trigrams match nothing.
+    """
+    owned = addresses.select("keychain_id", trigram_set(plain_address(F.col("address"))).alias("trigrams")).where(
+        F.size("trigrams") > 0).select(
+        "keychain_id", "trigrams", F.md5(F.array_join("trigrams", "")).alias("set")).distinct()
+    owned = cut_lineage(owned)
+    sets = owned.groupBy("set").agg(F.first("trigrams").alias("trigrams"))
+    near = similar_sets(sets, "set", "trigrams", similarity)
+    a, b = (owned.select(F.col("set").alias(s), F.col("keychain_id").alias(f"k{s}")) for s in "ab")
+    across = near.join(a, "a").join(b, "b").where("ka != kb")
+    same = a.join(b, F.col("a") == F.col("b")).where("ka < kb").withColumn("similarity", F.lit(1.0))
+    return across.select("ka", "kb", "similarity").unionByName(same.select("ka", "kb", "similarity")).groupBy(
+        F.least("ka", "kb").alias("keychain_a"), F.greatest("ka", "kb").alias("keychain_b")).agg(
+        F.max("similarity").alias("similarity"))
+
+
 def address_trigrams(df: DataFrame, id_col: str = "keychain_id", type_col: str = "key_type",
                      value_col: str = "key_value", address_type: str = "ADDRESS") -> DataFrame:
     """Trigram sets of normalised address values, one row per (keychain, address).
@@ -327,7 +354,7 @@ def address_trigrams(df: DataFrame, id_col: str = "keychain_id", type_col: str =
     Normalising deletes every character that is not an ASCII letter or digit,
     then lower-cases.
     """
-    norm = F.lower(F.regexp_replace(F.col(value_col), r"[^A-Za-z0-9]", ""))
+    norm = plain_address(F.col(value_col))
     addrs = (df.where((F.col(type_col) == address_type) & F.col(value_col).isNotNull())
                .select(id_col, norm.alias("address")).distinct())
     return addrs.withColumn("trigrams", trigram_set(F.col("address")))

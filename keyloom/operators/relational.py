@@ -98,15 +98,18 @@ def rank_labels(df: DataFrame, key: str, label: str, score: str,
 
 def sample_with_floor(df: DataFrame, fraction: float = 0.3, floor: int = 3,
                       seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement; if it holds fewer than ``floor``
-    rows, any ``floor`` input rows instead (all rows if there are fewer).
+    """Sample without replacement; if it holds fewer than ``floor`` rows,
+    ``floor`` input rows instead (all rows if there are fewer).
 
-    The size check reads at most ``floor`` sampled rows.
+    A hash of the row and ``seed`` decides, so the same rows are drawn however the input
+    is split and ordered; equal rows are drawn together. The size check reads at
+    most ``floor`` sampled rows.
     """
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *df.columns), 11) / 2 ** 53
+    sample = df.where(draw < fraction)
     if sample.limit(floor).count() >= floor:
         return sample
-    return df.limit(floor)
+    return df.orderBy(draw).limit(floor)
 
 
 def split_by_value(df: DataFrame, column: str, max_values: int = 10_000

@@ -94,11 +94,29 @@ def keylink_reachable_routes(spark: SparkSession, base_dir: str) -> DataFrame:
                                 links.where(F.col("keylink_type") == "IMAGE"))
 
 
-def keylink_shortest_paths(spark: SparkSession, base_dir: str) -> DataFrame:
-    links = table(spark, base_dir, "keylinks")
+def landmark_paths(links: DataFrame) -> DataFrame:
+    """Hops from every identifier to the manually matched ones that it leads to."""
     landmarks = links.where(F.col("match_type") == "MANUAL").select(
         F.col("destination_id").alias("id"))
-    d = g.shortest_paths(id_edges(links), landmarks)
+    return g.shortest_paths(id_edges(links), landmarks)
+
+
+def landmark_routes(links: DataFrame, least_distance: int = 1) -> DataFrame:
+    """Every linked identifier with its map of landmark distances, and as text the
+    landmarks at ``least_distance`` or more."""
+    maps = g.distance_map(landmark_paths(links))
+    none = F.create_map().cast("map<bigint,int>")
+    every = g.vertices_from_edges(id_edges(links)).select("id").join(maps, "id", "left").select(
+        "id", F.coalesce(F.col("distances").cast("map<bigint,int>"), none).alias("distances"))
+    return g.map_keys_where(every, "distances", lambda hops: hops >= least_distance, "routes")
+
+
+def keylink_landmark_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landmark_routes(table(spark, base_dir, "keylinks"))
+
+
+def keylink_shortest_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = landmark_paths(table(spark, base_dir, "keylinks"))
     return d.select("id", "landmark", F.col("distance").cast("int"))
 
 
@@ -371,3 +389,13 @@ SELECT v.id, coalesce(array_to_string(list_transform(lists.x, lambda y: y::VARCH
   AS routes
 FROM v LEFT JOIN lists USING (id)
 """
+
+KEYLINK_LANDMARK_ROUTES_SQL = f"""
+WITH p AS ({KEYLINK_SHORTEST_PATHS_SQL}),
+v AS (SELECT source_id AS id FROM keylinks UNION SELECT destination_id FROM keylinks),
+m AS (SELECT id, map_from_entries(list({{'k': landmark, 'v': distance}})) AS distances,
+             array_to_string(list(landmark ORDER BY landmark) FILTER (WHERE distance >= 1), ',') AS routes
+      FROM p GROUP BY 1)
+SELECT id, coalesce(distances, map([]::BIGINT[], []::INTEGER[])) AS distances, coalesce(routes, '') AS routes
+FROM v LEFT JOIN m USING (id)
+"""

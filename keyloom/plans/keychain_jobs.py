@@ -196,6 +196,10 @@ def keychain_value_trigram_sets(spark: SparkSession, base_dir: str) -> DataFrame
     return kc.address_trigrams(table(spark, base_dir, "keychains"))
 
 
+def keychain_address_matches(spark: SparkSession, base_dir: str, similarity: float = 0.8) -> DataFrame:
+    return kc.address_matches(table(spark, base_dir, "keychain_addresses"), similarity)
+
+
 # Reference SQL (DuckDB) for result checks; tables are views named as the tables.
 KEYCHAIN_COMPOSITE_KEYS_SQL = """
 SELECT keychain_id, key_type, key_value, key_type || ':' || key_value AS composite_key
@@ -271,3 +275,15 @@ CROSS JOIN unnest(CASE WHEN len(mls_listing_id) = 0 THEN [NULL]::VARCHAR[]
 CROSS JOIN unnest(CASE WHEN len(native_property_id) = 0 THEN [NULL]::VARCHAR[]
                   ELSE native_property_id END) np(v)
 """
+
+KEYCHAIN_ADDRESS_MATCHES_SQL = """
+WITH n AS (
+  SELECT DISTINCT keychain_id, lower(regexp_replace(address, '[^A-Za-z0-9]', '', 'g')) AS t
+  FROM keychain_addresses WHERE address IS NOT NULL),
+g AS (SELECT keychain_id, list_distinct([t[i:i + 2] FOR i IN range(1, len(t) - 1)]) AS s FROM n WHERE len(t) > 2),
+p AS (
+  SELECT a.keychain_id AS ka, b.keychain_id AS kb, len(list_intersect(a.s, b.s)) AS i, len(a.s) + len(b.s) AS n
+  FROM g a JOIN g b ON a.keychain_id < b.keychain_id AND 5 * len(a.s) >= 4 * len(b.s)
+                       AND 5 * len(b.s) >= 4 * len(a.s))
+SELECT ka AS keychain_a, kb AS keychain_b, max(i / (n - i)) AS similarity FROM p WHERE 5 * i >= 4 * (n - i) GROUP BY 1, 2
+"""

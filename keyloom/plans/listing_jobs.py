@@ -12,7 +12,7 @@ from keyloom.functions import text as tx
 from keyloom.operators import graph as g
 from keyloom.operators import relational as rel
 from keyloom.operators import similarity as sim
-from keyloom.plans.common import output_dir, table
+from keyloom.plans.common import built_once, output_dir, table
 from keyloom.sources import files
 from keyloom.sources.tables import LISTING_PAIRS, table_path
 
@@ -113,10 +113,28 @@ def listing_minhash_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     return signature_job(spark, table(spark, base_dir, "listings"))[1]
 
 
+def nearest_terms_job(spark: SparkSession, listings: DataFrame, terms: Sequence[str], k: int = 4,
+                      index_path: str | None = None) -> DataFrame:
+    """The listings nearest to ``terms``, from an index that is built once.
+
+    Vocabulary, signatures and term sets are stored with the index. Later searches over the
+    same listings fit and sign nothing, and read only the parts that hold their terms.
+    """
+    columns = listings.select("listing_id", *RECORD_COLUMNS)
+
+    def build(path: str) -> None:
+        term_sets, _ = signature_job(spark, columns, out_path=path)
+        files.write_parquet(term_sets.repartitionByRange("term").sortWithinPartitions("term"), f"{path}/by_term")
+        files.write_parquet(sim.set_sizes(term_sets, "listing_id"), f"{path}/sizes")
+
+    path = built_once(spark, "listing-term-index", columns, build, index_path)
+    return sim.nearest_by_terms(spark.read.parquet(f"{path}/by_term"), terms, "listing_id", k,
+                                spark.read.parquet(f"{path}/sizes"))
+
+
 def listing_nearest_by_terms(spark: SparkSession, base_dir: str,
                              terms: Sequence[str] = ("pool", "sauna"), k: int = 4) -> DataFrame:
-    term_sets, _ = signature_job(spark, table(spark, base_dir, "listings"))
-    return sim.nearest_by_terms(term_sets, terms, "listing_id", k)
+    return nearest_terms_job(spark, table(spark, base_dir, "listings"), terms, k)
 
 
 def listing_near_duplicates(spark: SparkSession, base_dir: str, max_distance: float = 0.3

@@ -14,8 +14,8 @@ from keyloom.operators import external as ext
 from keyloom.operators import keychain as kc
 from keyloom.plans.common import output_dir, table
 from keyloom.sources import files
-from keyloom.sources.staged import read_bulk_documents, read_staged, stage_for_warehouse, \
-    write_bulk_requests
+from keyloom.sources.staged import read_bulk_documents, read_staged, send_bulk, \
+    stage_for_warehouse, write_bulk_requests
 from keyloom.sources.tables import SEARCH_TERMS
 
 import keyloom.scripts
@@ -111,10 +111,14 @@ def concurrent_table_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_index_job(spark: SparkSession, listings: DataFrame, index: str = "rental_listings",
-                     out_path: str | None = None) -> DataFrame:
-    """Write bulk request files for ``index`` and read the document lines back."""
+                     out_path: str | None = None, url: str | None = None,
+                     transport: ext.Transport = ext.http_transport) -> DataFrame:
+    """Write bulk request files for ``index``, send them to the index at ``url`` if one is
+    given, and read the document lines back."""
     out = output_dir(spark, "search_index_export", out_path)
     write_bulk_requests(listings, index, out)
+    if url is not None:
+        send_bulk(spark, out, url, transport)
     docs = read_bulk_documents(spark, out)
     return docs.select(F.get_json_object("document", "$.listing_id").cast("bigint")
                        .alias("listing_id"), "document")

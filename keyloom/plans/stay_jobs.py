@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import finite_double
@@ -53,6 +53,34 @@ def stay_measure_join(spark: SparkSession, base_dir: str) -> DataFrame:
                         table(spark, base_dir, "stay_visitors"), "2023-01-01", "2024-07-01")
 
 
+def monthly_summary(booking: DataFrame, supply: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Bookings, supply and demand per search term and calendar month of stay.
+
+    Rows repeated exactly count once, and of the visitor counts of one term and
+    stay date only the latest delivery counts. Each table is summed by itself, so
+    repeated keys in one never multiply the others' figures; a month found in any table
+    has a row, with nulls where a table has no values.
+    """
+    latest = Window.partitionBy(*KEYS)
+    visitors = visitors.withColumn("_latest", F.max("event_date").over(latest)).where("event_date = _latest")
+
+    def sums(measures: DataFrame, **columns: str) -> DataFrame:
+        return measures.where("stay_date IS NOT NULL").distinct().groupBy(
+            "search_term_uuid", F.trunc("stay_date", "month").alias("stay_month")).agg(
+            *[F.sum(c).alias(name) for name, c in columns.items()])
+
+    keys = ["search_term_uuid", "stay_month"]
+    joined = sums(booking, bookings="bookings", booked_nights="booked_nights",
+                  gross_booking_value="gross_booking_value").join(
+        sums(supply, listed_unit_days="listed_units", available_unit_days="available_units"), keys, "full").join(
+        sums(visitors, visitor_days="unique_visitors", searches="searches"), keys, "full")
+    return joined.withColumn("bookings_per_search", F.try_divide("bookings", "searches"))
+
+
+def destination_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_summary(*[table(spark, base_dir, t) for t in ("stay_booking", "stay_supply", "stay_visitors")])
+
+
 def stay_dimension_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "stay_booking").join(
         table(spark, base_dir, "search_terms"), "search_term_uuid", "inner")
@@ -199,3 +227,22 @@ SELECT search_term_uuid,
        list(score ORDER BY score DESC, affinity COLLATE "C" ASC) AS scores
 FROM b GROUP BY 1
 """
+
+DESTINATION_MONTHLY_SUMMARY_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM stay_visitors WHERE stay_date IS NOT NULL
+  QUALIFY event_date = max(event_date) OVER (PARTITION BY search_term_uuid, stay_date)),
+b AS (
+  SELECT search_term_uuid, date_trunc('month', stay_date)::DATE AS stay_month, sum(bookings)::BIGINT AS bookings,
+         sum(booked_nights)::BIGINT AS booked_nights, sum(gross_booking_value) AS gross_booking_value
+  FROM (SELECT DISTINCT * FROM stay_booking WHERE stay_date IS NOT NULL) GROUP BY 1, 2),
+s AS (
+  SELECT search_term_uuid, date_trunc('month', stay_date)::DATE AS stay_month,
+         sum(listed_units)::BIGINT AS listed_unit_days, sum(available_units)::BIGINT AS available_unit_days
+  FROM (SELECT DISTINCT * FROM stay_supply WHERE stay_date IS NOT NULL) GROUP BY 1, 2),
+w AS (
+  SELECT search_term_uuid, date_trunc('month', stay_date)::DATE AS stay_month,
+         sum(unique_visitors)::BIGINT AS visitor_days, sum(searches)::BIGINT AS searches FROM v GROUP BY 1, 2)
+SELECT *, CASE WHEN searches <> 0 THEN bookings / searches END AS bookings_per_search
+FROM b FULL JOIN s USING (search_term_uuid, stay_month) FULL JOIN w USING (search_term_uuid, stay_month)
+"""

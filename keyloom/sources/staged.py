@@ -7,7 +7,9 @@ live index runs per partition through an injectable transport.
 
 from __future__ import annotations
 
+import itertools
 import json
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,33 +33,49 @@ def read_bulk_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("document"))
 
 
+#: Answers after which the same request may succeed later.
+BUSY = (429, 502, 503, 504)
+
+
 def send_bulk(spark: SparkSession, path: str, url: str,
               transport: Callable[[str, str, str, dict, float, float], tuple[int, str]],
-              batch_lines: int = 1000, timeout: float = 30.0) -> None:
-    """POST bulk files to ``url/_bulk`` in batches of whole action/document
-    pairs, one connection per partition; raises when a batch is rejected."""
-    lines = spark.read.text(path)
+              batch_lines: int = 1000, timeout: float = 30.0, attempts: int = 5, wait: float = 1.0) -> None:
+    """POST the files of :func:`write_bulk_requests` to ``url/_bulk`` in batches.
+
+    A busy index is tried again up to ``attempts`` times, after ``wait`` seconds and then
+    twice as long each time. Where it took only part of a batch, only the documents that it
+    turned away are sent again. Any other rejection raises.
+    """
+    first = spark.read.text(path).first()
+    if first is None:
+        return
+    action = first[0] + "\n"
+
+    def post(batch: list[str]) -> None:
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(wait * 2 ** (attempt - 1))
+            status, text = transport("POST", url.rstrip("/") + "/_bulk", "".join(action + d + "\n" for d in batch),
+                                     {"Content-Type": "application/x-ndjson"}, timeout, timeout)
+            if 200 <= status < 300:
+                answer = json.loads(text or "{}")
+                if not answer.get("errors"):
+                    return
+                states = [next(iter(item.values()))["status"] for item in answer["items"]]
+                batch = [d for d, s in zip(batch, states, strict=True) if s >= 300]
+                status = next((s for s in states if s >= 300 and s not in BUSY), 429)
+            if status not in BUSY:
+                break
+        raise RuntimeError(f"{len(batch)} documents rejected with status {status}: {text[:200]}")
 
     def send(rows: Iterator) -> None:
-        batch: list[str] = []
-        for row in rows:
-            batch.append(row[0])
-            if len(batch) >= batch_lines and len(batch) % 2 == 0:
-                _post(batch)
-                batch = []
-        if batch:
-            _post(batch)
-
-    def _post(batch: list[str]) -> None:
-        body = "\n".join(batch) + "\n"
-        status, text = transport("POST", url.rstrip("/") + "/_bulk", body,
-                                 {"Content-Type": "application/x-ndjson"}, timeout, timeout)
-        if not 200 <= status < 300:
-            raise RuntimeError(f"bulk request rejected with status {status}: {text[:200]}")
-
-    # whole files per task keep each action next to its document
-    lines.withColumn("_f", F.col("_metadata.file_path")).repartition("_f") \
-         .sortWithinPartitions("_f").select("value").foreachPartition(send)
+        documents = (row[0] for row in rows)
+        while batch := list(itertools.islice(documents, max(1, batch_lines // 2))):
+            post(batch)
+
+    # split at the action lines, every document is one row, whichever task reads it
+    spark.read.text(path, lineSep=action).select(F.btrim("value", F.lit("\n")).alias("value")).where(
+        "value != ''").foreachPartition(send)
 
 
 WAREHOUSE_TYPES = {

@@ -87,6 +87,8 @@ TRIPS = _schema(
 
 NEIGHBORHOODS = _schema(("region_id", L), ("borough", S), ("geojson", S))
 
+KEYCHAIN_ADDRESSES = _schema(("keychain_id", S), ("channel", S), ("address", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "keychains": KEYCHAINS,
     "keylinks": KEYLINKS,
@@ -100,6 +102,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "listing_pairs": LISTING_PAIRS,
     "trips": TRIPS,
     "neighborhoods": NEIGHBORHOODS,
+    "keychain_addresses": KEYCHAIN_ADDRESSES,
 }
 
 

@@ -14,11 +14,14 @@ import urllib.parse
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyloom.operators import external as ext
 from keyloom.plans import service_jobs
-from keyloom.sources.staged import read_bulk_documents, stage_for_warehouse, write_bulk_requests
+from keyloom.sources.staged import (
+    read_bulk_documents, send_bulk, stage_for_warehouse, write_bulk_requests,
+)
 
 # the stand-in services below run inside tasks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -174,7 +177,6 @@ def test_warehouse_staging_replaces(spark, scratch_dir):
 
 
 def test_send_bulk_keeps_pairs_together(spark, scratch_dir):
-    from keyloom.sources.staged import send_bulk
     received = os.path.join(scratch_dir, "received")
     os.makedirs(received)
 
@@ -236,3 +238,42 @@ def test_coordinates_have_no_exponent(spark):
     df = spark.createDataFrame([(0.0005,), (-1.5e-5,), (12.25,), (2.0e8,)], "x double")
     texts = [r[0] for r in df.select(service_jobs.shortest_decimal(F.col("x"))).collect()]
     assert texts == ["0.0005", "-0.000015", "12.25", "200000000.0"]
+
+
+def test_busy_index_gets_every_document_once(spark, scratch_dir):
+    taken = os.path.join(scratch_dir, "taken")
+    os.makedirs(taken)
+
+    def busy_index(method, url, body, headers, connect_timeout, read_timeout):
+        # made-up index: busy at the first call of a batch, then turns a third of it away
+        lines = body.splitlines()
+        ids = [json.loads(d)["listing_id"] for d in lines[1::2]]
+        called = os.path.join(taken, f"call-{ids[0]}")
+        if len(ids) == 20 and not os.path.exists(called):
+            open(called, "w").close()
+            return 503, "busy"
+        accepted = [len(ids) < 20 or i % 3 > 0 for i in ids]
+        for i, ok in zip(ids, accepted):
+            if ok:
+                with open(os.path.join(taken, f"doc-{i}"), "a") as f:
+                    f.write("x")
+        return 200, json.dumps({"errors": not all(accepted), "items": [
+            {"create": {"status": 201 if ok else 429}} for ok in accepted]})
+
+    df = spark.range(0, 200, 1, 2).selectExpr("id AS listing_id", "'a\nb' AS title")
+    write_bulk_requests(df, "rental_listings", scratch_dir + "/bulk")
+    send_bulk(spark, scratch_dir + "/bulk", "https://index.invalid", busy_index, batch_lines=40, wait=0.01)
+    docs = [n for n in os.listdir(taken) if n.startswith("doc")]
+    assert len(docs) == 200 and all(os.path.getsize(os.path.join(taken, n)) == 1 for n in docs)
+    with pytest.raises(Exception, match="rejected with status 400"):
+        send_bulk(spark, scratch_dir + "/bulk", "https://index.invalid", lambda *a: (400, "bad"))
+
+
+def test_inputs_from_a_named_table(spark):
+    spark.createDataFrame([(" É ", -5, None), (None, None, ""), (None, None, "")],
+                          "a string, b long, c string").createOrReplaceTempView("service_inputs")
+    rows = ext.inputs_from_table(spark, "service_inputs", {"b": "geo", "a": "name", "c": "x"})
+    assert rows.columns == ["geo", "name", "x"]
+    assert sorted(map(tuple, rows.collect()), key=repr) == [("-5", " É ", None), (None, None, ""), (None, None, "")]
+    with pytest.raises(AnalysisException):
+        ext.inputs_from_table(spark, "no_such_table", {"a": "a"})

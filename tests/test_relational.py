@@ -82,6 +82,14 @@ def test_date_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "stay_date" in plan
 
 
+def test_sample_does_not_depend_on_the_split(spark):
+    rows = [(i, f"row {i}") for i in range(1000)]
+    a, b = (spark.createDataFrame(r, "id long, t string").repartition(n) for r, n in ((rows, 2), (rows[::-1], 3)))
+    for fraction, floor in ((0.3, 3), (0.0001, 5)):
+        drawn = [sorted(r.id for r in rel.sample_with_floor(d, fraction, floor).collect()) for d in (a, b)]
+        assert drawn[0] == drawn[1] and len(drawn[0]) >= floor
+
+
 def test_split_by_value(spark):
     df = spark.createDataFrame([("ADDRESS", 1), ("address", 2), ("PHONE", 3), (None, 4)],
                                "key_type string, n int")
