@@ -27,7 +27,7 @@ _SPACE = "▁"
 # no piece crosses from another character into a space mark, or holds a line end or tab
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}\\n\\t]*|[^{_SPACE}\\n\\t]+|[\\n\\t]")
 # words that a task remembers before it starts anew
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 1 << 18
 _SPAN = 256
 
 
