@@ -10,6 +10,8 @@ Fenwick tree, and aligned chains of enough words are repeated passages.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,7 @@ _MAX_GAP = 40
 _MARGIN = 48
 _BROADCAST_ROWS = 500_000
 _PART_BYTES = 8 << 20
+_ROUNDS = 2
 _PACKED = "part int, n int, rows binary"
 
 
@@ -90,8 +93,11 @@ def seed_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(keys), np.concatenate(places)
 
 
-def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: int) -> DataFrame:
-    """Packed seeds ``(key, id, place)``; parts from ``parts`` on hold those of ``min_words`` words."""
+def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: int, turn: int) -> DataFrame:
+    """Packed seeds ``(key, id, place)``; parts from ``parts`` on hold those of ``min_words`` words.
+
+    Every ``_ROUNDS``-th part is filled, from ``turn`` on.
+    """
     def run(batches):
         for batch in slices(batches, text_col, 1 << 22):
             raw, offsets = text_buffer(batch.column(1))
@@ -104,6 +110,8 @@ def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: i
                 keys, places = keys[order], places[order]
                 own = text[places]
                 part = (keys >> np.uint64(40)) % np.uint64(parts) + np.uint64(exact * parts)
+                now = part % np.uint64(_ROUNDS) == np.uint64(turn)
+                keys, places, own, part = keys[now], places[now], own[now], part[now]
                 # 40 or 32 bits are kept: false matches are rare, and their words are compared later
                 high = (keys >> np.uint64(32)).astype(np.uint8) * np.uint8(exact)
                 yield _dealt(part, [(keys & np.uint64(2**32 - 1)).astype(np.uint32),
@@ -374,7 +382,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = 16 + size // _PART_BYTES
-    matches = _matches(_seeds(docs, id_col, text_col, min_words, parts), parts)
+    # seeds take several times the room of the texts, so they are shuffled and deleted by turns
+    matches = functools.reduce(DataFrame.unionByName, [
+        stored(_matches(_seeds(docs, id_col, text_col, min_words, parts, turn), parts), "passage-seeds")
+        for turn in range(_ROUNDS)])
     candidates = stored(_chained(matches, min_words), "passage-chains")
     own = _word_slices(docs, candidates.select("id", "begin", "end"), id_col, text_col)
     source = _word_slices(docs, candidates.select(
