@@ -234,9 +234,9 @@ def match_points(points: DataFrame, cells: DataFrame, precision: int, inclusive:
     # a non-null key keeps the join from pushing an inferred null check,
     # with every expression above inlined, down to the scan
     on_grid = (sx >= 0) & (sx < n) & (sy >= 0) & (sy < n)
-    cell = (F.when(on_grid, zorder_index(F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"), precision))
-             .when(sx.isNotNull() & sy.isNotNull(), F.lit(_OUTSIDE).cast("bigint"))
-             .otherwise(F.lit(_NOWHERE).cast("bigint")))
+    cell = F.coalesce(
+        F.when(on_grid, zorder_index(F.floor(sx).cast("bigint"), F.floor(sy).cast("bigint"), precision))
+         .when(sx.isNotNull() & sy.isNotNull(), F.lit(_OUTSIDE).cast("bigint")), F.lit(_NOWHERE).cast("bigint"))
     joined = scaled.select("*", cell.alias("cell")).drop("_sx", "_sy").join(cells, "cell")
 
     def tag(c):
