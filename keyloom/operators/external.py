@@ -111,49 +111,49 @@ def request_key(method: str, url: str, request: Column) -> Column:
 
 
 def _caller(method: str, url: str, headers: dict, transport: Transport, connect_timeout: float,
-            read_timeout: float, signer: Callable | None = None):
+            read_timeout: float, signer: Callable | None = None, calls_at_once: int = 8):
+    def call_one(key: str, request: str | None) -> tuple[int | None, str | None, str | None]:
+        target, payload = url, None
+        if method == "GET":
+            target = f"{url}?{request}" if request else url
+        else:
+            payload = request
+        h = dict(headers)
+        h["Idempotency-Key"] = key
+        if payload is not None:
+            h.setdefault("Content-Type", "application/json")
+        try:
+            if signer is not None:
+                # per-request signatures (for example OAuth 1) are
+                # made on the executor and never stored
+                h = signer(method, target, payload, h)
+            status, text = transport(method, target, payload, h, connect_timeout, read_timeout)
+            return int(status), text, None if 200 <= int(status) < 300 else f"HTTP status {status}"
+        except Exception as e:  # a failed call is a row outcome, not a task failure
+            return None, None, f"{type(e).__name__}: {e}"
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            status, body, error = [], [], []
-            for key, req in zip(pdf["request_key"], pdf["request"]):
-                target = url
-                payload = None
-                if method == "GET":
-                    target = f"{url}?{req}" if req else url
-                else:
-                    payload = req
-                h = dict(headers)
-                h["Idempotency-Key"] = key
-                if payload is not None:
-                    h.setdefault("Content-Type", "application/json")
-                try:
-                    if signer is not None:
-                        # per-request signatures (for example OAuth 1) are
-                        # made on the executor and never stored
-                        h = signer(method, target, payload, h)
-                    s, text = transport(method, target, payload, h, connect_timeout, read_timeout)
-                    status.append(int(s))
-                    body.append(text)
-                    error.append(None if 200 <= int(s) < 300 else f"HTTP status {s}")
-                except Exception as e:  # a failed call is a row outcome, not a task failure
-                    status.append(None)
-                    body.append(None)
-                    error.append(f"{type(e).__name__}: {e}")
-            yield pd.DataFrame({"request_key": pdf["request_key"], "status": status,
-                                "body": body, "error": error})
+        with cf.ThreadPoolExecutor(calls_at_once) as pool:
+            for pdf in batches:
+                answers = list(pool.map(call_one, pdf["request_key"], pdf["request"]))
+                status, body, error = zip(*answers) if answers else ((), (), ())
+                yield pd.DataFrame({"request_key": pdf["request_key"], "status": list(status),
+                                    "body": list(body), "error": list(error)})
     return call
 
 
 def call_service(requests: DataFrame, method: str, url: str, headers: dict | None = None,
                  transport: Transport | None = None, partitions: int | None = None,
                  connect_timeout: float = 1.0, read_timeout: float = 5.0,
-                 signer: Callable | None = None) -> DataFrame:
+                 signer: Callable | None = None, calls_at_once: int = 8) -> DataFrame:
     """One call per distinct ``(request_key, request)`` row, spread over
-    ``partitions`` tasks (by default the cluster's parallelism); returns ``(request_key, status, body, error)``.
+    ``partitions`` tasks (by default the cluster's parallelism), each with up to
+    ``calls_at_once`` open calls; returns ``(request_key, status, body, error)``.
+    ``transport`` and ``signer`` must be safe to call from several threads.
     ``signer(method, url, body, headers)`` may return headers that
     authenticate each request."""
     fn = _caller(method.upper(), url, headers or {}, transport or http_transport,
-                 connect_timeout, read_timeout, signer)
+                 connect_timeout, read_timeout, signer, calls_at_once)
     todo = requests.select("request_key", "request").dropDuplicates(["request_key"])
     partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     return todo.repartition(partitions, "request_key").mapInPandas(fn, RESPONSE_SCHEMA)
@@ -173,7 +173,10 @@ def parse_responses(responses: DataFrame, schema: T.StructType | None = None,
         sample = bodies if sample_fraction >= 1 else bodies.sample(False, sample_fraction, seed)
         if sample.isEmpty():
             sample = bodies.limit(3)
-        schema = spark.read.json(sample.rdd.map(lambda r: r[0])).schema
+        # a line break is never part of a JSON value, so each body fits on one line of text
+        path = work_path(spark, "response_sample")
+        sample.select(F.regexp_replace(body_col, r"[\r\n]+", " ")).write.text(path)
+        schema = spark.read.json(path).schema
         schema = T.StructType([f for f in schema.fields if f.name != "_corrupt_record"])
     return responses.withColumn("output", F.from_json(F.col(body_col), schema)), schema
 

@@ -409,9 +409,12 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, qid: s
     every closer candidate then lies in those cells. Unresolved queries retry
     with cells ``growth`` times larger; once a cell spans all the data every candidate is in
     the block, so the answer is exact, and dense areas resolve in the first
-    rounds without pulling in distant candidates.
+    rounds without pulling in distant candidates. Both sides are stored
+    first, so that no round derives them again.
     """
     spark = queries.sparkSession
+    queries = cut_lineage(queries.select(qid, "qx", "qy"))
+    candidates = cut_lineage(candidates.select(cid, "x", "y"))
     ext = candidates.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     qext = queries.agg(F.min("qx"), F.max("qx"), F.min("qy"), F.max("qy")).first()
     empty = spark.createDataFrame([], f"{qid} bigint, rank int, {cid} bigint, distance double")

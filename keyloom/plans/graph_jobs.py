@@ -51,6 +51,74 @@ def keylink_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return components_job(spark, table(spark, base_dir, "keylinks"))
 
 
+def component_sizes_job(spark: SparkSession, keylinks: DataFrame, out_path: str | None = None
+                        ) -> DataFrame:
+    """Number of components per size, with the identifier of most neighbours in each size.
+
+    A large component with a well-connected hub often merges unrelated properties. The
+    ten largest are stored in ``<out>/largest`` as ``(component, component_size)``.
+    """
+    out = output_dir(spark, "keylink_component_sizes", out_path)
+    comps = components_job(spark, keylinks, f"{out}/components")
+    files.write_parquet(comps.where("id = component").select("component", "component_size")
+                        .orderBy(F.desc("component_size"), "component").limit(10), f"{out}/largest")
+    ends = typed_key_edges(keylinks).where("src != dst").select("src", "dst")
+    degrees = ends.unionByName(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+                               ).distinct().groupBy(F.col("src").alias("id")).agg(F.count("dst").alias("n"))
+    ranked = comps.join(degrees, "id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    best = F.min(F.struct((-F.col("n")).alias("less"), "id", "component"))
+    return ranked.groupBy("component_size").agg(
+        F.count_if(F.col("id") == F.col("component")).alias("components"), best.alias("hub")).select(
+        "component_size", "components", F.col("hub.id").alias("hub"),
+        (-F.col("hub.less")).alias("hub_neighbors"), F.col("hub.component").alias("hub_component"))
+
+
+def keylink_component_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return component_sizes_job(spark, table(spark, base_dir, "keylinks"))
+
+
+def component_moves_job(spark: SparkSession, new_links: DataFrame, earlier: DataFrame,
+                        out_path: str | None = None) -> DataFrame:
+    """Where each earlier component is after ``new_links`` have arrived.
+
+    ``earlier`` holds ``(id, component, component_size)``, as :func:`components_job`
+    stores it. Only the new links are searched, as links between whole components, so the
+    work follows what is new. The current components go to ``<out>/components``, ready
+    to be ``earlier`` next time.
+    """
+    out = output_dir(spark, "keylink_component_moves", out_path)
+    links = typed_key_edges(new_links).select("src", "dst").distinct()
+    known = earlier.select("id", "component")
+    lifted = links
+    for end in ("src", "dst"):
+        lifted = (lifted.join(known.withColumnRenamed("id", end), end, "left")
+                  .withColumn(end, F.coalesce("component", end)).drop("component"))
+    before = earlier.where("id = component").select("component", "component_size")
+    merged = g.connected_components(lifted, before.select(F.col("component").alias("id"))).select(
+        F.col("id").alias("component"), F.col("component").alias("current"))
+    added = g.vertices_from_edges(links).select("id").join(known, "id", "left_anti")
+    placed = known.unionByName(added.withColumn("component", F.col("id"))).join(merged, "component")
+    sizes = placed.groupBy("current").agg(F.count(F.lit(1)).alias("current_size"))
+    files.write_parquet(placed.join(sizes, "current").select(
+        "id", F.col("current").alias("component"), F.col("current_size").alias("component_size")),
+        f"{out}/components")
+    now = spark.read.parquet(f"{out}/components").where("id = component").select(
+        F.col("component").alias("current_component"), F.col("component_size").alias("current_size"))
+    moves = before.join(merged, "component").select(
+        F.col("component").alias("earlier_component"), F.col("component_size").alias("earlier_size"),
+        F.col("current").alias("current_component"))
+    parts = moves.groupBy("current_component").agg(F.count(F.lit(1)).alias("merged"))
+    return moves.join(now.join(parts, "current_component"), "current_component").select(
+        "earlier_component", "earlier_size", "current_component", "current_size", "merged")
+
+
+def keylink_component_moves(spark: SparkSession, base_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Links dated ``cutoff`` or later are new; those without a readable date are old."""
+    links = table(spark, base_dir, "keylinks")
+    new = F.coalesce(parse_link_date(F.col("match_date")) >= F.lit(cutoff).cast("date"), F.lit(False))
+    return component_moves_job(spark, links.where(new), components_job(spark, links.where(~new)))
+
+
 def keychains_from_keylinks_job(spark: SparkSession, keylinks: DataFrame,
                                 out_path: str | None = None) -> DataFrame:
     """One keychain per connected group of identifiers, in long form, stored."""
@@ -357,10 +425,12 @@ c AS (SELECT id, min(w) AS component FROM r GROUP BY id)
 SELECT id, component, (count(*) OVER (PARTITION BY component))::BIGINT AS component_size FROM c
 """
 
-KEYLINK_COMPONENTS_SQL = """
+
+def _components_sql(links: str) -> str:
+    return f"""
 WITH RECURSIVE l AS (
   SELECT source_key_type || ':' || source_key_value AS s,
-         destination_key_type || ':' || destination_key_value AS d FROM keylinks
+         destination_key_type || ':' || destination_key_value AS d FROM {links}
   WHERE source_key_type IS NOT NULL AND source_key_value IS NOT NULL
     AND destination_key_type IS NOT NULL AND destination_key_value IS NOT NULL),
 e AS (SELECT s AS a, d AS b FROM l UNION SELECT d, s FROM l),
@@ -370,6 +440,34 @@ c AS (SELECT id, min(w COLLATE "C") AS component FROM r GROUP BY id)
 SELECT id, component, (count(*) OVER (PARTITION BY component))::BIGINT AS component_size FROM c
 """
 
+
+KEYLINK_COMPONENTS_SQL = _components_sql("keylinks")
+
+KEYLINK_COMPONENT_SIZE_PROFILE_SQL = f"""
+WITH c AS ({KEYLINK_COMPONENTS_SQL}),
+l AS (SELECT source_key_type || ':' || source_key_value AS s,
+             destination_key_type || ':' || destination_key_value AS d FROM keylinks),
+n AS (SELECT a, count(*) AS n FROM (SELECT s AS a, d AS b FROM l UNION SELECT d, s FROM l)
+      WHERE a <> b GROUP BY a),
+r AS (SELECT c.*, coalesce(n, 0)::BIGINT AS n, row_number() OVER (
+        PARTITION BY component_size ORDER BY coalesce(n, 0) DESC, id COLLATE "C") AS place
+      FROM c LEFT JOIN n ON a = id)
+SELECT component_size, count(DISTINCT component)::BIGINT AS components, max(id) FILTER (place = 1) AS hub,
+       max(n) FILTER (place = 1) AS hub_neighbors, max(component) FILTER (place = 1) AS hub_component
+FROM r GROUP BY component_size
+"""
+
+_OLD_LINKS_SQL = """(SELECT * FROM keylinks WHERE coalesce(CASE
+  WHEN regexp_full_match(match_date, '\\d{4}([-/])\\d{2}[-/]\\d{2}') AND match_date[5] = match_date[8]
+  THEN try_strptime(replace(match_date, '/', '-'), '%Y-%m-%d') < DATE '2024-01-01' END, true))"""
+
+KEYLINK_COMPONENT_MOVES_SQL = f"""
+WITH old AS ({_components_sql(_OLD_LINKS_SQL)}), new AS ({KEYLINK_COMPONENTS_SQL})
+SELECT o.component AS earlier_component, o.component_size AS earlier_size, n.component AS current_component,
+       n.component_size AS current_size, (count(*) OVER (PARTITION BY n.component))::BIGINT AS merged
+FROM old o JOIN new n USING (id) WHERE o.id = o.component
+"""
+
 KEYLINK_SHORTEST_PATHS_SQL = """
 WITH RECURSIVE lm AS (SELECT DISTINCT destination_id AS id FROM keylinks WHERE match_type = 'MANUAL'),
 e AS (SELECT DISTINCT source_id AS s, destination_id AS d FROM keylinks),

@@ -113,12 +113,10 @@ def listing_minhash_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     return signature_job(spark, table(spark, base_dir, "listings"))[1]
 
 
-def nearest_terms_job(spark: SparkSession, listings: DataFrame, terms: Sequence[str], k: int = 4,
-                      index_path: str | None = None) -> DataFrame:
-    """The listings nearest to ``terms``, from an index that is built once.
+def term_index(spark: SparkSession, listings: DataFrame, index_path: str | None = None) -> str:
+    """Folder with the vocabulary, signatures and term sets of ``listings``, built once.
 
-    Vocabulary, signatures and term sets are stored with the index. Later searches over the
-    same listings fit and sign nothing, and read only the parts that hold their terms.
+    Later searches over the same listings fit and sign nothing.
     """
     columns = listings.select("listing_id", *RECORD_COLUMNS)
 
@@ -127,11 +125,38 @@ def nearest_terms_job(spark: SparkSession, listings: DataFrame, terms: Sequence[
         files.write_parquet(term_sets.repartitionByRange("term").sortWithinPartitions("term"), f"{path}/by_term")
         files.write_parquet(sim.set_sizes(term_sets, "listing_id"), f"{path}/sizes")
 
-    path = built_once(spark, "listing-term-index", columns, build, index_path)
+    return built_once(spark, "listing-term-index", columns, build, index_path)
+
+
+def nearest_terms_job(spark: SparkSession, listings: DataFrame, terms: Sequence[str], k: int = 4,
+                      index_path: str | None = None) -> DataFrame:
+    """The listings nearest to ``terms``; reads only the parts of the index that hold them."""
+    path = term_index(spark, listings, index_path)
     return sim.nearest_by_terms(spark.read.parquet(f"{path}/by_term"), terms, "listing_id", k,
                                 spark.read.parquet(f"{path}/sizes"))
 
 
+def category_searches_job(spark: SparkSession, listings: DataFrame, k: int = 4,
+                          index_path: str | None = None) -> DataFrame:
+    """The ``k`` listings nearest to each colour and property type that occur together.
+
+    Both texts are trimmed and lower-cased, and searched as terms where the vocabulary has them.
+    """
+    path = term_index(spark, listings, index_path)
+    term_sets = spark.read.parquet(f"{path}/by_term")
+    searches = listings.select(*[F.lower(F.trim(c)).alias(c) for c in ("color", "property_type")]).dropna().distinct()
+    query = F.struct("color", "property_type")
+    known = (searches.select(query.alias("query"), F.explode(F.array("color", "property_type")).alias("term"))
+             .join(spark.read.parquet(f"{path}/vocabulary").select("term"), "term", "left_semi")
+             .groupBy("query").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    found = sim.nearest_by_term_sets(term_sets, spark.read.parquet(f"{path}/sizes"), known, "listing_id", k=k)
+    return found.select("query.*", "rank", "listing_id", "distance")
+
+
+def listing_category_searches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_searches_job(spark, table(spark, base_dir, "listings"))
+
+
 def listing_nearest_by_terms(spark: SparkSession, base_dir: str,
                              terms: Sequence[str] = ("pool", "sauna"), k: int = 4) -> DataFrame:
     return nearest_terms_job(spark, table(spark, base_dir, "listings"), terms, k)

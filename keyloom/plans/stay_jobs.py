@@ -81,6 +81,39 @@ def destination_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame
     return monthly_summary(*[table(spark, base_dir, t) for t in ("stay_booking", "stay_supply", "stay_visitors")])
 
 
+def enrichment_gaps(booking: DataFrame, supply: DataFrame, visitors: DataFrame, terms: DataFrame
+                    ) -> DataFrame:
+    """Runs of stay dates that the enrichment's inner joins lose, per search term.
+
+    A run is as long as possible: consecutive days of one term that the same inputs
+    (``missing``) lack. ``lost_rows`` counts the measure rows that it holds.
+    """
+    measures = {"booking": booking, "supply": supply, "visitors": visitors}
+    counts = None
+    for name, df in measures.items():  # summed apart first, so only one row a day is shuffled on
+        own = df.where("stay_date IS NOT NULL").select(*KEYS, *[
+            F.lit(int(n == name)).cast("bigint").alias(n) for n in measures])
+        counts = own if counts is None else counts.unionByName(own)
+    days = counts.groupBy(KEYS).agg(*[F.sum(n).alias(n) for n in measures]).join(
+        terms.select("search_term_uuid").distinct().withColumn("known", F.lit(True)), "search_term_uuid", "left")
+    missing = F.array_compact(F.array(*[F.when(F.col(n) == 0, F.lit(n)) for n in measures],
+                                      F.when(F.col("known").isNull(), F.lit("terms"))))
+    lost = days.select(*KEYS, missing.alias("missing"), sum(F.col(n) for n in measures).alias("rows")).where(
+        F.size("missing") > 0)
+    # days of one run are as far from a fixed date as their place among the term's days
+    place = F.row_number().over(Window.partitionBy("search_term_uuid", "missing").orderBy("stay_date"))
+    return lost.withColumn("run", F.date_sub("stay_date", place)).groupBy(
+        "search_term_uuid", "missing", "run").agg(
+        F.min("stay_date").alias("gap_start"), F.max("stay_date").alias("gap_end"),
+        F.count(F.lit(1)).alias("days"), F.sum("rows").alias("lost_rows")).select(
+        "search_term_uuid", "gap_start", "gap_end", "days", "missing", "lost_rows")
+
+
+def stay_enrichment_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrichment_gaps(*[table(spark, base_dir, t) for t in (
+        "stay_booking", "stay_supply", "stay_visitors", "search_terms")])
+
+
 def stay_dimension_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "stay_booking").join(
         table(spark, base_dir, "search_terms"), "search_term_uuid", "inner")
@@ -246,3 +279,23 @@ w AS (
 SELECT *, CASE WHEN searches <> 0 THEN bookings / searches END AS bookings_per_search
 FROM b FULL JOIN s USING (search_term_uuid, stay_month) FULL JOIN w USING (search_term_uuid, stay_month)
 """
+
+STAY_ENRICHMENT_GAPS_SQL = """
+WITH d AS (
+  SELECT search_term_uuid, stay_date, count(*) AS n, list_distinct(list(t)) AS has FROM (
+    SELECT search_term_uuid, stay_date, 'booking' AS t FROM stay_booking
+    UNION ALL SELECT search_term_uuid, stay_date, 'supply' FROM stay_supply
+    UNION ALL SELECT search_term_uuid, stay_date, 'visitors' FROM stay_visitors)
+  WHERE stay_date IS NOT NULL GROUP BY 1, 2),
+m AS (
+  SELECT search_term_uuid, stay_date, n, list_filter(['booking', 'supply', 'visitors', 'terms'], lambda x:
+    CASE WHEN x = 'terms' THEN s.u IS NULL ELSE NOT list_contains(has, x) END) AS missing
+  FROM d LEFT JOIN (SELECT DISTINCT search_term_uuid AS u FROM search_terms) s ON s.u = search_term_uuid),
+b AS (
+  SELECT *, CASE WHEN lag(stay_date) OVER w = stay_date - 1 AND lag(missing) OVER w = missing THEN 0 ELSE 1 END AS new
+  FROM m WINDOW w AS (PARTITION BY search_term_uuid ORDER BY stay_date)),
+r AS (SELECT *, sum(new) OVER (PARTITION BY search_term_uuid ORDER BY stay_date) AS run FROM b)
+SELECT search_term_uuid, min(stay_date) AS gap_start, max(stay_date) AS gap_end, count(*)::BIGINT AS days, missing,
+       sum(n)::BIGINT AS lost_rows
+FROM r WHERE len(missing) > 0 GROUP BY search_term_uuid, run, missing
+"""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from fractions import Fraction as Q
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators import spatial as sp
+from keyloom.plans import spatial_jobs
 from keyloom.sources.geotext import parse_wkt
+from keyloom.sources.tables import TRIPS, read_table
 
 # Square with a square hole, an L-shaped (concave) polygon, and the hole's filler.
 SQUARE_WITH_HOLE = [[(20.0, 40.0), (20.08, 40.0), (20.08, 40.08), (20.0, 40.08), (20.0, 40.0)],
@@ -278,3 +281,48 @@ def test_no_shapes_give_no_cells_and_no_pairs(spark):
     assert sp.grid_assignment(points, none).count() == 0
     assert sp.polygon_pairs(none).count() == 0
     assert sp.join_within_indexed(points, sp.zorder_cover(none), none).count() == 0
+
+
+@pytest.fixture(scope="module")
+def names_at(spark, sf001):
+    """Names of all neighbourhoods around a point given as text, tried one by one."""
+    polys = sp.polygons_from_geojson(read_table(spark, sf001, "neighborhoods"), "region_id", "geojson")[0].collect()
+    shapes = [(p.neighborhood, [[(q.x, q.y) for q in ring] for ring in p.rings]) for p in polys]
+    boxes = [(name, rings, [f(q[i] for ring in rings for q in ring) for i in (0, 1) for f in (min, max)])
+             for name, rings in shapes]
+
+    def find(x, y):
+        try:
+            x, y = float(x.strip(" ")), float(y.strip(" "))
+        except (AttributeError, ValueError):
+            return set()
+        return {name for name, rings, (x0, x1, y0, y1) in boxes
+                if x0 <= x <= x1 and y0 <= y <= y1 and exact_class(x, y, rings) == 1}
+    return find
+
+
+def test_flows_and_daily_pickups_match_brute_force(spark, sf001, names_at):
+    trips, shapes = read_table(spark, sf001, "trips"), read_table(spark, sf001, "neighborhoods")
+    rows = trips.collect()
+    flows, first = Counter(), {}
+    for r in rows:
+        ends = names_at(r.pickup_longitude, r.pickup_latitude), names_at(r.dropoff_longitude, r.dropoff_latitude)
+        flows.update((a, b) for a in ends[0] for b in ends[1])
+        texts = [(t is None, (t or "").encode()) for t in (r.pickup_longitude, r.pickup_latitude)]
+        first[r.trip_id] = min(first.get(r.trip_id, ((r.ingested_at, r.pickup_datetime, texts), r)),
+                               ((r.ingested_at, r.pickup_datetime, texts), r), key=lambda v: v[0])
+    got = {(r.pickup_neighborhood, r.dropoff_neighborhood): r.trips
+           for r in spatial_jobs.trip_flows(trips, shapes).collect()}
+    assert got == dict(flows) and len(got) > 10
+    daily = Counter((name, r.pickup_datetime.date()) for _, r in first.values()
+                    for name in names_at(r.pickup_longitude, r.pickup_latitude))
+    recount = spatial_jobs.daily_pickups(trips, shapes)
+    assert {(r.neighborhood, r.pickup_date): r.pickups for r in recount.collect()} == dict(daily)
+
+    off = recount.withColumn("pickups", F.col("pickups") + F.when(F.col("neighborhood").isNull(), 1).otherwise(0))
+    assert spatial_jobs.pickup_differences(recount, recount).isEmpty()
+    assert spatial_jobs.pickup_differences(recount, off).count() == sum(name is None for name, _ in daily)
+
+
+def test_no_trips_have_no_hot_spots(spark):
+    assert spatial_jobs.hot_spots(spark.createDataFrame([], TRIPS)).isEmpty()
