@@ -38,14 +38,16 @@ def _spread(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_BUCKETS)).cast("int")
 
 
-def propagate(edges: DataFrame, n_shards: int, quota: int, max_sweeps: int = 6) -> DataFrame:
+def propagate(edges: DataFrame, n_shards: int, quota: int, max_sweeps: int = 12) -> DataFrame:
     """Shard preference of every linked id: ``(id, lead, shard)``.
 
-    ``edges`` has columns ``a`` and ``b``. Sweeps alternate: in one, ids follow
-    neighbours with smaller ids, in the next those with larger ids, so that
-    two neighbours never swap places. An id moves when more of these
-    neighbours are in the new shard than in its own. A shard accepts the moves
-    with the largest gains while it holds fewer than ``quota`` linked ids.
+    ``edges`` has columns ``a`` and ``b``. In the first sweep ids follow neighbours
+    with smaller ids. Later each link draws which end follows the other, all links to
+    larger neighbours alike, so that two neighbours never swap places and moves in both
+    directions can be exchanged. An id moves when more of the neighbours it follows are
+    in the new shard than in its own. Two shards first exchange equally many ids, which
+    full ones can do too; then a shard accepts the moves with the largest gains while
+    it holds fewer than ``quota`` linked ids.
     """
     ends = stored(edges.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("a").alias("other"))).where("id != other")
@@ -59,14 +61,16 @@ def propagate(edges: DataFrame, n_shards: int, quota: int, max_sweeps: int = 6)
                 F.pmod("index", F.lit(n_shards)).cast("int").alias("shard")), "shard-labels")
     still = 0
     for sweep in range(max_sweeps):
-        followed = ends.where("other < id" if sweep % 2 == 0 else "other > id")
+        upwards = F.pmod(F.xxhash64(F.least("id", "other"), F.lit(sweep)), F.lit(2)) == 1 if sweep else F.lit(False)
+        followed = ends.where((F.col("other") > F.col("id")) == upwards)
         votes = (followed.join(labels.select(F.col("id").alias("other"), F.col("shard").alias("to")),
                                "other").groupBy("id", "to").agg(F.count(F.lit(1)).alias("n")))
         best = (votes.join(labels, "id").groupBy("id").agg(
             F.max(F.struct("n", F.xxhash64("id", "to").alias("draw"), "to")).alias("best"),
-            F.coalesce(F.sum(F.expr("CASE WHEN to = shard THEN n END")), F.lit(0)).alias("here")))
+            F.coalesce(F.sum(F.expr("CASE WHEN to = shard THEN n END")), F.lit(0)).alias("here"),
+            F.first("shard").alias("shard")))
         moves = stored(best.where("best.n > here").select(
-            "id", F.col("best.to").alias("to"),
+            "id", "shard", F.col("best.to").alias("to"),
             (-F.floor(F.log2(F.col("best.n") - F.col("here")))).cast("int").alias("level"),
             _spread("id").alias("part")), "shard-moves")
         if moves.isEmpty():
@@ -75,13 +79,20 @@ def propagate(edges: DataFrame, n_shards: int, quota: int, max_sweeps: int = 6)
                 break
             continue
         still = 0
+        back = moves.groupBy(F.col("shard").alias("to"), F.col("to").alias("shard")).agg(
+            F.count(F.lit(1)).alias("back"))
+        moves = stored(numbered(moves, ["shard", "to"], (F.col("level") + 64) * _BUCKETS + F.col("part"), ["id"])
+                       .join(back, ["shard", "to"], "left").select(
+                           "id", "to", "level", "part",
+                           F.coalesce(F.col("index") < F.col("back"), F.lit(False)).alias("exchanged")), "shard-moves")
+        exchanged, moves = moves.where("exchanged").select("id", "to"), moves.where("NOT exchanged")
         held = labels.groupBy(F.col("shard").alias("to")).agg(F.count(F.lit(1)).alias("held"))
         so_far = Window.partitionBy("to").orderBy("level", "part")
         open_parts = (moves.groupBy("to", "level", "part").agg(F.count(F.lit(1)).alias("n"))
                       .withColumn("total", F.sum("n").over(so_far)).join(held, "to", "left")
                       .where(F.col("total") + F.coalesce("held", F.lit(0)) <= quota)
                       .select("to", "level", "part"))
-        accepted = moves.join(open_parts, ["to", "level", "part"]).select("id", "to")
+        accepted = moves.join(open_parts, ["to", "level", "part"]).select("id", "to").unionByName(exchanged)
         labels = stored(labels.join(accepted, "id", "left").select(
             "id", "lead", F.coalesce("to", "shard").alias("shard")), "shard-labels")
     return labels

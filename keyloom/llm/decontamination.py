@@ -19,9 +19,17 @@ from keyloom.session import broadcast_if_small
 _FILTER_BITS = 22
 
 
+#: Scripts written without spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def plain_words(text: str) -> Column:
-    """Lower-cased letters, marks and digits, with one space for anything between."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+    """Lower-cased letters, marks and digits, with one space for anything between.
+
+    In scripts without spaces every character is a word.
+    """
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.when(words.rlike(_UNSPACED), F.regexp_replace(words, f"({_UNSPACED})", " $1 ")).otherwise(words)
 
 
 def best_match(pattern: dict[int, int], length: int, words) -> tuple[int, int]:
@@ -91,19 +99,19 @@ class PieceIndex:
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", edit_percent: int = 20,
-               min_words: int = 8, block_items: int = 20_000) -> DataFrame:
+               min_words: int = 1, block_items: int = 20_000) -> DataFrame:
     """Occurrences of ``items`` in ``docs``: ``(id_col, item_col, distance, item_words, end_word)``.
 
     One row for each document and item whose words occur in the document with
     edits of at most ``edit_percent`` hundredths of the item's words; the
-    closest occurrence counts. Case and punctuation are ignored. Items of under
-    ``min_words`` words are too short to tell a leak and match nothing, as do
-    null texts. Items are searched in blocks of about ``block_items``, each with one
+    closest occurrence counts. Case and punctuation are ignored. Short items thus
+    match exactly. Those of under ``min_words`` words match nothing, as do null texts and
+    those without a word. Items are searched in blocks of about ``block_items``, each with one
     pass over the documents.
     """
     known = items.select(F.col(item_col).cast("long").alias("item"),
                          plain_words(item_text_col).alias("words")).where(
-        F.size(F.split(F.trim("words"), " ")) >= min_words).distinct()
+        (F.trim("words") != "") & (F.size(F.split(F.trim("words"), " +")) >= min_words)).distinct()
     blocks = -(-known.count() // block_items)
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = (f"`{id_col}` {id_type}, `{item_col}` long, distance int, item_words int, "
@@ -153,11 +161,12 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
                       corpus_table(spark, base_dir, "benchmark"))
 
 
-def drop_leaking(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``docs`` without those that contain a benchmark item.
+def drop_leaking(spark: SparkSession, docs: DataFrame, base_dir: str, min_words: int = 8) -> DataFrame:
+    """``docs`` without those that contain a benchmark item of at least ``min_words`` words.
 
-    Decisions go back to the rows by ``doc_id``; rows without one stay.
+    Shorter items, such as one-word answers, also occur in texts that never saw the
+    benchmark. Decisions go back to the rows by ``doc_id``; rows without one stay.
     """
-    leaks = stored(find_items(docs, corpus_table(spark, base_dir, "benchmark"))
+    leaks = stored(find_items(docs, corpus_table(spark, base_dir, "benchmark"), min_words=min_words)
                    .where("doc_id IS NOT NULL").select("doc_id").distinct(), "leaking-documents")
     return docs.join(broadcast_if_small(leaks, 500_000), "doc_id", "left_anti")

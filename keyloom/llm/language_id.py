@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import corpus_table, stored
 from keyloom.llm.words import slices, text_buffer
+from keyloom.session import broadcast_if_small
 
 UNDETERMINED = "und"
 _WINDOW = 256
@@ -107,15 +108,20 @@ def labelled_excerpts(docs: DataFrame, text_col: str, lang_col: str, per_languag
     """A bounded sample of excerpts, about as many texts for each language.
 
     Texts are drawn by a hash of their content over the whole table; each gives
-    up to four excerpts spread over its length.
+    up to four excerpts spread over its length. ``max_samples`` is shared out evenly, so
+    that no language is left out however many there are.
     """
     counts = docs.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_texts"))
+    languages = max(1, counts.count())
     draw = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) * F.col("_texts")
-    drawn = docs.join(counts, lang_col).where(draw < per_language * 1_000_000)
+    drawn = docs.join(broadcast_if_small(counts, 100_000), lang_col).where(draw < per_language * 1_000_000)
     begin = [F.floor(F.length(text_col) * i / _EXCERPTS) + 1 for i in range(_EXCERPTS)]
     rows = drawn.select(lang_col, F.explode(F.array_distinct(F.array(
-        *[F.substring(F.col(text_col), b.cast("int"), F.lit(_WINDOW)) for b in begin]))))
-    return [tuple(r) for r in rows.limit(max_samples).collect()]
+        *[F.substring(F.col(text_col), b.cast("int"), F.lit(_WINDOW)) for b in begin]))).alias("_excerpt"))
+    order = Window.partitionBy(lang_col).orderBy(F.xxhash64("_excerpt"), "_excerpt")
+    own = rows.distinct().withColumn("_place", F.row_number().over(order)).where(
+        F.col("_place") <= max(1, max_samples // languages))
+    return [tuple(r) for r in own.select(lang_col, "_excerpt").collect()]
 
 
 def identify(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",

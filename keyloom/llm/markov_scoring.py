@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import corpus_table, stored
@@ -78,11 +78,18 @@ class Vocabulary:
 
 
 def learn_vocabulary(counts: DataFrame, n_own: int, n_classes: int, n_frequent: int) -> Vocabulary:
-    """Collect what every task needs: totals, class masses and ``n_frequent`` words."""
+    """Collect what every task needs: totals, class masses and the most frequent words.
+
+    These are all words found equally often or more, as far as they are no more than ``n_frequent``.
+    """
     group = F.pmod("token", F.lit(n_classes))
     classes = {r.c: r for r in counts.groupBy(group.alias("c")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
-    top = counts.orderBy(F.desc("n"), "token").limit(n_frequent).toPandas()
+    so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = (counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).select("n", so_far.alias("total"))
+             .where(F.col("total") <= n_frequent).agg(F.min("n")).first()[0])
+    top = counts.where(F.col("n") >= F.lit(least)).select("token", "n").toPandas().sort_values(
+        ["n", "token"], ascending=[False, True])
     token = top["token"].to_numpy(np.int64)
     n = top["n"].to_numpy(np.int64)
     rank = np.arange(len(token))

@@ -52,3 +52,12 @@ def test_numbers_are_gapless(spark):
     for g in range(3):
         own = sorted(r["index"] for r in out if r.g == g)
         assert own == list(range(len(own)))
+
+
+def test_pairs_meet_when_every_document_has_a_copy(spark, scratch_dir):
+    rows = [(i, f"text {i % 6000}", "", "", "") for i in range(12000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    shards = defaultdict(set)
+    for r in document_shards(spark, scratch_dir).collect():
+        shards[r.doc_id % 6000].add(r.shard)
+    assert sum(len(s) == 1 for s in shards.values()) >= 0.95 * 6000

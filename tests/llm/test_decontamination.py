@@ -42,14 +42,14 @@ def test_finds_what_brute_force_finds(spark, scratch_dir):
     expected = {}
     for doc_id, text, *_ in docs:
         own = (text or "").lower().replace(",", "").split()
-        for item_id, item in items[:12] + items[-1:]:
+        for item_id, item in items[:13] + items[-1:]:
             distance = brute_force(item.split(), own)
             if distance <= len(item.split()) * 20 // 100:
                 expected[doc_id, item_id] = distance
     assert got == expected and len(got) > 30
     items_df.write.parquet(f"{scratch_dir}/benchmark.parquet")
     left = drop_leaking(spark, docs_df, scratch_dir)
-    leaking = {d for d, _ in expected}
+    leaking = {d for d, i in expected if i != 90}  # too short to tell a leak
     assert sorted(r.doc_id for r in left.where("doc_id IS NOT NULL").collect()) == sorted(
         d[0] for d in docs if d[0] is not None and d[0] not in leaking)
     assert left.columns == docs_df.columns
@@ -60,3 +60,12 @@ def test_nothing_to_search(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_items(docs, none).count() == 0
     assert find_items(docs.limit(0), none).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "So he said: Red, green BLUE!"), (2, "red green"), (3, "今日は東京タワーに行きます。"),
+                                  (4, "今日は京都に行きます。")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red green blue"), (2, "東京タワー"), (3, "?!"), (4, "green")],
+                                  "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.distance) for r in find_items(docs, items).collect())
+    assert got == [(1, 1, 0), (1, 4, 0), (2, 4, 0), (3, 2, 0)]

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyloom.llm.language_id import (
-    document_languages, held_out_quarter, identify, keep_identified,
+    document_languages, held_out_quarter, identify, keep_identified, labelled_excerpts,
 )
 from keyloom.llm.tables import corpus_table
 
@@ -50,3 +50,10 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None, 0.0, "")], SCHEMA)
     assert [tuple(r) for r in identify(docs, F.lit(True)).collect()] == [(1, "und", 0.0)]
     assert identify(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_sample_holds_every_language(spark):
+    rows = [(f"l{i % 30}", f"word {i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = labelled_excerpts(docs, "text", "lang", 400, 90)
+    assert len(found) <= 90 and {lang for lang, _ in found} == {lang for lang, _ in rows}
