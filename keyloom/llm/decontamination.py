@@ -19,8 +19,9 @@ from keyloom.session import broadcast_if_small
 _FILTER_BITS = 22
 
 
-#: Scripts written without spaces between words.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts written without spaces, by code points: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = (r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}"
+             r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
 
 
 def plain_words(text: str) -> Column:
@@ -29,7 +30,7 @@ def plain_words(text: str) -> Column:
     In scripts without spaces every character is a word.
     """
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.when(words.rlike(_UNSPACED), F.regexp_replace(words, f"({_UNSPACED})", " $1 ")).otherwise(words)
+    return F.when(F.col(text).rlike(_UNSPACED), F.regexp_replace(words, f"({_UNSPACED})", " $1 ")).otherwise(words)
 
 
 def best_match(pattern: dict[int, int], length: int, words) -> tuple[int, int]:
