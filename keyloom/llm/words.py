@@ -24,7 +24,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, ``n`` or more.
 
     Only a small table is kept: every function sent to a task carries a copy.
@@ -91,7 +91,7 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         lo = starts[i]
         j = max(i + 1, int(np.searchsorted(starts, lo + _CHUNK)))
         hi = ends[j - 1]
-        up, down = _powers(int(hi - lo) + 1)
+        up, down = powers(int(hi - lo) + 1)
         total = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(value[raw[lo:hi]] * up[:hi - lo], out=total[1:])
         s, e = starts[i:j] - lo, ends[i:j] - lo

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
-from keyloom.llm.piece_encoding import decode, default_model, encode, encoded_documents
+from keyloom.llm.piece_encoding import _new_parts, decode, default_model, encode, encoded_documents
 from keyloom.llm.tables import corpus_table
 
 SCHEMA = "doc_id long, text string, pieces string, ids string, chunk string"
@@ -49,3 +50,17 @@ def test_no_documents(spark, scratch_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/docs")
     assert encode(spark.read.parquet(f"{scratch_dir}/docs"), default_model()).where(
         F.lit(True)).count() == 0
+
+
+def test_each_piece_is_joined_once():
+    """Many words that share their substrings add no rows to the join with the piece table."""
+    model = default_model()
+    names = [model.pieces[i] for i in model.plain if len(model.pieces[i]) > 1]
+    rnd = random.Random(3)
+    texts = [" ".join("".join(rnd.choices("aehinorst", k=9)) for _ in range(500)) for _ in range(40)]
+    rows = pa.StructArray.from_arrays([pa.array(texts)], ["text"])
+    batches = [pa.RecordBatch.from_arrays([rows.slice(i, 10)], ["row"]) for i in range(0, 40, 10)]
+    out = pa.Table.from_batches(_new_parts(0, names)(batches)).to_pydict()
+    parts = [p for p in out["piece"] if p is not None]
+    assert len(parts) == len(set(parts)) and set(parts) <= set(names)
+    assert [r["text"] for r in out["row"] if r is not None] == texts
