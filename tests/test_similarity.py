@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyloom.operators import similarity as sim
@@ -34,6 +36,22 @@ def test_similar_sets_match_brute_force(spark, t):
     assert got == expected and len(got) > 30
 
 
+def test_unlike_sets_with_common_terms_share_no_key(spark):
+    """Every set holds the same common terms; only those that are nearly equal become candidates."""
+    rnd = np.random.default_rng(5)
+    sets = [np.append(np.arange(20), rnd.integers(100, 1 << 40, 50)) for _ in range(400)]
+    sets += [np.append(s[:-1], 99) for s in sets[:40]]
+    terms = pa.array([np.array([hash((int(x), 7)) for x in s], np.int64) for s in sets], pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sets))), terms], ["id", "terms"])
+    owners = {}
+    for part in sim._band_keys(100, 10)([batch]):
+        for i, keys in zip(part.column(0).to_pylist(), part.column(2).to_pylist()):
+            for key in keys:
+                owners.setdefault(key, []).append(i)
+    found = {pair for ids in owners.values() for pair in itertools.combinations(ids, 2)}
+    assert {(i, 400 + i) for i in range(40)} <= found and len(found) < 100
+
+
 def test_second_search_reuses_the_index(spark, sf01, scratch_dir, monkeypatch):
     listings = spark.read.parquet(f"{sf01}/listings.parquet")
     first = listing_jobs.nearest_terms_job(spark, listings, ["pool", "sauna"]).collect()
