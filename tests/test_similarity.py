@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,13 @@ def test_unlike_sets_with_common_terms_share_no_key(spark):
     assert {(i, 400 + i) for i in range(40)} <= found and len(found) < 100
 
 
+def test_small_sets_are_joined_on_two_terms(spark):
+    rows = [(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, ["a", "b", "c", "d"]), (4, ["x"])]
+    df = spark.createDataFrame(rows, "id int, terms array<string>")
+    got = {(r.a, r.b): r.similarity for r in sim.similar_sets(df, "id", "terms", Fraction(2, 3)).collect()}
+    assert got == {(1, 2): 2 / 3, (2, 3): 0.75}
+
+
 def test_second_search_reuses_the_index(spark, sf01, scratch_dir, monkeypatch):
     listings = spark.read.parquet(f"{sf01}/listings.parquet")
     first = listing_jobs.nearest_terms_job(spark, listings, ["pool", "sauna"]).collect()
