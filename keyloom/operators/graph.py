@@ -208,7 +208,8 @@ def shortest_paths(edges: DataFrame, landmarks: DataFrame, src: str = "src", dst
     joins the newest frontier with the reversed edges and drops pairs already
     reached. Landmarks are at distance 0 from themselves. What was reached is
     kept in a few parts; two parts of equally many rounds become one, so a row
-    is rewritten only about log2(rounds) times.
+    is rewritten only about log2(rounds) times. Joins are merged, not broadcast: a
+    broadcast in every round would send the same rows through the driver again and again.
     """
     e = (edges.where(F.col(src) != F.col(dst))
               .select(F.col(src).alias("prev"), F.col(dst).alias("id")).distinct())
@@ -219,10 +220,10 @@ def shortest_paths(edges: DataFrame, landmarks: DataFrame, src: str = "src", dst
     parts = [(1, frontier)]
     for step in itertools.count(1):
         reached = functools.reduce(DataFrame.unionByName, [part for _, part in parts])
-        nxt = (frontier.join(e, "id")
+        nxt = (frontier.join(e.hint("merge"), "id")
                        .select(F.col("prev").alias("id"), "landmark")
                        .distinct()
-                       .join(reached.select("id", "landmark"), ["id", "landmark"], "left_anti")
+                       .join(reached.select("id", "landmark").hint("merge"), ["id", "landmark"], "left_anti")
                        .withColumn("distance", F.lit(step)))
         frontier = cut_lineage(nxt)
         if frontier.isEmpty():
