@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pathlib
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators import keychain as kc
+from keyloom.plans import keychain_jobs
 
 ROWS = [
     ("k1", "A", "a1"), ("k1", "A", "a2"),
@@ -127,3 +129,14 @@ def test_type_split_keeps_an_empty_type(spark, scratch_dir):
     rows = [("k", t, "v", None, None) for t in ("", "MLS", "a/b =c", None, "MLS")]
     out = type_split_job(spark, spark.createDataFrame(rows, KEYCHAINS), f"{scratch_dir}/split")
     assert {r.key_type: r.rows for r in out.collect()} == {"": 1, "MLS": 2, "a/b =c": 1}
+
+
+def test_stored_combinations_are_packed(spark, scratch_dir):
+    """Many alike objects take little room, and keep their nulls and odd characters."""
+    rows = [("k", t, f'{t} "{i}", é') for t in ("UNIT_UUID", "PARCEL_ID", "MLS_SALES_ID") for i in range(20)]
+    keychains = spark.createDataFrame(rows, "keychain_id string, key_type string, key_value string")
+    out = keychain_jobs.combination_json_job(spark, keychains, out_path=scratch_dir)
+    assert out.distinct().count() == 20 ** 3 and out.where("mls_listing_id IS NOT NULL").isEmpty()
+    raw = spark.read.text(f"{scratch_dir}/objects").selectExpr("sum(length(value))").first()[0]
+    stored = sum(p.stat().st_size for p in pathlib.Path(scratch_dir, "objects").glob("part-*"))
+    assert stored * 5 < raw
