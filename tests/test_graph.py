@@ -185,3 +185,19 @@ def test_gexf_export_matches_links(spark, sf01):
         SELECT 'node', v, '', v FROM (SELECT s AS v FROM l UNION SELECT d FROM l)
         UNION ALL SELECT 'edge', s, d, t FROM l""").fetchall())
     assert got == want
+
+
+def test_landmark_search_broadcasts_nothing(spark, scratch_dir, monkeypatch):
+    """Broadcasts in every round would add up in Spark's driver."""
+    plans, cut = [], g.cut_lineage
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(g, "cut_lineage", watched)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 3)], "src bigint, dst bigint")
+    paths = g.shortest_paths(edges, spark.createDataFrame([(3,)], "id bigint"))
+    maps = {r.id: r.distances for r in g.distance_map(paths).collect()}
+    assert maps == {3: {3: 0}, 2: {3: 1}, 4: {3: 1}, 1: {3: 2}}
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
