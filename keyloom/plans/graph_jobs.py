@@ -174,7 +174,8 @@ def landmark_routes(links: DataFrame, least_distance: int = 1) -> DataFrame:
     landmarks at ``least_distance`` or more."""
     maps = g.distance_map(landmark_paths(links))
     none = F.create_map().cast("map<bigint,int>")
-    every = g.vertices_from_edges(id_edges(links)).select("id").join(maps, "id", "left").select(
+    # merged, not broadcast: the maps of a large graph would all pass through Spark's driver
+    every = g.vertices_from_edges(id_edges(links)).select("id").join(maps.hint("merge"), "id", "left").select(
         "id", F.coalesce(F.col("distances").cast("map<bigint,int>"), none).alias("distances"))
     return g.map_keys_where(every, "distances", lambda hops: hops >= least_distance, "routes")
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from keyloom.operators import graph as g
+from keyloom.plans import graph_jobs
 from keyloom.sources.gexf import concatenated_parts, read_gexf_elements, write_gexf
 
 EDGE_SCHEMA = "src bigint, dst bigint"
@@ -201,3 +202,13 @@ def test_landmark_search_broadcasts_nothing(spark, scratch_dir, monkeypatch):
     maps = {r.id: r.distances for r in g.distance_map(paths).collect()}
     assert maps == {3: {3: 0}, 2: {3: 1}, 4: {3: 1}, 1: {3: 2}}
     assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
+
+
+def test_landmark_maps_are_not_broadcast(spark, scratch_dir):
+    links = spark.createDataFrame(
+        [(1, 2, "AUTO"), (2, 3, "MANUAL"), (3, 4, "AUTO")],
+        "source_id bigint, destination_id bigint, match_type string")
+    routes = graph_jobs.landmark_routes(links)
+    assert {r.id: (r.distances, r.routes) for r in routes.collect()} == {
+        1: ({3: 2}, "3"), 2: ({3: 1}, "3"), 3: ({3: 0}, ""), 4: ({}, "")}
+    assert "Broadcast" not in routes._jdf.queryExecution().executedPlan().toString()
