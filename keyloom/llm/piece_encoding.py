@@ -229,6 +229,11 @@ def _fold_side_by_side(edges: np.ndarray, size: np.ndarray, priority: np.ndarray
     return word, begin, end[word, begin] - begin
 
 
+def with_new(seen: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Both, which have no value in common, in order; a set union would hash them all again."""
+    return np.sort(np.concatenate([seen, new]))
+
+
 def _new_parts(text_at: int, names: list[str]):
     """A task that puts the substrings that may be pieces, each once, ahead of the rows that hold them."""
     def run(batches):
@@ -241,7 +246,7 @@ def _new_parts(text_at: int, names: list[str]):
                 raw, begin, end, keys, _ = _cut_words(part.column(1))
                 keys, at = np.unique(keys, return_index=True)
                 new = ~np.isin(keys, seen, assume_unique=True)
-                seen = np.union1d(seen if len(seen) < _KNOWN_WORDS else seen[:0], keys[new])
+                seen = with_new(seen if len(seen) < _KNOWN_WORDS else seen[:0], keys[new])
                 found = []
                 for _, _, codes, edges in _lattices(raw, begin[at[new]], end[at[new]], pieces):
                     size, word, i = np.nonzero(~sent[edges])

@@ -28,6 +28,9 @@ _MARGIN = 48
 _BROADCAST_ROWS = 500_000
 _PART_BYTES = 8 << 20
 _ROUNDS = 2
+# an odd number that spreads the hashes of neighbouring words, and the bits by which they are looked up
+_PAIR_FACTOR = 0x9E3779B97F4A7C15
+_PAIR_BITS = 22
 _PACKED = "part int, n int, rows binary"
 
 
@@ -106,12 +109,10 @@ def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: i
             text = np.repeat(np.arange(len(ids)), np.diff(first))
             for exact, (keys, places) in enumerate(
                     [seed_places(words, first), exact_places(words, first, min_words)]):
-                order = np.argsort(places, kind="stable")
-                keys, places = keys[order], places[order]
-                own = text[places]
                 part = (keys >> np.uint64(40)) % np.uint64(parts) + np.uint64(exact * parts)
-                now = part % np.uint64(_ROUNDS) == np.uint64(turn)
-                keys, places, own, part = keys[now], places[now], own[now], part[now]
+                now = np.flatnonzero(part % np.uint64(_ROUNDS) == np.uint64(turn))
+                keys, places, part = keys[now], places[now], part[now].astype(np.int32)
+                own = text[places]
                 # 40 or 32 bits are kept: false matches are rare, and their words are compared later
                 high = (keys >> np.uint64(32)).astype(np.uint8) * np.uint8(exact)
                 yield _dealt(part, [(keys & np.uint64(2**32 - 1)).astype(np.uint32),
@@ -282,27 +283,40 @@ def reach(x: np.ndarray, y: np.ndarray, cost: int) -> tuple[np.ndarray, np.ndarr
 
     Takes the two prefixes whose alignment scores best: 1 for an equal word,
     ``-cost`` for one that is changed, added or missing. All rows are aligned at
-    once, one antidiagonal after the other.
+    once, one antidiagonal after the other. Places too far off the main diagonal for a
+    score above 0 are left out, and so is a row once it cannot beat its best score.
     """
     n, width = x.shape
-    at = np.arange(width + 1)
-    low = np.int16(-10_000)
-    before, last = np.full((n, width + 1), low), np.full((n, width + 1), low)
-    last[:, 0] = 0
-    best, best_x, best_y = (np.zeros(n, np.int16) for _ in range(3))
+    x, y = np.ascontiguousarray(x.T), np.ascontiguousarray(y.T[::-1])
+    most = width // (1 + cost)
+    # row ``k + most + 1`` has the places with ``k`` more words of ``x`` than of ``y``; every other
+    # row is of the last antidiagonal, those between of the one before
+    scores = np.full((2 * most + 3, n), -10_000, np.int16)
+    scores[most + 1] = 0
+    rows, best, best_x, best_y = np.arange(n), *(np.zeros(n, np.int16) for _ in range(3))
     for total in range(1, 2 * width + 1):
-        now = last - np.int16(cost)
-        now[:, 1:] = np.maximum(now[:, 1:], last[:, :-1] - np.int16(cost))
-        i = at[max(1, total - width):min(width, total - 1) + 1]
-        if len(i):
-            equal = x[:, i - 1] == y[:, total - i - 1]
-            now[:, i] = np.maximum(now[:, i], before[:, i - 1] + np.where(equal, 1, -cost).astype(np.int16))
-        now[:, (at > total) | (total - at > width)] = low
-        top = now.argmax(axis=1)
-        score = now[np.arange(n), top]
-        better = score > best
-        best[better], best_x[better], best_y[better] = score[better], top[better], total - top[better]
-        before, last = last, now
+        far = min(most, total, 2 * width - total)
+        far -= (far + total) % 2
+        if far < 0:
+            continue
+        at, i, j = most + 1 - far, (total - far) // 2, width - (total + far) // 2
+        now = np.maximum(scores[at - 1:at + 2 * far:2], scores[at + 1:at + 2 * far + 2:2]) - np.int16(cost)
+        # the outermost places may have no word of one side
+        edge = int(far == total)
+        equal = x[i - 1 + edge:i + far - edge] == y[j + edge:j + far + 1 - edge]
+        inner = slice(edge, far + 1 - edge)
+        now[inner] = np.maximum(now[inner], scores[at:at + 2 * far + 1:2][inner]
+                                + np.where(equal, np.int16(1), np.int16(-cost)))
+        scores[at:at + 2 * far + 1:2] = now
+        better = np.flatnonzero(now.max(axis=0) > best[rows])
+        if len(better):
+            top = now[:, better].argmax(axis=0)
+            own = rows[better]
+            best[own], best_x[own], best_y[own] = now[top, better], i + top, total - i - top
+        if total % 8 == 0:
+            alive = scores.max(axis=0) + (2 * width - total + 1) // 2 > best[rows]
+            if 4 * alive.sum() < 3 * len(rows):
+                rows, scores, x, y = rows[alive], scores[:, alive], x[:, alive], y[:, alive]
     return best_x.astype(np.int64), best_y.astype(np.int64)
 
 
@@ -316,8 +330,14 @@ def _edges(words: list[np.ndarray], fill: int) -> np.ndarray:
 
 def edits_between(x: np.ndarray, y: np.ndarray) -> int:
     """Edit distance in words, by Myers' bit vectors."""
-    if np.array_equal(x, y):
-        return 0
+    # equal words at both ends change nothing
+    for _ in range(2):
+        n = min(len(x), len(y))
+        differ = np.flatnonzero(x[:n] != y[:n])
+        same = int(differ[0]) if len(differ) else n
+        x, y = x[same:][::-1], y[same:][::-1]
+    if min(len(x), len(y)) == 0:
+        return max(len(x), len(y))
     places: dict[int, int] = {}
     for i, word in enumerate(y.tolist()):
         places[word] = places.get(word, 0) | 1 << i
@@ -333,6 +353,30 @@ def edits_between(x: np.ndarray, y: np.ndarray) -> int:
     return distance
 
 
+def may_share_passage(xs: list[np.ndarray], ys: list[np.ndarray], min_words: int,
+                      edit_percent: int) -> np.ndarray:
+    """Which rows of ``xs`` and ``ys`` have enough neighbouring words in common for a passage.
+
+    An edit parts at most two pairs of neighbours, so a passage keeps all others. Pairs are looked up by
+    a few bits of their hash: some rows pass that should not, but none with a passage is left out.
+    """
+    least = min(n - 1 - 2 * (edit_percent * n // 100) for n in range(min_words, min_words + 100))
+    row_hash = mix(np.arange(1, len(xs) + 1, dtype=np.uint64))
+
+    def pairs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.array([len(x) for x in texts], np.int64)
+        row = np.repeat(np.arange(len(texts)), sizes)
+        words = np.concatenate([*texts, np.zeros(0, np.int64)]).view(np.uint64)
+        inner = np.flatnonzero(row[1:] == row[:-1])
+        keys = (words[inner] * np.uint64(_PAIR_FACTOR) + words[inner + 1]) ^ row_hash[row[inner]]
+        return row[inner], (keys * np.uint64(_PAIR_FACTOR) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+
+    known = np.zeros(1 << _PAIR_BITS, bool)
+    known[pairs(ys)[1]] = True
+    row, keys = pairs(xs)
+    return np.bincount(row[known[keys]], minlength=len(xs)) >= least
+
+
 def grown(xs: list[np.ndarray], ys: list[np.ndarray], spans: np.ndarray, min_words: int,
           edit_percent: int) -> list[tuple[int, int, int, int, int, int]]:
     """Chains grown at both ends: ``(row, x begin, x end, y begin, y end, edits)`` of the passages.
@@ -340,10 +384,7 @@ def grown(xs: list[np.ndarray], ys: list[np.ndarray], spans: np.ndarray, min_wor
     Where growth ends too early or takes in too many edits, it is tried again with
     cheaper and then with dearer edits.
     """
-    # a passage has at least so many equal words
-    equal = min_words * (100 - edit_percent) / 100
-    out, left = [], np.array([r for r, (x, y) in enumerate(zip(xs, ys, strict=True))
-                              if len(x) >= equal and np.isin(x, y).sum() >= equal], np.int64)
+    out, left = [], np.flatnonzero(may_share_passage(xs, ys, min_words, edit_percent))
     for cost in (2, 1, max(2, -(-100 // max(1, edit_percent)) - 1)):
         if len(left) == 0:
             break

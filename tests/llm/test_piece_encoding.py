@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
-from keyloom.llm.piece_encoding import _new_parts, decode, default_model, encode, encoded_documents
+from keyloom.llm.piece_encoding import (
+    _new_parts, decode, default_model, encode, encoded_documents, with_new,
+)
 from keyloom.llm.tables import corpus_table
 
 SCHEMA = "doc_id long, text string, pieces string, ids string, chunk string"
@@ -64,3 +68,19 @@ def test_each_piece_is_joined_once():
     parts = [p for p in out["piece"] if p is not None]
     assert len(parts) == len(set(parts)) and set(parts) <= set(names)
     assert [r["text"] for r in out["row"] if r is not None] == texts
+
+
+def test_known_words_are_merged_faster_than_hashed():
+    """Each slice of texts adds a few words to many known ones."""
+    values = np.unique(np.random.default_rng(5).integers(0, 2**63, 500_000).astype(np.uint64))
+    seen, new = np.delete(values, np.s_[::50]), values[::50]
+
+    def seconds(join):
+        runs = []
+        for _ in range(5):
+            began = time.perf_counter()
+            assert np.array_equal(join(seen, new), values)
+            runs.append(time.perf_counter() - began)
+        return min(runs)
+
+    assert seconds(with_new) < seconds(np.union1d)

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 
+from keyloom.llm import repeated_passages as module
 from keyloom.llm.repeated_passages import (
-    _GAP_COST, _SEED, chain_scores, chains, cut_repeated_passages, edits_between, repeated_passages,
+    _GAP_COST, _SEED, chain_scores, chains, cut_repeated_passages, edits_between, grown, repeated_passages,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string"
@@ -145,3 +146,16 @@ def test_edit_distances_equal_the_full_table():
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(none).count() == 0 and cut_repeated_passages(spark, none, "").count() == 0
+
+
+def test_only_texts_with_common_word_pairs_are_aligned(monkeypatch):
+    """Texts that share a seed and all other words, but in another order, hold no passage."""
+    aligned, reach = [], module.reach
+    monkeypatch.setattr(module, "reach", lambda x, y, cost: aligned.append(len(x)) or reach(x, y, cost))
+    rng = np.random.default_rng(4)
+    xs = [rng.permutation(2000)[:104] for _ in range(50)]
+    ys = [np.concatenate([rng.permutation(x[:48]), x[48:56], rng.permutation(x[56:])]) for x in xs]
+    edited = xs[0].copy()
+    edited[[2, 9, 20, 33, 41, 60, 70, 80, 90, 101]] = -1
+    found = grown([*xs, xs[0]], [*ys, edited], np.tile([48, 56, 48, 56], (51, 1)), 50, 20)
+    assert {f[0] for f in found} == {50} and max(aligned) < 5
