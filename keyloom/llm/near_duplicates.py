@@ -7,8 +7,9 @@ then confirmed on the full shingle sets.
 
 Work stays linear in hot groups: documents with equal sets are one class, each
 band bucket compares its members with one hub, and only buckets that still
-hold several components go on to a pairwise search, from which classes with
-too many shingles of their own are first ruled out exactly.
+hold several components go on to a pairwise search. What a pair can share is
+bounded there by what each of the two shares with their bucket's centre, which
+rules out most pairs of near copies that lie just below the limit.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # every pair that is still undecided
     for pairs in (_main_hub_pairs, _open_pairs):
         members = _open_members(buckets, groups, sets, percent)
-        more = pairs(members, percent).join(met, ["a", "b"], "left_anti")
+        more = pairs(members, sets, percent).join(met, ["a", "b"], "left_anti")
         more = stored(_confirmed(more, sets, percent), "near-duplicate-late-links")
         groups = _merged(groups, more)
 
@@ -215,26 +216,62 @@ def _open_members(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percen
     return stored(members.join(keys, "id"), "near-duplicate-open-members")
 
 
-def _main_hub_pairs(members: DataFrame, percent: int, n_hubs: int = 8) -> DataFrame:
-    """Members outside their bucket's largest component, with several members inside it."""
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main")).select(
-        "key", F.col("main.component").alias("main"))
-    members = members.join(main, "key")
-    hubs = members.where("component = main").groupBy("key").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id"))["id"]
-        for i in range(n_hubs)])).alias("hubs"))
+def _centred(members: DataFrame) -> DataFrame:
+    """``members`` with their bucket's largest component, ``main``, and its ``centre``.
+
+    The centre is the member with the fewest shingles of its own: of many
+    near copies, the one that is most like all others.
+    """
+    sizes = members.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min(F.struct("own", F.xxhash64("id").alias("draw"), "id")).alias("centre"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "centre")).alias("main")).select(
+        "key", F.col("main.component").alias("main"), F.col("main.centre.id").alias("centre"))
+    return members.join(main, "key")
+
+
+def _main_hub_pairs(members: DataFrame, sets: DataFrame, percent: int, n_hubs: int = 8) -> DataFrame:
+    """Members outside their bucket's largest component, with its centre and several others inside it."""
+    members = _centred(members)
+    hubs = members.where("component = main").groupBy("key").agg(F.array_distinct(F.array(
+        F.min("centre"), *[F.min(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id"))["id"]
+                           for i in range(n_hubs)])).alias("hubs"))
     pairs = members.where("component != main").join(hubs, "key").select(
         "id", F.explode("hubs").alias("hub"))
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _around_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with ``near`` and ``off``: shingles that they have in and outside their bucket's centre.
+
+    Only shingles that several components have are counted; no others can be
+    shared by a pair that is still undecided.
+    """
+    members = _centred(members)
+    shingles = sets.join(members.select("id", "component").distinct(), "id").select(
+        "id", "component", F.explode("shingles").alias("shingle"))
+    common = (shingles.groupBy("shingle").agg(F.min("component").alias("low"),
+                                              F.max("component").alias("high"))
+              .where("low != high").select("shingle"))
+    shared = stored(shingles.join(common, "shingle", "left_semi").groupBy("id").agg(
+        F.collect_list("shingle").alias("shared")), "near-duplicate-shared-sets")
+    near = F.size(F.array_intersect("shared", "centre_shared"))
+    places = members.select("id", "centre").distinct().join(shared, "id").join(shared.select(
+        F.col("id").alias("centre"), F.col("shared").alias("centre_shared")), "centre", "left").select(
+        "id", "centre", F.when(F.col("centre_shared").isNull(), 0).otherwise(near).alias("near"),
+        F.size("shared").alias("all"))
+    return stored(members.join(places, ["id", "centre"]).withColumn("off", F.expr("all - near")),
+                  "near-duplicate-centred")
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that share a bucket and could be linked, each once."""
+    members = _around_centres(members, sets)
     x, y = members.alias("x"), members.alias("y")
+    most = "(least(x.near, y.near) + least(x.off, y.off))"
     return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
                   & (F.col("x.component") != F.col("y.component"))
-                  & F.expr(_may_link(percent, "x.n", "y.n", "least(x.n - x.own, y.n - y.own)"))
+                  & F.expr(_may_link(percent, "x.n", "y.n", most))
                   & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
                   ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from keyloom.llm import near_duplicates
 from keyloom.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, lang string, component string, id string"
@@ -66,3 +67,23 @@ def test_one_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_below_the_limit_are_not_compared_pair_by_pair(spark):
+    # made-up sets in one bucket: 60 near copies of 200 shingles and 20 sets that lie just below the
+    # limit to them, all of which share 8 others with the 7th near copy; one more set is like that copy
+    base, other = set(range(200)), set(range(1000, 1008))
+    near = {i: base - {i} | {2000 + i} for i in range(60)}
+    near[7] |= other | {2100}
+    far = {100 + i: base - set(range(60 + i, 93 + i)) | other | set(range(3000 + 25 * i, 3025 + 25 * i))
+           for i in range(20)}
+    far[200] = base - set(range(60, 90)) | other | set(range(5000, 5022))
+    assert [i for i, s in near.items() if len(s & far[200]) * 100 >= 75 * len(s | far[200])] == [7]
+    both = {**near, **far}
+    sets = spark.createDataFrame([(i, list(s)) for i, s in both.items()], "id long, shingles array<long>")
+    members = spark.createDataFrame(
+        [(1, i, 0 if i in near else i, len(s), len(s - base - other), [1]) for i, s in both.items()],
+        "key long, id long, component long, n int, own int, keys array<long>")
+    pairs = {tuple(r) for r in near_duplicates._open_pairs(members, sets, 75).collect()}
+    assert (7, 200) in pairs
+    assert {a for a, _ in pairs if a in near} == {7}
