@@ -63,10 +63,14 @@ def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _gathered(table: pa.Table, types: list[type]) -> list[np.ndarray]:
-    """All rows of one part."""
-    blocks = [unpack(data.as_buffer(), n.as_py(), types)
-              for n, data in zip(table.column("n"), table.column("rows"), strict=True)]
-    return [np.concatenate(c) for c in zip(*blocks, strict=True)]
+    """All rows of one part, unpacked one block after the other."""
+    sizes = table.column("n").to_pylist()
+    columns, at = [np.empty(sum(sizes), t) for t in types], 0
+    for n, data in zip(sizes, table.column("rows"), strict=True):
+        for column, block in zip(columns, unpack(data.as_buffer(), n, types), strict=True):
+            column[at:at + n] = block
+        at += n
+    return columns
 
 
 def exact_places(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +100,33 @@ def seed_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(keys), np.concatenate(places)
 
 
+def packed_seeds(batch, text_col: str, min_words: int, parts: int, turn: int):
+    """Packed seeds of a batch ``(id, text)``, first the short ones, then those of ``min_words`` words.
+
+    Large batches pack well; taking their seeds piece by piece keeps a task's memory small.
+    """
+    def hashed(piece):
+        raw, offsets = text_buffer(piece.column(1))
+        starts, ends, first = word_spans(raw, offsets)
+        return word_hashes(raw, starts, ends), first, piece.column(0).to_numpy()
+
+    def kept(words, first, ids, exact):
+        keys, places = exact_places(words, first, min_words) if exact else seed_places(words, first)
+        part = (keys >> np.uint64(40)) % np.uint64(parts) + np.uint64(exact * parts)
+        now = np.flatnonzero(part % np.uint64(_ROUNDS) == np.uint64(turn))
+        keys, places = keys[now], places[now]
+        own = np.searchsorted(first, places, side="right") - 1
+        # 40 or 32 bits are kept: false matches are rare, and their words are compared later
+        high = (keys >> np.uint64(32)).astype(np.uint8) * np.uint8(exact)
+        return (part[now].astype(np.int32), (keys & np.uint64(2**32 - 1)).astype(np.uint32),
+                high, ids[own], (places - first[own]).astype(np.int32))
+
+    pieces = [hashed(piece) for piece in slices([batch], text_col, 1 << 19)]
+    for exact in (0, 1):
+        part, *columns = (np.concatenate(c) for c in zip(*[kept(*p, exact) for p in pieces], strict=True))
+        yield _dealt(part, columns)
+
+
 def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: int, turn: int) -> DataFrame:
     """Packed seeds ``(key, id, place)``; parts from ``parts`` on hold those of ``min_words`` words.
 
@@ -103,20 +134,7 @@ def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: i
     """
     def run(batches):
         for batch in slices(batches, text_col, 1 << 22):
-            raw, offsets = text_buffer(batch.column(1))
-            starts, ends, first = word_spans(raw, offsets)
-            words, ids = word_hashes(raw, starts, ends), batch.column(0).to_numpy()
-            text = np.repeat(np.arange(len(ids)), np.diff(first))
-            for exact, (keys, places) in enumerate(
-                    [seed_places(words, first), exact_places(words, first, min_words)]):
-                part = (keys >> np.uint64(40)) % np.uint64(parts) + np.uint64(exact * parts)
-                now = np.flatnonzero(part % np.uint64(_ROUNDS) == np.uint64(turn))
-                keys, places, part = keys[now], places[now], part[now].astype(np.int32)
-                own = text[places]
-                # 40 or 32 bits are kept: false matches are rare, and their words are compared later
-                high = (keys >> np.uint64(32)).astype(np.uint8) * np.uint8(exact)
-                yield _dealt(part, [(keys & np.uint64(2**32 - 1)).astype(np.uint32),
-                                    high, ids[own], (places - first[own]).astype(np.int32)])
+            yield from packed_seeds(batch, text_col, min_words, parts, turn)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).where(
         "id IS NOT NULL").mapInArrow(run, _PACKED)
@@ -130,9 +148,14 @@ def _matches(seeds: DataFrame, parts: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         exact = table.column("part")[0].as_py() >= parts
         low, high, ids, places = _gathered(table, [np.uint32, np.uint8, np.int64, np.int32])
-        keys = low | high.astype(np.uint64) << np.uint64(32)
+        keys = high.astype(np.uint64)
+        keys <<= np.uint64(32)
+        keys |= low
+        del low, high
         order = np.argsort(keys)
-        same = keys[order[1:]] == keys[order[:-1]]
+        ordered = keys[order]
+        same = ordered[1:] == ordered[:-1]
+        del ordered
         order = order[np.append(same, False) | np.insert(same, 0, False)]
         order = order[np.lexsort((places[order], ids[order], keys[order]))]
         keys, ids, places = keys[order], ids[order], places[order]

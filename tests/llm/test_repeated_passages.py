@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from keyloom.llm import repeated_passages as module
 from keyloom.llm.repeated_passages import (
@@ -159,3 +161,18 @@ def test_only_texts_with_common_word_pairs_are_aligned(monkeypatch):
     edited[[2, 9, 20, 33, 41, 60, 70, 80, 90, 101]] = -1
     found = grown([*xs, xs[0]], [*ys, edited], np.tile([48, 56, 48, 56], (51, 1)), 50, 20)
     assert {f[0] for f in found} == {50} and max(aligned) < 5
+
+
+def test_seeds_of_large_batches_take_little_memory():
+    rnd = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rnd.integers(0, 9999, 600)) for _ in range(1200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1200), pa.int64()), pa.array(texts)], ["id", "text"])
+    tracemalloc.start()
+    try:
+        n = sum(sum(out.column("n").to_pylist()) for turn in range(module._ROUNDS)
+                for out in module.packed_seeds(batch, "text", 50, 80, turn))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 1200 * (593 + 592 + 551)
+    assert peak < 15 * batch.nbytes
