@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import corpus_table, stored
-from keyloom.llm.words import shingle_hashes, slices, text_buffer, word_hashes, word_spans
+from keyloom.llm.words import shingle_hashes, slices, text_buffer, tidy, word_hashes, word_spans
 from keyloom.session import broadcast_if_small
 
 _FILTER_BITS = 22
@@ -131,6 +131,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 
 def _searcher(index: PieceIndex, names: list[int | None], columns: list[str]):
+    @tidy
     def run(batches):
         for batch in slices(batches, "_words"):
             raw, offsets = text_buffer(batch.column(1))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import corpus_table, stored
-from keyloom.llm.words import slices, text_buffer
+from keyloom.llm.words import slices, text_buffer, tidy
 from keyloom.session import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -140,6 +140,7 @@ def identify(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_c
     net = train(labelled_excerpts(known.select(text_col, lang_col), text_col, lang_col,
                                   per_language, max_samples))
 
+    @tidy
     def run(batches):
         for batch in slices(batches, text_col):
             readable = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)

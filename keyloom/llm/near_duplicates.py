@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import corpus_table, stored
-from keyloom.llm.words import mix, shingle_hashes, slices, text_buffer, word_hashes, word_spans
+from keyloom.llm.words import mix, shingle_hashes, slices, text_buffer, tidy, word_hashes, word_spans
 from keyloom.operators.graph import connected_components
 from keyloom.session import broadcast_if_small
 
@@ -65,6 +65,7 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``set_a`` and ``set_b`` together identify the shingle set. A null text or
     one without words has no shingles and no bands.
     """
+    @tidy
     def run(batches):
         for batch in slices(batches, text_col):
             runs, at = _sets(batch, width)
@@ -89,6 +90,7 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def _shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str,
                   width: int) -> DataFrame:
     """The full shingle set of each document named in ``ids``."""
+    @tidy
     def run(batches):
         for batch in slices(batches, text_col):
             runs, at = _sets(batch, width)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.llm.tables import corpus_table
-from keyloom.llm.words import mix, powers, slices, text_buffer, word_hashes
+from keyloom.llm.words import mix, powers, slices, text_buffer, tidy, word_hashes
 
 _SPACE = "▁"
 # no piece crosses from another character into a space mark, or holds a line end or tab
@@ -236,6 +236,7 @@ def with_new(seen: np.ndarray, new: np.ndarray) -> np.ndarray:
 
 def _new_parts(text_at: int, names: list[str]):
     """A task that puts the substrings that may be pieces, each once, ahead of the rows that hold them."""
+    @tidy
     def run(batches):
         pieces, sent, seen = _Pieces(names), np.zeros(len(names) + 1, bool), np.zeros(0, np.uint64)
         sent[-1] = True
@@ -309,6 +310,7 @@ def _piece_ids(raw: np.ndarray, begin: np.ndarray, end: np.ndarray, pieces: _Pie
 
 def _folded(text_at: int, letters: dict[str, int], byte_ids: dict[int, int]):
     """A task that folds the words of each row with the pieces that came before it."""
+    @tidy
     def run(batches):
         names: list[str] = []
         ids, priority, pieces, known = np.zeros(0, np.int32), np.zeros(0, np.int32), _Pieces([]), _KnownWords()

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import corpus_table, stored
-from keyloom.llm.words import mix, shingle_hashes, slices, text_buffer, word_hashes, word_spans
+from keyloom.llm.words import (
+    mix, shingle_hashes, slices, text_buffer, tidy, word_hashes, word_spans,
+)
 from keyloom.session import broadcast_if_small
 
 _SEED = 8
@@ -31,6 +33,8 @@ _ROUNDS = 2
 # an odd number that spreads the hashes of neighbouring words, and the bits by which they are looked up
 _PAIR_FACTOR = 0x9E3779B97F4A7C15
 _PAIR_BITS = 22
+# the last bits of a seed's key, by which repeated ones are flagged
+_FLAG_BITS = 22
 _PACKED = "part int, n int, rows binary"
 
 
@@ -41,14 +45,14 @@ def pack(columns: list[np.ndarray]) -> bytes:
     return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
 
 
-def unpack(data: bytes, n: int, types: list[type]) -> list[np.ndarray]:
-    """The columns that ``pack`` got, of ``n`` rows each."""
+def unpack(data: bytes, n: int, types: list[type], most: int | None = None) -> list[np.ndarray]:
+    """The columns that ``pack`` got, of ``n`` rows each, or only the first ``most`` of them."""
     sizes = [np.dtype(t).itemsize for t in types]
     raw = np.frombuffer(pa.decompress(data, n * sum(sizes), codec="zstd"), np.uint8)
     ends = np.cumsum(sizes) * n
     return [np.cumsum(np.ascontiguousarray(raw[end - size * n:end].reshape(size, n).T).view(t).ravel(),
                       dtype=t)
-            for end, size, t in zip(ends, sizes, types, strict=True)]
+            for end, size, t in zip(ends[:most], sizes[:most], types[:most], strict=True)]
 
 
 def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -62,15 +66,34 @@ def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
                   pa.binary())], ["part", "n", "rows"])
 
 
-def _gathered(table: pa.Table, types: list[type]) -> list[np.ndarray]:
-    """All rows of one part, unpacked one block after the other."""
+def _gathered(table: pa.Table, types: list[type], flags: np.ndarray | None = None) -> list[np.ndarray]:
+    """All rows of one part, unpacked one block after the other, or those whose key is flagged."""
     sizes = table.column("n").to_pylist()
     columns, at = [np.empty(sum(sizes), t) for t in types], 0
     for n, data in zip(sizes, table.column("rows"), strict=True):
-        for column, block in zip(columns, unpack(data.as_buffer(), n, types), strict=True):
+        blocks = unpack(data.as_buffer(), n, types)
+        if flags is not None:
+            kept = np.flatnonzero(flags[blocks[0] & np.uint32(len(flags) - 1)])
+            blocks, n = [block[kept] for block in blocks], len(kept)
+        for column, block in zip(columns, blocks, strict=True):
             column[at:at + n] = block
         at += n
-    return columns
+    return [column[:at] for column in columns]
+
+
+def repeated_keys(table: pa.Table, types: list[type]) -> np.ndarray:
+    """Flags, by their last bits, for all keys that one part has more than once.
+
+    Keys come first in the packed rows. Most seeds occur once and need no more room
+    than their key here; a few of them are flagged too.
+    """
+    sizes = table.column("n").to_pylist()
+    keys = np.concatenate([np.zeros(0, np.uint32), *[
+        unpack(data.as_buffer(), n, types, 1)[0] for n, data in zip(sizes, table.column("rows"), strict=True)]])
+    keys.sort()
+    flags = np.zeros(1 << _FLAG_BITS, bool)
+    flags[keys[1:][keys[1:] == keys[:-1]] & np.uint32(len(flags) - 1)] = True
+    return flags
 
 
 def exact_places(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +147,7 @@ def packed_seeds(batch, text_col: str, min_words: int, parts: int, turn: int):
     pieces = [hashed(piece) for piece in slices([batch], text_col, 1 << 19)]
     for exact in (0, 1):
         part, *columns = (np.concatenate(c) for c in zip(*[kept(*p, exact) for p in pieces], strict=True))
-        yield _dealt(part, columns)
+        yield from slices([_dealt(part, columns)], "rows")
 
 
 def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: int, turn: int) -> DataFrame:
@@ -132,6 +155,7 @@ def _seeds(docs: DataFrame, id_col: str, text_col: str, min_words: int, parts: i
 
     Every ``_ROUNDS``-th part is filled, from ``turn`` on.
     """
+    @tidy
     def run(batches):
         for batch in slices(batches, text_col, 1 << 22):
             yield from packed_seeds(batch, text_col, min_words, parts, turn)
@@ -145,9 +169,11 @@ def _matches(seeds: DataFrame, parts: int) -> DataFrame:
 
     The first occurrence is that in the smallest id; its own document has no row.
     """
+    @tidy
     def run(table: pa.Table) -> pa.Table:
         exact = table.column("part")[0].as_py() >= parts
-        low, high, ids, places = _gathered(table, [np.uint32, np.uint8, np.int64, np.int32])
+        types = [np.uint32, np.uint8, np.int64, np.int32]
+        low, high, ids, places = _gathered(table, types, repeated_keys(table, types))
         keys = high.astype(np.uint64)
         keys <<= np.uint64(32)
         keys |= low
@@ -165,8 +191,9 @@ def _matches(seeds: DataFrame, parts: int) -> DataFrame:
         own = own[np.lexsort((places[own], ids[source[own]], ids[own]))]
         source = source[own]
         part = mix(ids[own].view(np.uint64)) % np.uint64(parts)
-        return pa.Table.from_batches([_dealt(part, [
-            ids[own], ids[source], places[own], places[source], np.full(len(own), exact, np.uint8)])])
+        found = _dealt(part, [
+            ids[own], ids[source], places[own], places[source], np.full(len(own), exact, np.uint8)])
+        return pa.Table.from_batches(slices([found], "rows"), found.schema)
 
     return seeds.groupBy("part").applyInArrow(run, _PACKED)
 
@@ -249,6 +276,7 @@ def _thinned(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _chained(matches: DataFrame, min_words: int) -> DataFrame:
     """Candidate passages from the seeds that each pair of documents shares."""
+    @tidy
     def run(table: pa.Table) -> pa.Table:
         ids, sources, x, y, exact = _gathered(table, [np.int64, np.int64, np.int32, np.int32, np.uint8])
         order = np.lexsort((y, x, exact, sources, ids))
@@ -276,6 +304,7 @@ def _chained(matches: DataFrame, min_words: int) -> DataFrame:
 
 def _word_slices(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Word hashes of each span ``(id, begin, end)``, with a margin on both sides."""
+    @tidy
     def run(batches):
         for batch in slices(batches, "_text"):
             raw, offsets = text_buffer(batch.column(2))
@@ -460,6 +489,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.col("end").alias("source_end"), F.col("words").alias("source_words")),
         ["source", "source_begin", "source_end"])
 
+    @tidy
     def run(batches):
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
@@ -501,6 +531,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
         F.collect_set(F.struct("begin", "end")).alias("_spans")), "passage-cuts")
     marked = docs.join(broadcast_if_small(spans, 200_000), "doc_id", "left")
 
+    @tidy
     def run(batches):
         for batch in slices(batches, "text"):
             raw, offsets = text_buffer(batch.column(0))

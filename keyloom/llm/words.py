@@ -7,7 +7,12 @@ becomes a Python string.
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import inspect
+
 import numpy as np
+import pyarrow as pa
 
 _CHUNK = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
@@ -141,3 +146,30 @@ def slices(batches, column: str, limit: int = 1 << 20):
             j = max(i + 1, int(np.searchsorted(at, at[i] + limit, side="right")) - 1)
             yield batch.slice(i, j - i)
             i = j
+
+
+def _free_unused() -> None:
+    pa.default_memory_pool().release_unused()
+    # only the GNU C library keeps much freed memory, and only it has this function
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def tidy(run):
+    """``run``, the Python function of a task, but with freed memory returned to the system at its end.
+
+    Spark keeps idle Python workers for later stages, and each would hold on to it.
+    """
+    if inspect.isgeneratorfunction(run):
+        @functools.wraps(run)
+        def tidied(rows):
+            yield from run(rows)
+            _free_unused()
+    else:
+        @functools.wraps(run)
+        def tidied(rows):
+            out = run(rows)
+            _free_unused()
+            return out
+    return tidied

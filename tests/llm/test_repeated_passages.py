@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from keyloom.llm import repeated_passages as module
+from keyloom.llm import words
 from keyloom.llm.repeated_passages import (
     _GAP_COST, _SEED, chain_scores, chains, cut_repeated_passages, edits_between, grown, repeated_passages,
 )
@@ -176,3 +177,31 @@ def test_seeds_of_large_batches_take_little_memory():
         tracemalloc.stop()
     assert n == 1200 * (593 + 592 + 551)
     assert peak < 15 * batch.nbytes
+
+
+def test_seeds_that_occur_once_are_not_unpacked():
+    types, n = [np.uint32, np.uint8, np.int64, np.int32], 400_000
+    rnd = np.random.default_rng(5)
+    blocks = [[rnd.choice(2**32 - 1000, n).astype(np.uint32), *(np.zeros(n, t) for t in types[1:])]
+              for _ in range(4)]
+    for k, block in enumerate(blocks):
+        block[0][:500] = 2**32 - 1 - np.arange(500)
+        block[2][:] = k + 1
+    table = pa.table({"n": [n] * 4, "rows": [module.pack(block) for block in blocks]})
+    keys, _, ids, _ = module._gathered(table, types, module.repeated_keys(table, types))
+    assert len(keys) < n // 10
+    # all four copies of each repeated key are there
+    repeated = keys >= 2**32 - 500
+    assert repeated.sum() == 2000 and np.bincount(ids[repeated]).tolist() == [0, 500, 500, 500, 500]
+
+
+def test_workers_return_freed_memory_after_each_task(monkeypatch):
+    freed = []
+    monkeypatch.setattr(words, "_free_unused", lambda: freed.append(1))
+
+    def doubled(rows):
+        for row in rows:
+            yield 2 * row
+
+    assert list(words.tidy(doubled)([1, 2])) == [2, 4] and len(freed) == 1
+    assert words.tidy(sum)([1, 2]) == 3 and len(freed) == 2
