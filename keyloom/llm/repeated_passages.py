@@ -182,7 +182,7 @@ def _matches(seeds: DataFrame, parts: int) -> DataFrame:
         ordered = keys[order]
         same = ordered[1:] == ordered[:-1]
         del ordered
-        order = order[np.append(same, False) | np.insert(same, 0, False)]
+        order = order[(np.append(same, False) | np.insert(same, 0, False))[:len(order)]]
         order = order[np.lexsort((places[order], ids[order], keys[order]))]
         keys, ids, places = keys[order], ids[order], places[order]
         begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
